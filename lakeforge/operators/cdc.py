@@ -64,10 +64,15 @@ def accepted_changes(feed: DataFrame, spec: ChangeSpec) -> DataFrame:
                 .withColumn(SEQ, seq)
                 .where(F.col(SEQ).isNotNull())
                 .withColumn(DELETE, F.col(spec.operation) == F.lit(spec.delete_value)))
+    return resolve_changes(rows, spec)
+
+
+def resolve_changes(changes: DataFrame, spec: ChangeSpec) -> DataFrame:
+    """One change per (key, ``_seq``): a delete wins, else the greatest payload."""
     best = F.max(F.struct(F.col(DELETE), *[F.col(c) for c in spec.payload])).alias("_w")
-    return (rows.groupBy(spec.key, SEQ).agg(best)
-                .select(spec.key, SEQ, F.col("_w")[DELETE].alias(DELETE),
-                        *[F.col("_w")[c].alias(c) for c in spec.payload]))
+    return (changes.groupBy(spec.key, SEQ).agg(best)
+                   .select(spec.key, SEQ, F.col("_w")[DELETE].alias(DELETE),
+                           *[F.col("_w")[c].alias(c) for c in spec.payload]))
 
 
 def scd1(changes: DataFrame, spec: ChangeSpec, keep_deletes: bool = False) -> DataFrame:

@@ -124,3 +124,59 @@ SELECT id,
        min(seq) AS valid_from, arg_max({{'v': nxt}}, seq).v AS valid_to
 FROM v WHERE NOT is_del GROUP BY id, ver
 """
+
+
+# --- Streaming forms -------------------------------------------------------
+
+def _feed_stream_options(table: str = "customer_feed") -> dict[str, str]:
+    return {"pathGlobFilter": f"{table}.parquet"}
+
+
+def ingest_feed(spark: SparkSession, data: str, target: str, checkpoint: str) -> DataFrame:
+    """Bronze table: every delivered change row, types inferred once and kept."""
+    from lakeforge.streaming.ingest import ingest_files
+    return ingest_files(spark, data, "parquet", target, checkpoint,
+                        options=_feed_stream_options())
+
+
+def customer_feed_ingest(spark: SparkSession, data: str) -> DataFrame:
+    from lakeforge.session import fresh_path
+    root = fresh_path(spark, "customer_bronze")
+    return ingest_feed(spark, data, f"{root}/table", f"{root}/checkpoint").select(*FEED_COLUMNS)
+
+
+def maintain_customer_tables(spark: SparkSession, changes_stream: DataFrame, root: str,
+                             buckets: int = 64):
+    from lakeforge.streaming.cdc_stream import ScdStore, maintain_scd_tables
+    store = ScdStore(f"{root}/change_log", f"{root}/scd1", f"{root}/scd2", f"{root}/checkpoint")
+    maintain_scd_tables(spark, changes_stream, CUSTOMER_SPEC, store, buckets)
+    return store
+
+
+def customer_scd_stream(spark: SparkSession, data: str) -> DataFrame:
+    """SCD 2 target maintained from the change stream (SCD 1 kept alongside)."""
+    from lakeforge.session import fresh_path
+    from lakeforge.streaming.cdc_stream import read_scd2
+    from lakeforge.streaming.ingest import file_stream
+    root = fresh_path(spark, "customer_scd")
+    feed = read_table(spark, data, "customer_feed")
+    stream = file_stream(spark, data, "parquet", feed.schema, _feed_stream_options())
+    store = maintain_customer_tables(spark, clean_feed(stream), root)
+    return read_scd2(spark, store, CUSTOMER_SPEC)
+
+
+def customer_cdc_refresh(spark: SparkSession, data: str) -> DataFrame:
+    """Whole job: bronze ingest, clean view with metrics, SCD 1 and SCD 2 tables.
+
+    Returns the SCD 1 table.  The bronze table is itself the stream source of
+    the clean view, so each layer only processes rows new to it.
+    """
+    from lakeforge.session import fresh_path
+    from lakeforge.streaming.cdc_stream import read_scd1
+    from lakeforge.streaming.ingest import file_stream
+    root = fresh_path(spark, "customer_cdc")
+    bronze = ingest_feed(spark, data, f"{root}/bronze", f"{root}/bronze_checkpoint")
+    feed_rule_metrics(bronze).write.mode("overwrite").parquet(f"{root}/rule_metrics")
+    stream = file_stream(spark, f"{root}/bronze", "parquet", bronze.schema)
+    store = maintain_customer_tables(spark, clean_feed(stream), f"{root}/silver")
+    return read_scd1(spark, store, CUSTOMER_SPEC)
