@@ -183,3 +183,79 @@ UNION
 SELECT sum(CAST(balance AS DOUBLE)) AS bal, country_code AS location_code
 FROM ({LOAN_NEW_TXS_CLEAN_SQL}) GROUP BY country_code
 """
+
+
+# --- Streaming forms --------------------------------------------------------
+
+def _glob(table: str) -> dict[str, str]:
+    return {"pathGlobFilter": f"{table}.parquet"}
+
+
+def loan_new_txs_stream_join(spark: SparkSession, data: str) -> DataFrame:
+    """The account stream enriched from the static lookup (no state kept)."""
+    from lakeforge.session import fresh_path
+    from lakeforge.streaming.ingest import file_stream, run_available_now
+    accounts = read_table(spark, data, "loan_accounts")
+    stream = file_stream(spark, data, "parquet", accounts.schema, _glob("loan_accounts"))
+    joined = new_transactions(stream, read_table(spark, data, "treatment_codes"))
+    root = fresh_path(spark, "new_txs_joined")
+    run_available_now(joined, f"{root}/table", f"{root}/checkpoint")
+    return spark.read.parquet(f"{root}/table")
+
+
+def loan_history_ingest(spark: SparkSession, data: str) -> DataFrame:
+    """Historical loan files into a raw table; types inferred once and kept."""
+    from lakeforge.session import fresh_path
+    from lakeforge.streaming.ingest import ingest_files
+    root = fresh_path(spark, "historical_raw")
+    return ingest_files(spark, data, "parquet", f"{root}/table", f"{root}/checkpoint",
+                        options=_glob("loan_stats"))
+
+
+def clean_batch_writer(spark: SparkSession, root: str):
+    """``foreachBatch`` function writing the clean and quarantine tables.
+
+    The fail rule is checked on the batch's metrics before anything is
+    written; each batch id owns one folder per table, overwritten on replay.
+    """
+    def write(batch: DataFrame, batch_id: int) -> None:
+        result = clean_new_transactions(batch)
+        metrics = expectation_metrics(result).withColumn("batch_id", F.lit(batch_id))
+        metrics.write.mode("overwrite").parquet(f"{root}/metrics/batch={batch_id}")
+        raise_on_failures(spark.read.parquet(f"{root}/metrics/batch={batch_id}"), CLEAN_DATASET)
+        result.clean.write.mode("overwrite").parquet(f"{root}/cleaned/batch={batch_id}")
+        result.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+    return write
+
+
+def loan_balances_refresh(spark: SparkSession, data: str) -> DataFrame:
+    """Whole lending job; returns the unified balance roll-up.
+
+    Raw accounts and historical loans are ingested incrementally; the raw
+    account stream is joined to the lookup and split by the rules into the
+    cleaned and quarantine tables (fail rule checked before any write); the
+    historical table and the gold roll-up are recomputed in full; cost-centre
+    and country totals are views; rule metrics are stored per batch.
+    """
+    from lakeforge.session import fresh_path
+    from lakeforge.sources.files import materialize_table
+    from lakeforge.streaming.ingest import file_stream, ingest_files, run_available_now
+    root = fresh_path(spark, "lending")
+    raw = ingest_files(spark, data, "parquet", f"{root}/raw_txs", f"{root}/raw_txs_checkpoint",
+                       options=_glob("loan_accounts"))
+    history = ingest_files(spark, data, "parquet", f"{root}/raw_history",
+                           f"{root}/raw_history_checkpoint", options=_glob("loan_stats"))
+    codes = read_table(spark, data, "treatment_codes")
+    joined = new_transactions(file_stream(spark, f"{root}/raw_txs", "parquet", raw.schema), codes)
+    run_available_now(joined, f"{root}/cleaned", f"{root}/clean_checkpoint",
+                      batch_fn=clean_batch_writer(spark, root))
+    cleaned = spark.read.parquet(f"{root}/cleaned").drop("batch")
+    historical = materialize_table(spark, historical_transactions(history, codes),
+                                   "historical_txs", f"{root}/historical_txs",
+                                   comment="Historical loans with a known treatment code")
+    balances_by(cleaned, "cost_center_code").createOrReplaceTempView("new_loan_balances_by_cost_center")
+    balances_by(cleaned, "country_code").createOrReplaceTempView("new_loan_balances_by_country")
+    return materialize_table(spark, total_balances(historical, cleaned), "total_loan_balances",
+                             f"{root}/total_loan_balances",
+                             comment="Historical and new loan balances by location",
+                             properties={"quality": "gold"})
