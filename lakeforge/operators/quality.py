@@ -151,11 +151,22 @@ def apply_rules(df: DataFrame, rules: Sequence[Rule],
     with the array of broken rule names.  Nothing is executed here.
     """
     flagged = flag_rows(df, rules, column)
-    clean = flagged.where(keeps(rules, column)).drop(column)
+    # The clean filter is the plain conjunction of the blocking predicates
+    # (a NULL result drops the row, as the flags do), so Catalyst can push
+    # its comparisons into the scan.
+    clean = df.where(all_pass([r for r in rules if r.action in ("drop", "fail")]))
     quarantine = flagged.where(F.size(F.col(column)) > 0)
     return QualityResult(flagged, clean, quarantine, rule_metrics(flagged, rules, column))
 
 
+def all_pass(rules: Sequence[Rule]) -> Column:
+    """Filter condition true only when every rule's predicate is true."""
+    cond = F.lit(True)
+    for r in rules:
+        cond = cond & F.expr(r.predicate)
+    return cond
+
+
 def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """All rows kept; violations only show in ``rule_metrics``."""
     return df
@@ -164,12 +175,7 @@ def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
 def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows meeting every drop rule (warn rules only count)."""
     drops = [r for r in rules if r.action == "drop"]
-    if not drops:
-        return df
-    cond = drops[0].passed()
-    for r in drops[1:]:
-        cond = cond & r.passed()
-    return df.where(cond)
+    return df.where(all_pass(drops)) if drops else df
 
 
 def expect_fail(df: DataFrame, rules: Sequence[Rule], dataset: str = "dataset") -> DataFrame:

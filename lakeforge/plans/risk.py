@@ -180,13 +180,13 @@ def feature_vectors(spark: SparkSession, training: DataFrame) -> DataFrame:
 
 
 def logistic_estimator(folds: int = 5, seed: int = 7) -> CrossValidator:
+    """Cross-validated elastic-net logistic regression over ``features``."""
     lr = LogisticRegression(featuresCol="features", labelCol="label", maxIter=5,
                             elasticNetParam=0.5)
-    pipeline = Pipeline(stages=[*feature_stages(True), lr])
     grid = ParamGridBuilder().addGrid(lr.regParam, list(REG_PARAMS)).build()
     evaluator = BinaryClassificationEvaluator(labelCol="label", rawPredictionCol="rawPrediction",
                                               metricName="areaUnderROC")
-    return CrossValidator(estimator=pipeline, estimatorParamMaps=grid, evaluator=evaluator,
+    return CrossValidator(estimator=lr, estimatorParamMaps=grid, evaluator=evaluator,
                           numFolds=folds, seed=seed, parallelism=len(REG_PARAMS))
 
 
@@ -213,13 +213,21 @@ def probabilities(scored: DataFrame, threshold: float = 0.5) -> DataFrame:
 
 
 def train_logistic(train: DataFrame):
-    """Cross-validated logistic pipeline; returns (model, chosen regParam)."""
-    data = with_label(_prepared(train)).cache()
+    """Cross-validated logistic pipeline; returns (model, chosen regParam).
+
+    The feature stages are fitted once on all train rows and their output is
+    cached; the folds then only refit the regression, instead of refitting
+    indexers, imputer and scaler for every fold and setting.
+    """
+    data = with_label(_prepared(train))
+    features = Pipeline(stages=feature_stages(True)).fit(data)
+    matrix = features.transform(data).select("features", "label").cache()
     try:
-        best = logistic_estimator().fit(data).bestModel
+        lr_model = logistic_estimator().fit(matrix).bestModel
     finally:
-        data.unpersist()
-    return best, float(best.stages[-1].getRegParam())
+        matrix.unpersist()
+    model = PipelineModel(stages=[*features.stages, lr_model])
+    return model, float(lr_model.getRegParam())
 
 
 def train_gbt(train: DataFrame) -> PipelineModel:

@@ -48,13 +48,16 @@ def interleave(cols: Sequence[str], bits: int = BITS):
 
 
 def cluster_rewrite(df: DataFrame, path: str, columns: Sequence[str],
-                    files: int = 8, bits: int = BITS) -> None:
+                    files: int | None = None, bits: int = BITS,
+                    rows_per_file: int = 2_000_000, min_files: int = 8) -> None:
     """Rewrites ``df`` at ``path`` clustered on ``columns`` (Z-order).
 
-    Rows are range-partitioned on the interleaved code and sorted within each
-    file, so every file covers a narrow range of each clustering column and
+    Rows are range-partitioned on the interleaved code (``files`` ranges, by
+    default one per ``rows_per_file`` rows) and sorted within each file, so every file covers a narrow range of each clustering column and
     Parquet min/max statistics let filters on any of them skip files.
     """
+    if files is None:
+        files = max(min_files, -(-df.count() // rows_per_file))
     coded = df
     for c in columns:
         coded = _rank_bits(coded, c, bits)

@@ -44,7 +44,10 @@ def key_bucket(key: str, buckets: int):
 
 
 def _dynamic_overwrite(df: DataFrame, path: str, *parts: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+    """Overwrites only the partitions present in ``df``; rows are first
+    clustered by partition value so each partition gets one file per task
+    rather than one per task and value."""
+    (df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
        .partitionBy(*parts).parquet(path))
 
 
