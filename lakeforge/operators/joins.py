@@ -113,3 +113,29 @@ def positional_join(left: DataFrame, right: DataFrame,
     li = dense_index(left, left_order, "_pos", buckets)
     ri = dense_index(right, right_order, "_pos", buckets)
     return li.join(ri, "_pos").drop("_pos")
+
+
+def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``SELECT left.* FROM left JOIN right USING (keys)``: left columns only;
+    a key repeated on the right repeats the left row."""
+    return left.join(right.select(*keys), list(keys), "inner").select(*left.columns)
+
+
+def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+    cond = F.lit(True)
+    for k in keys:
+        cond = cond & left[k].eqNullSafe(right[f"_del_{k}"])
+    return cond
+
+
+def delete_by_keys(df: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Rows of ``df`` whose key is not among ``doomed``'s keys (NULL equal to
+    NULL): the survivors of ``DELETE ... WHERE key IN (subquery)``."""
+    right = doomed.select(*[F.col(k).alias(f"_del_{k}") for k in keys]).distinct()
+    return df.join(right, _null_safe(df, right, keys), "left_anti")
+
+
+def deleted_by_keys(df: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows such a delete removes (a null-safe semi join)."""
+    right = doomed.select(*[F.col(k).alias(f"_del_{k}") for k in keys]).distinct()
+    return df.join(right, _null_safe(df, right, keys), "left_semi")

@@ -6,8 +6,9 @@ with a range condition), resolves display names through lookups that behave
 like scalar subqueries (NULL on no match, failure on several), stamps the rows
 with a load id and time, and keeps one row per report key.
 
-Report storage is copy-on-write: every load writes a complete new version
-of the report table and then records its status; readers use the newest
+Each load's own rows are kept in a load-id partitioned audit table.  Report
+storage is copy-on-write: every load writes a complete new version of the
+report table and then records its status; readers use the newest
 version whose load succeeded, so a failed load leaves none of its rows and
 older versions are never touched while a load runs.
 """
@@ -21,9 +22,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.text import flatten_bracket_list, strip_brackets
-from lakeforge.functions.time import open_end, utc_to_local
+from lakeforge.functions.time import utc_to_local
 from lakeforge.operators.dedup import latest_per_key
 from lakeforge.operators.joins import lookup_join, unique_lookup, validity_join
+from lakeforge.sources.files import append_with_audit
 from lakeforge.sources.tables import read_table
 
 CURRENT = "2099-12-31 00:00:00"
@@ -140,6 +142,7 @@ class ReportStore:
         self.spark = spark
         self.root = root
         self.status_path = f"{root}/load_status"
+        self.loads_path = f"{root}/loads"
 
     def _status(self) -> DataFrame | None:
         try:
@@ -177,6 +180,13 @@ class ReportStore:
     def statuses(self) -> DataFrame:
         return self.spark.read.parquet(self.status_path)
 
+    def loads(self) -> DataFrame:
+        """The audit rows of every load that succeeded (a failed load's rows
+        stay hidden until a rerun of that load id replaces them)."""
+        ok = self.statuses().where(F.col("status") == "SUCCEEDED").select(
+            F.col("report_refresh_id").alias("rctl_load_id")).distinct()
+        return self.spark.read.parquet(self.loads_path).join(ok, "rctl_load_id", "left_semi")
+
 
 def run_report_load(store: ReportStore, receipts: DataFrame, allergies: DataFrame,
                     products: DataFrame, staff: DataFrame, stores: DataFrame,
@@ -192,6 +202,10 @@ def run_report_load(store: ReportStore, receipts: DataFrame, allergies: DataFram
     version = store.next_version()
     try:
         new_rows = report_rows(receipts, allergies, products, staff, stores, window, started)
+        append_with_audit(new_rows.drop("rctl_load_id", "rctl_load_dttm"), store.loads_path,
+                          window.load_id, started)
+        new_rows = store.spark.read.parquet(store.loads_path).where(
+            F.col("rctl_load_id") == window.load_id).select(*REPORT_COLUMNS)
         previous = store.table()
         merged = new_rows if previous is None else previous.select(*REPORT_COLUMNS).unionByName(new_rows)
         dedup_report(merged).write.mode("overwrite").parquet(f"{store.root}/version={version}")
@@ -459,6 +473,41 @@ def staff_names_by_role(spark: SparkSession, data: str, role: str = "PHARMACIST"
     return spark.sql(f"SELECT * FROM {fn}(:role)", args={"role": role})
 
 
+def register_staff_lookup(spark: SparkSession, staff: DataFrame,
+                          function: str = "staff_member") -> str:
+    """Registers ``<function>(code, key)``: the staff member with that user
+    code, or, when no code is given, with that user key, as (first_name,
+    middle_name, last_name).
+
+    Meant for ``LEFT JOIN LATERAL <function>(t.code, t.key)`` - one call
+    yields all three name columns, and Catalyst turns the lateral call into
+    joins.
+    """
+    view = f"{function}_source"
+    staff.createOrReplaceTempView(view)
+    spark.sql(f"""
+        CREATE OR REPLACE TEMPORARY FUNCTION {function}(code STRING, ukey BIGINT)
+        RETURNS TABLE (first_name STRING, middle_name STRING, last_name STRING)
+        RETURN SELECT first_name, middle_name, last_name FROM {view} WHERE user_code = code
+               UNION ALL
+               SELECT first_name, middle_name, last_name FROM {view}
+               WHERE code IS NULL AND user_key = ukey
+    """)
+    return function
+
+
+def updater_names_lateral(spark: SparkSession, allergies: DataFrame) -> DataFrame:
+    """Updater names per allergy row through the lateral staff lookup (by key
+    only: the code argument is NULL)."""
+    allergies.createOrReplaceTempView("allergy_rows")
+    return spark.sql("""
+        SELECT a.ac_updated_by_user_code, a.ac_updated_by_user_key,
+               s.first_name, s.middle_name, s.last_name
+        FROM allergy_rows a
+        LEFT JOIN LATERAL staff_member(CAST(NULL AS STRING), a.ac_updated_by_user_key) s
+    """)
+
+
 STAFF_NAMES_BY_ROLE_SQL = """
 SELECT user_code, first_name, middle_name, last_name FROM team_members WHERE role = 'PHARMACIST'
 """

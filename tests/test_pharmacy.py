@@ -57,3 +57,10 @@ def test_staff_table_function(spark, sf001):
     assert_same(pharmacy.staff_names_by_role(spark, sf001), duck(sf001),
                 pharmacy.STAFF_NAMES_BY_ROLE_SQL)
     assert pharmacy.staff_names_by_role(spark, sf001, "nobody").count() == 0
+
+
+def test_lateral_lookup_equals_join(spark, sf001):
+    allergies = spark.read.parquet(f"{sf001}/allergy_history.parquet")
+    pharmacy.register_staff_lookup(spark, spark.read.parquet(f"{sf001}/team_members.parquet"))
+    lateral = pharmacy.updater_names_lateral(spark, allergies)
+    assert_same(lateral, duck(sf001), pharmacy.ALLERGY_UPDATER_NAMES_SQL)
