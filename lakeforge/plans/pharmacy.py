@@ -104,15 +104,17 @@ def report_rows(receipts: DataFrame, allergies: DataFrame, products: DataFrame,
         (F.col("valid_to_dttm") == F.lit(CURRENT).cast("timestamp_ntz"))
         & (F.col("source_name") == "SaleCompleted"))
     a = allergies.withColumnRenamed("rctl_load_dttm", "a_load_dttm")
-    a = resolve_description(a, products)
-    a = with_updater_names(a, staff)
-    a = with_update_local_time(a, stores)
-    matched = receipts_with_allergies(current_sales, a)
     start = F.lit(window.start).cast("timestamp_ntz")
     end = F.lit(window.end).cast("timestamp_ntz")
     changed = (F.col("rctl_load_dttm").between(start, end)
                | F.col("a_load_dttm").between(start, end))
-    return matched.where(changed).select(
+    # Lookups run on the matched rows of this load only, as the scalar
+    # subqueries of the report select would.
+    matched = receipts_with_allergies(current_sales, a).where(changed)
+    matched = resolve_description(matched, products)
+    matched = with_updater_names(matched, staff)
+    matched = with_update_local_time(matched, stores)
+    return matched.select(
         "rx_number", "dispense_number", "location_code", "rx_number_voltage", "sold_datetime",
         "patient_code", "patient_version",
         F.col("resolved_description").alias("allergy_description"),
