@@ -326,22 +326,48 @@ def risk_feature_vectors(spark, data):
     return feature_vectors(spark, _training(spark, data))
 
 
-def _fit_and_save(spark: SparkSession, data: str, kind: str):
+def decision_threshold(model: PipelineModel, train: DataFrame) -> float:
+    """The p1 cut-off with the best balanced accuracy (Youden's J) on train
+    rows, as a model threshold (prediction 1 iff p1 exceeds it)."""
+    from lakeforge.operators.metrics import best_balanced_threshold
+    scored = score(model, train).select(F.lit("train").alias("g"), "p1",
+                                        (F.col("bad_loan") == "true").alias("bad"))
+    best = best_balanced_threshold(scored, "g", "p1", "bad").first()
+    if best is None or best["threshold"] is None:
+        return 0.5
+    # just below the chosen score, with room for rounding differences between
+    # the pipeline and its SQL form
+    return float(best["threshold"]) - 1e-12
+
+
+def _fit_and_save(spark: SparkSession, data: str, kind: str, with_threshold: bool = False):
+    """Fits a model on train rows, saves it and loads it back.
+
+    With ``with_threshold`` the logistic model gets the decision threshold of
+    ``decision_threshold`` before it is saved.
+    """
     from lakeforge.session import fresh_path
     rows = with_split(_training(spark, data))
     train = rows.where(F.col("split") == "train")
     path = fresh_path(spark, f"risk_{kind}")
+    params = {}
     if kind == "logistic":
-        model, reg = train_logistic(train)
-        model.write().overwrite().save(f"{path}/model")
-        spark.createDataFrame([(json.dumps({"regParam": reg}),)], "params string") \
-            .write.mode("overwrite").text(f"{path}/params")
+        model, params["regParam"] = train_logistic(train)
+        if with_threshold:
+            params["threshold"] = decision_threshold(model, train)
+            model.stages[-1].setThreshold(params["threshold"])
     else:
         model = train_gbt(train)
-        model.write().overwrite().save(f"{path}/model")
+    model.write().overwrite().save(f"{path}/model")
+    spark.createDataFrame([(json.dumps(params),)], "params string") \
+        .write.mode("overwrite").text(f"{path}/params")
     return PipelineModel.load(f"{path}/model"), rows, path
 
 
+def model_threshold(model: PipelineModel) -> float:
+    return float(model.stages[-1].getThreshold())
+
+
 def risk_train_logistic(spark, data):
     model, rows, _ = _fit_and_save(spark, data, "logistic")
     return score(model, rows.where(F.col("split") == "test")).select("id", "p0", "p1", "prediction")
@@ -358,11 +384,12 @@ def scoring_input(loans: DataFrame) -> DataFrame:
 
 def risk_score_batch(spark, data):
     """Every historical loan scored by the saved logistic model; ``pred`` comes
-    from the SQL function built from the same model."""
-    model, _, _ = _fit_and_save(spark, data, "logistic")
-    fn = register_scoring_function(spark, model)
+    from the SQL function built from the same model and threshold."""
+    model, _, _ = _fit_and_save(spark, data, "logistic", with_threshold=True)
+    threshold = model_threshold(model)
+    fn = register_scoring_function(spark, model, threshold=threshold)
     loans = scoring_input(read_table(spark, data, "loan_stats"))
-    scored = score(model, loans)
+    scored = score(model, loans, threshold)
     feats = F.struct(*[F.col(c) for c in CATEGORICAL],
                      *[F.col(c).cast("double").alias(c) for c in NUMERIC])
     return scored.select("id", "p0", "p1", "prediction",
@@ -377,12 +404,12 @@ def risk_score_stream(spark, data):
     """
     from lakeforge.session import fresh_path
     from lakeforge.streaming.ingest import file_stream, run_available_now
-    model, _, _ = _fit_and_save(spark, data, "logistic")
+    model, _, _ = _fit_and_save(spark, data, "logistic", with_threshold=True)
     loans = read_table(spark, data, "loan_stats")
     stream = file_stream(spark, data, "parquet", loans.schema,
                          {"pathGlobFilter": "loan_stats.parquet"})
     raw = stream.withColumn("_delivered_vs", F.col("verification_status"))
-    scored = score(model, scoring_input(raw))
+    scored = score(model, scoring_input(raw), model_threshold(model))
     out = scored.select(*[F.col("_delivered_vs").alias(c) if c == "verification_status"
                           else F.col(c) for c in loans.columns],
                         F.col("prediction").cast("string").alias("pred"))
