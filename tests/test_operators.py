@@ -178,3 +178,15 @@ def test_append_with_audit_replaces_a_rerun(spark):
     append_with_audit(rows, path, "load-1", when)
     counts = dict(spark.read.parquet(path).groupBy("rctl_load_id").count().collect())
     assert counts == {"load-1": 3, "load-2": 3}
+
+
+def test_balanced_threshold_brute_force(spark):
+    rng = random.Random(3)
+    rows = [("g", float(rng.randint(0, 15)), rng.random() < 0.3) for _ in range(300)]
+    df = spark.createDataFrame(rows, "g string, s double, y boolean")
+    pos = [s for _, s, y in rows if y]
+    neg = [s for _, s, y in rows if not y]
+    best = max((sum(p >= t for p in pos) / len(pos) - sum(n >= t for n in neg) / len(neg), t)
+               for t in set(s for _, s, _ in rows))
+    got = metrics.best_balanced_threshold(df, "g", "s", "y").first()
+    assert got["threshold"] == best[1] and abs(got["j"] - best[0]) < 1e-12
