@@ -238,7 +238,7 @@ def loan_balances_refresh(spark: SparkSession, data: str) -> DataFrame:
     and country totals are views; rule metrics are stored per batch.
     """
     from lakeforge.session import fresh_path
-    from lakeforge.sources.files import materialize_table
+    from lakeforge.sources.files import materialize_table, register_table
     from lakeforge.streaming.ingest import file_stream, ingest_files, run_available_now
     root = fresh_path(spark, "lending")
     raw = ingest_files(spark, data, "parquet", f"{root}/raw_txs", f"{root}/raw_txs_checkpoint",
@@ -255,7 +255,13 @@ def loan_balances_refresh(spark: SparkSession, data: str) -> DataFrame:
                                    comment="Historical loans with a known treatment code")
     balances_by(cleaned, "cost_center_code").createOrReplaceTempView("new_loan_balances_by_cost_center")
     balances_by(cleaned, "country_code").createOrReplaceTempView("new_loan_balances_by_country")
-    return materialize_table(spark, total_balances(historical, cleaned), "total_loan_balances",
+    gold = materialize_table(spark, total_balances(historical, cleaned), "total_loan_balances_1",
                              f"{root}/total_loan_balances",
                              comment="Historical and new loan balances by location",
                              properties={"quality": "gold"})
+    # The second gold table has the same definition: it is registered over the
+    # same files instead of being computed twice.
+    register_table(spark, "total_loan_balances_2", f"{root}/total_loan_balances",
+                   comment="Historical and new loan balances by location",
+                   properties={"quality": "gold"})
+    return gold
