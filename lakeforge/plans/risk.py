@@ -219,20 +219,27 @@ def train_logistic(train: DataFrame):
     cached; the folds then only refit the regression, instead of refitting
     indexers, imputer and scaler for every fold and setting.
     """
-    data = with_label(_prepared(train))
-    features = Pipeline(stages=feature_stages(True)).fit(data)
-    matrix = features.transform(data).select("features", "label").cache()
+    data = with_label(_prepared(train)).cache()
     try:
-        lr_model = logistic_estimator().fit(matrix).bestModel
+        features = Pipeline(stages=feature_stages(True)).fit(data)
+        matrix = features.transform(data).select("features", "label").cache()
+        try:
+            lr_model = logistic_estimator().fit(matrix).bestModel
+        finally:
+            matrix.unpersist()
     finally:
-        matrix.unpersist()
+        data.unpersist()
     model = PipelineModel(stages=[*features.stages, lr_model])
     return model, float(lr_model.getRegParam())
 
 
 def train_gbt(train: DataFrame) -> PipelineModel:
     bins = max(52, _largest_category_count(train) + 1)
-    return gbt_pipeline(bins).fit(with_label(_prepared(train)))
+    data = with_label(_prepared(train)).cache()
+    try:
+        return gbt_pipeline(bins).fit(data)
+    finally:
+        data.unpersist()
 
 
 def score(model: PipelineModel, df: DataFrame, threshold: float = 0.5) -> DataFrame:
@@ -431,8 +438,13 @@ def risk_model_refresh(spark, data):
     _training(spark, data).write.parquet(f"{root}/training_set")
     rows = with_split(spark.read.parquet(f"{root}/training_set"))
     train = rows.where(F.col("split") == "train")
-    logistic, reg = train_logistic(train)
-    gbt = train_gbt(train)
+    # The two fits are independent Spark jobs: run them side by side.
+    from concurrent.futures import ThreadPoolExecutor
+    with ThreadPoolExecutor(max_workers=2) as pool:
+        logistic_fit = pool.submit(train_logistic, train)
+        gbt_fit = pool.submit(train_gbt, train)
+        logistic, reg = logistic_fit.result()
+        gbt = gbt_fit.result()
     evaluated = []
     for name, model in (("logistic", logistic), ("gbt", gbt)):
         scored = score(model, rows).select(
