@@ -119,6 +119,12 @@ def loan_balances_by_country(spark: SparkSession, data: str) -> DataFrame:
     return balances_by(_checked_clean(spark, data).clean, "country_code")
 
 
+def loan_counts_by_country(spark: SparkSession, data: str) -> DataFrame:
+    """Total of the account ``count`` field per country over the cleaned rows."""
+    clean = _checked_clean(spark, data).clean
+    return clean.groupBy("country_code").agg(F.sum("count").cast("bigint").alias("total_count"))
+
+
 def loan_total_balances(spark: SparkSession, data: str) -> DataFrame:
     return total_balances(loan_historical_txs(spark, data), _checked_clean(spark, data).clean)
 
@@ -212,6 +218,16 @@ def loan_history_ingest(spark: SparkSession, data: str) -> DataFrame:
                         options=_glob("loan_stats"))
 
 
+def start_history_ingest(spark: SparkSession, data: str, root: str):
+    """Starts the historical-loan ingest as a long-running stream that wakes
+    every hour; returns the running query (stop it with ``query.stop()``)."""
+    from lakeforge.streaming.ingest import HOURLY, file_stream, inferred_once, start_periodic
+    options = _glob("loan_stats")
+    schema = inferred_once(spark, data, "parquet", f"{root}/checkpoint/_schema", options)
+    return start_periodic(file_stream(spark, data, "parquet", schema, options),
+                          f"{root}/table", f"{root}/checkpoint", HOURLY)
+
+
 def clean_batch_writer(spark: SparkSession, root: str):
     """``foreachBatch`` function writing the clean and quarantine tables.
 
@@ -265,3 +281,8 @@ def loan_balances_refresh(spark: SparkSession, data: str) -> DataFrame:
                    comment="Historical and new loan balances by location",
                    properties={"quality": "gold"})
     return gold
+
+LOAN_COUNTS_BY_COUNTRY_SQL = f"""
+SELECT country_code, CAST(sum(count) AS BIGINT) AS total_count
+FROM ({LOAN_NEW_TXS_CLEAN_SQL}) GROUP BY country_code
+"""

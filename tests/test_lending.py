@@ -13,6 +13,7 @@ CASES = [
     (lending.loan_balances_by_country, lending.LOAN_BALANCES_BY_COUNTRY_SQL),
     (lending.loan_total_balances, lending.LOAN_TOTAL_BALANCES_SQL),
     (lending.loan_new_txs_stream_join_batch, lending.JOINED_NEW_TXS_SQL),
+    (lending.loan_counts_by_country, lending.LOAN_COUNTS_BY_COUNTRY_SQL),
 ]
 
 
@@ -35,3 +36,19 @@ def test_missing_cost_centre_fails_the_run(spark, odd):
     metrics = lending.loan_expectation_metrics(spark, odd).collect()
     failed = {r["rule"]: r["failed_records"] for r in metrics}
     assert failed["Cost center must be specified"] > 0
+
+
+def test_hourly_ingest_starts_and_stops(spark, sf001):
+    import time
+    from lakeforge.session import fresh_path
+    root = fresh_path(spark, "hourly-test")
+    query = lending.start_history_ingest(spark, sf001, root)
+    try:
+        # the first trigger fires at once; later ones would wait an hour
+        deadline = time.time() + 120
+        while not query.recentProgress and time.time() < deadline:
+            time.sleep(1)
+        assert query.recentProgress and query.recentProgress[0]["numInputRows"] == \
+            spark.read.parquet(f"{sf001}/loan_stats.parquet").count()
+    finally:
+        query.stop()
