@@ -1,8 +1,11 @@
 """Landing JSON-lines files with a fixed or widening schema.
 
-Each landing file is read whole (``wholetext``) and split into lines, so
-every row knows its 1-based line number inside its file; a landing file is a
-delivery batch of bounded size.  Every line is parsed once into a VARIANT:
+Landing files are read as ordinary text lines, so a large file is split
+over many tasks like any other input.  Each line gets its 1-based number in
+its file from the position of its read split (``_metadata.file_block_start``)
+and its position inside that split: per micro-batch, one small summary row
+per (file, split) gives the lines before each split.  No file is ever held
+in one row or one task.  Every line is parsed once into a VARIANT:
 
 * a declared column takes the field of the same name (case-sensitive) only
   when the JSON value fits the declared type - an integer for bigint, any
@@ -21,7 +24,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -91,19 +94,54 @@ def parse_declared(lines: DataFrame, declared: Sequence[tuple[str, str]],
 
 
 def landing_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Whole-file stream over a folder of landing files partitioned by file name."""
-    files = file_stream(spark, source, "text", RAW_TEXT_SCHEMA, {"wholetext": "true"})
-    return split_lines(files)
+    """Line stream over a folder of landing files partitioned by file name.
+
+    Each row carries its file and the start of its read split.
+    """
+    lines = file_stream(spark, source, "text", RAW_TEXT_SCHEMA)
+    return lines.select(F.col("value").alias("line"), "file_name",
+                        F.col("_metadata.file_block_start").alias("_split"))
+
+
+def number_lines(spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
+    """Adds ``line_no`` (1-based within each file) to a micro-batch of lines.
+
+    Directly over the batch's file scan, an id increasing with each row's
+    position in its read task is attached, and the batch is written to
+    ``staging`` so those positions are fixed (a re-evaluation could place
+    rows differently).  Lines before each split are summed per file over the
+    (file, split) summary, and each line adds its offset inside its split.
+    """
+    batch.withColumn("_pos", F.monotonically_increasing_id()) \
+        .write.mode("overwrite").parquet(staging)
+    staged = spark.read.parquet(staging)
+    splits = staged.groupBy("file_name", "_split").agg(
+        F.min("_pos").alias("_first"), F.count(F.lit(1)).alias("_n"))
+    before = Window.partitionBy("file_name").orderBy("_split").rowsBetween(
+        Window.unboundedPreceding, -1)
+    splits = splits.withColumn("_before", F.coalesce(F.sum("_n").over(before), F.lit(0)))
+    return (staged.join(splits, ["file_name", "_split"])
+                  .withColumn("line_no",
+                              (F.col("_before") + F.col("_pos") - F.col("_first") + 1).cast("long"))
+                  .drop("_split", "_pos", "_first", "_n", "_before"))
 
 
 def ingest_landing(spark: SparkSession, source: str, target: str, checkpoint: str,
                    declared: Sequence[tuple[str, str]]) -> DataFrame:
-    """Fixed-schema ingest with a rescue column; returns the raw table."""
-    lines = landing_stream(spark, source).withColumnRenamed("file_name", "source_file")
-    parsed = parse_declared(lines, declared)
+    """Fixed-schema ingest with a rescue column; returns the raw table.
+
+    Each micro-batch is appended as its own folder (overwritten if the batch
+    is replayed), so the raw table only grows.
+    """
     out_cols = [n for n, _ in declared] + [RESCUED, "source_file", "line_no"]
-    run_available_now(parsed.select(*out_cols), target, checkpoint)
-    return spark.read.parquet(target)
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        numbered = number_lines(spark, batch, f"{checkpoint}/_staging/batch={batch_id}")
+        parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"), declared)
+        parsed.select(*out_cols).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
+
+    run_available_now(landing_stream(spark, source), target, checkpoint, batch_fn=write_batch)
+    return spark.read.parquet(target).drop("batch").select(*out_cols)
 
 
 def ingest_landing_widening(spark: SparkSession, source: str, target: str, checkpoint: str,
@@ -126,7 +164,8 @@ def ingest_landing_widening(spark: SparkSession, source: str, target: str, check
             if k not in names and k not in extras:
                 extras.append(k)
         save_schema(spark, StructType([StructField(e, StringType()) for e in extras]), location)
-        parsed = parse_declared(batch.withColumnRenamed("file_name", "source_file"),
+        numbered = number_lines(spark, batch, f"{checkpoint}/_staging/batch={batch_id}")
+        parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"),
                                 declared, extras, rescue_undeclared=False)
         # One folder per batch id, overwritten: a replayed batch rewrites itself.
         (parsed.select(*names, *extras, RESCUED, "source_file", "line_no")
