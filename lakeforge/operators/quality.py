@@ -119,19 +119,6 @@ def raise_on_failures(metrics: DataFrame, dataset: str = "dataset") -> None:
         raise ExpectationFailed(f"{dataset}: fail rule broken: {detail}")
 
 
-def fail_guard(rules: Sequence[Rule]) -> Column:
-    """A column that raises on the first row breaking a fail rule.
-
-    For streams, where a run must stop inside the micro-batch; batch jobs use
-    ``rule_metrics`` plus ``raise_on_failures`` so that counts are kept.
-    """
-    conds = [(~r.passed(), r.name) for r in rules if r.action == "fail"]
-    guard = F.lit(None).cast("string")
-    for cond, name in reversed(conds):
-        guard = F.when(cond, F.raise_error(F.lit(f"fail rule broken: {name}"))).otherwise(guard)
-    return guard
-
-
 @dataclass
 class QualityResult:
     """Outcome of applying rules to one dataset."""
