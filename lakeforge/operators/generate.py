@@ -36,12 +36,15 @@ def weighted(choices: Mapping[str | None, float], seed: int, salt: str,
     """One key of ``choices`` with probability proportional to its weight."""
     total = float(sum(choices.values()))
     u = uniform(seed, salt, id_col) * total
-    out = F.lit(None).cast("string")
-    acc = total
-    for value, w in reversed(list(choices.items())):
-        acc -= w
-        out = F.when(u >= F.lit(acc), F.lit(value)).otherwise(out)
-    return out
+    items = list(choices.items())
+    out = None
+    upper = 0.0
+    for value, w in items[:-1]:
+        upper += w
+        cond = u < F.lit(upper)
+        out = F.when(cond, F.lit(value)) if out is None else out.when(cond, F.lit(value))
+    last = F.lit(items[-1][0]).cast("string")
+    return last if out is None else out.otherwise(last)
 
 
 def integer_between(lo: int, hi: int, seed: int, salt: str, id_col: str = "id") -> Column:
