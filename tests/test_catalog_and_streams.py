@@ -47,3 +47,15 @@ def test_cluster_files_span_narrow_ranges(spark, sf001):
 def test_refresh_fails_on_missing_cost_centre(spark, odd):
     with pytest.raises(Exception, match="Cost center must be specified"):
         lending.loan_balances_refresh(spark, odd)
+
+
+def test_clean_writer_replay_is_harmless(spark, sf001):
+    from lakeforge.session import fresh_path
+    root = fresh_path(spark, "clean-replay")
+    joined = lending.loan_new_txs_stream_join_batch(spark, sf001)
+    write = lending.clean_batch_writer(spark, root)
+    write(joined, 0)
+    write(joined, 0)
+    cleaned = spark.read.parquet(f"{root}/cleaned").drop("batch")
+    assert_same(cleaned, duck(sf001), lending.LOAN_NEW_TXS_CLEAN_SQL)
+    assert spark.read.parquet(f"{root}/metrics").count() == len(lending.CLEANING_RULES)
