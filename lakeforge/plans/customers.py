@@ -165,16 +165,17 @@ def customer_scd_stream(spark: SparkSession, data: str) -> DataFrame:
     return read_scd2(spark, store, CUSTOMER_SPEC)
 
 
-def customer_cdc_refresh(spark: SparkSession, data: str) -> DataFrame:
+def customer_cdc_refresh(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
     """Whole job: bronze ingest, clean view with metrics, SCD 1 and SCD 2 tables.
 
     Returns the SCD 1 table.  The bronze table is itself the stream source of
-    the clean view, so each layer only processes rows new to it.
+    the clean view, so each layer only processes rows new to it; rerunning
+    with the same ``root`` resumes every layer from its checkpoint.
     """
     from lakeforge.session import fresh_path
     from lakeforge.streaming.cdc_stream import read_scd1
     from lakeforge.streaming.ingest import file_stream
-    root = fresh_path(spark, "customer_cdc")
+    root = root or fresh_path(spark, "customer_cdc")
     bronze = ingest_feed(spark, data, f"{root}/bronze", f"{root}/bronze_checkpoint")
     feed_rule_metrics(bronze).write.mode("overwrite").parquet(f"{root}/rule_metrics")
     stream = file_stream(spark, f"{root}/bronze", "parquet", bronze.schema)

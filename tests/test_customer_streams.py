@@ -41,3 +41,14 @@ def test_out_of_order_batches_and_replay(spark, sf001):
     con = duck(sf001)
     assert_same(read_scd2(spark, store, customers.CUSTOMER_SPEC), con, customers.CUSTOMER_SCD2_SQL)
     assert_same(read_scd1(spark, store, customers.CUSTOMER_SPEC), con, customers.CUSTOMER_SCD1_SQL)
+
+
+def test_refresh_rerun_adds_nothing(spark, sf001):
+    from lakeforge.session import fresh_path
+    root = fresh_path(spark, "cdc-rerun")
+    first = customers.customer_cdc_refresh(spark, sf001, root).count()
+    bronze = spark.read.parquet(f"{root}/bronze").count()
+    second = customers.customer_cdc_refresh(spark, sf001, root)
+    assert second.count() == first
+    assert spark.read.parquet(f"{root}/bronze").count() == bronze
+    assert_same(second, duck(sf001), customers.CUSTOMER_SCD1_SQL)
