@@ -244,19 +244,20 @@ def clean_batch_writer(spark: SparkSession, root: str):
     return write
 
 
-def loan_balances_refresh(spark: SparkSession, data: str) -> DataFrame:
+def loan_balances_refresh(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
     """Whole lending job; returns the unified balance roll-up.
 
     Raw accounts and historical loans are ingested incrementally; the raw
     account stream is joined to the lookup and split by the rules into the
     cleaned and quarantine tables (fail rule checked before any write); the
     historical table and the gold roll-up are recomputed in full; cost-centre
-    and country totals are views; rule metrics are stored per batch.
+    and country totals are views; rule metrics are stored per batch.  A
+    rerun with the same ``root`` only processes files that arrived since.
     """
     from lakeforge.session import fresh_path
     from lakeforge.sources.files import materialize_table, register_table
     from lakeforge.streaming.ingest import file_stream, ingest_files, run_available_now
-    root = fresh_path(spark, "lending")
+    root = root or fresh_path(spark, "lending")
     raw = ingest_files(spark, data, "parquet", f"{root}/raw_txs", f"{root}/raw_txs_checkpoint",
                        options=_glob("loan_accounts"))
     history = ingest_files(spark, data, "parquet", f"{root}/raw_history",

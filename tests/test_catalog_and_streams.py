@@ -59,3 +59,14 @@ def test_clean_writer_replay_is_harmless(spark, sf001):
     cleaned = spark.read.parquet(f"{root}/cleaned").drop("batch")
     assert_same(cleaned, duck(sf001), lending.LOAN_NEW_TXS_CLEAN_SQL)
     assert spark.read.parquet(f"{root}/metrics").count() == len(lending.CLEANING_RULES)
+
+
+def test_refresh_rerun_is_stable(spark, sf001):
+    from lakeforge.session import fresh_path
+    root = fresh_path(spark, "lending-rerun")
+    lending.loan_balances_refresh(spark, sf001, root)
+    cleaned = spark.read.parquet(f"{root}/cleaned").count()
+    again = lending.loan_balances_refresh(spark, sf001, root)
+    assert spark.read.parquet(f"{root}/cleaned").count() == cleaned
+    assert_same(again, duck(sf001), lending.LOAN_TOTAL_BALANCES_SQL)
+    assert spark.table("total_loan_balances_2").count() == again.count()
