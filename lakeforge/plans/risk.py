@@ -452,8 +452,8 @@ def risk_model_refresh(spark, data):
         evaluated.append(scored)
     stacked = evaluated[0].unionByName(evaluated[1]).withColumn(
         "group", F.concat_ws("/", "model", "split"))
-    stacked.write.parquet(f"{root}/test_scores")
-    stacked = spark.read.parquet(f"{root}/test_scores")
+    stacked.write.parquet(f"{root}/split_scores")
+    stacked = spark.read.parquet(f"{root}/split_scores")
     aucs = auc(stacked, "group", "p1", "bad")
     thresholds = best_f1_threshold(stacked, "group", "p1", "bad")
     roc_bins(spark, stacked, "group", "p1", "bad").write.parquet(f"{root}/roc_curves")
