@@ -87,3 +87,13 @@ def test_unseen_category_and_null_number_score(spark, sf0001):
         "annual_inc double, delinq_2yrs double, total_acc double")
     p = risk.score(model, odd_row).select("p0", "p1").first()
     assert abs(p["p0"] + p["p1"] - 1.0) < 1e-9
+
+
+def test_model_refresh_beats_the_floor(spark, sf001):
+    summary = {(r["model"], r["split"]): r for r in risk.risk_model_refresh(spark, sf001).collect()}
+    assert set(summary) == {(m, s) for m in ("logistic", "gbt") for s in ("train", "test")}
+    test_rows = risk.with_split(risk.risk_training_set(spark, sf001)).where("split = 'test'").count()
+    if test_rows >= 300:
+        assert summary[("logistic", "test")]["auc"] >= 0.60
+        assert summary[("gbt", "test")]["auc"] >= 0.60
+    assert all(0.0 <= r["threshold"] <= 1.0 for r in summary.values())
