@@ -146,7 +146,7 @@ def customer_feed_ingest(spark: SparkSession, data: str) -> DataFrame:
 
 
 def maintain_customer_tables(spark: SparkSession, changes_stream: DataFrame, root: str,
-                             buckets: int = 64):
+                             buckets: int | None = None):
     from lakeforge.streaming.cdc_stream import ScdStore, maintain_scd_tables
     store = ScdStore(f"{root}/change_log", f"{root}/scd1", f"{root}/scd2", f"{root}/checkpoint")
     maintain_scd_tables(spark, changes_stream, CUSTOMER_SPEC, store, buckets)

@@ -70,9 +70,32 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Chan
     _dynamic_overwrite(versions, store.scd2, KEY_BUCKET)
 
 
+def _store_buckets(spark: SparkSession, store: ScdStore, requested: int | None) -> int:
+    from pyspark.errors import AnalysisException
+    location = f"{store.checkpoint}/_key_buckets"
+    try:
+        saved = spark.read.text(location).first()
+    except AnalysisException:
+        saved = None
+    if saved is not None:
+        return int(saved[0])
+    count = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
+    spark.createDataFrame([(str(count),)], "value string").coalesce(1) \
+        .write.mode("overwrite").text(location)
+    return count
+
+
 def maintain_scd_tables(spark: SparkSession, feed_stream: DataFrame, spec: ChangeSpec,
-                        store: ScdStore, buckets: int = 64) -> None:
-    """Processes all pending changes of ``feed_stream`` into both targets."""
+                        store: ScdStore, buckets: int | None = None) -> None:
+    """Processes all pending changes of ``feed_stream`` into both targets.
+
+    ``buckets`` (key buckets of the log and targets) defaults to the
+    session's shuffle partition count, so it grows with the cluster.  The
+    count is saved beside the checkpoint on first use and reused afterwards,
+    since every row of a store must keep its bucket.
+    """
+    buckets = _store_buckets(spark, store, buckets)
+
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
         apply_batch(spark, batch, batch_id, spec, store, buckets)
 
