@@ -1,0 +1,15 @@
+"""Steps written to the cluster's shared folder, so that a lost executor costs one task."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+
+from lakeforge.session import fresh_path
+
+
+def written(df: DataFrame, name: str) -> DataFrame:
+    """``df`` computed once, stored as Parquet and read back without its lineage."""
+    spark = df.sparkSession
+    path = fresh_path(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
