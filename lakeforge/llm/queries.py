@@ -2,10 +2,15 @@
 
 from __future__ import annotations
 
+import os
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from lakeforge.llm.embedding_dedup import embedding_near_duplicates
+from lakeforge.llm.mixing import mix_sizes
 from lakeforge.llm.simhash_dedup import simhash_near_duplicates
+from lakeforge.llm.token_files import token_documents
 from lakeforge.sources.tables import read_table
 
 
@@ -17,3 +22,20 @@ def embedding_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
 def simhash_near_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Groups of documents whose fingerprints over four-word shingles differ in at most four bits."""
     return simhash_near_duplicates(read_table(spark, sf_dir, "documents"), shingle_words=4, max_bits=4)
+
+
+def source_mix(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What a mix of half as much again as the corpus takes of each document, sources weighing 3, 1, 2 in turn."""
+    mix = mix_sizes(read_table(spark, sf_dir, "documents"), weights=(3, 1, 2), share=1.5, max_copies=2)
+    return mix.select("doc_id", "size", "source_size", "target", (F.col("copies") * F.col("size")).alias("taken"))
+
+
+def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -> str:
+    """A tokenizer's definition from ``folder``, by default the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The corpus as binary token files, and where each document lies in them."""
+    return token_documents(read_table(spark, sf_dir, "documents"), tokenizer_json(), end_id=1, by_word=True)
