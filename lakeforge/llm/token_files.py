@@ -36,7 +36,8 @@ from lakeforge.session import fresh_path
 MARK = int.from_bytes(b"TOKENSEF", "little")
 FOOTER = 48
 IDS_PER_FILE = 1 << 25
-CACHED_WORDS = 400_000
+CACHED_WORDS = 1_000_000
+DIVIDER = b"\x01"
 READ_BYTES = 1 << 22
 
 
@@ -57,15 +58,28 @@ def encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[list[bytes]],
         found = tokenizer.encode_batch_fast([t.decode() for t in texts], add_special_tokens=False)
         return [np.array(x.ids, dtype=f"<u{width}").tobytes() for x in found]
 
+    divider = encode([DIVIDER])[0]
+
+    def encode_each(words: list[bytes]) -> list[bytes]:
+        """Many words in one call, told apart by the id of a divider that none of them holds."""
+        if len(divider) != width or not words:
+            return encode(words)
+        line = encode([b" %b " % DIVIDER + (b" %b " % DIVIDER).join(words)])[0]
+        cuts = np.flatnonzero(np.frombuffer(line, f"<u{width}") == int.from_bytes(divider, "little")) * width
+        return [line[a + width:b] for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(line)])]
+
     known: dict[bytes, bytes] = {}
 
     def encode_words(texts: list[bytes]) -> list[bytes]:
         split = [t.split() for t in texts]
-        new = list({w for words in split for w in words if w not in known})
+        new = set().union(*split).difference(known)
         if len(known) + len(new) > CACHED_WORDS:
             known.clear()
-            new = list({w for words in split for w in words})
-        known.update(zip(new, encode(new)))
+            new = set().union(*split)
+        odd = [w for w in new if DIVIDER in w]
+        new = list(new.difference(odd))
+        known.update(zip(odd, encode(odd)))
+        known.update(zip(new, encode_each(new)))
         return [b"".join([known[w] for w in words]) for words in split]
 
     return encode_words if by_word else encode, width
