@@ -136,7 +136,7 @@ def mixing_plan(sizes: DataFrame, weights: Sequence[float], share: float, max_co
         .where("before <= gap and before + words > gap")
         .select("source_no", F.col("size").alias("last_size"),
                 F.round((F.col("gap") - F.col("before")) / F.col("size")).alias("wanted")), "last-sizes")
-    last_turn = (able.join(last_size, "source_no").where("size = last_size")
+    last_turn = (able.join(last_size.withColumnRenamed("last_size", "size"), ["source_no", "size"])
                  .withColumn("nth", F.row_number().over(Window.partitionBy("source_no").orderBy("turn")))
                  .where("nth <= wanted").groupBy("source_no").agg(F.max("turn").alias("last_turn")))
     return written(duals.join(short, "source_no", "left").join(last_size, "source_no", "left")
