@@ -2,32 +2,32 @@
 
 A passage is a window of ``window`` consecutive words of an item, or a shorter item
 as a whole.  The search is a set join with a prefix filter: a document can only hold a
-window whose rarest word it holds, so windows are filed under that word (the necessary
-prefix for full containment) and nothing else of a document is looked at.  The place of the
-word in the window fixes where the window would have to start (positional bound), which must leave
-room for all its words (length bound), and the words there are then compared one by one.
+window whose rarest word it holds, so windows are filed under that word (the
+prefix that full containment needs) and nothing else of a document is looked at.  The word's
+place in the window fixes where the window would start, which must lie inside the document and
+leave room for all its words; the words there are then compared one by one.
 Rarity is counted over all documents.
 
-The windows travel to the documents in slices of at most ``SLICE`` windows.
-A benchmark of any size is read in full; one larger than a slice takes another pass per slice.
+The windows travel to the documents in slices of at most ``SLICE``, each within a
+known size; a benchmark larger than a slice takes another pass over the documents per slice.
 """
 
 from __future__ import annotations
 
-import hashlib
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
-import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from lakeforge.llm.storage import written
 
-SLICE = 500_000
-CAPITALS = bytes(range(65, 91))
+SLICE = 50_000
 #: Lower-cases A-Z and turns every other ASCII character but letters and digits into a space.
-FOLD = bytes(c + 32 if c in CAPITALS else c if chr(c).isalnum() or c > 127 else 32 for c in range(256))
+FOLD = bytes(ord(chr(c).lower()) if c < 128 and chr(c).isalnum() else 32 if c < 128 else c for c in range(256))
+WORD = r"[0-9A-Za-z\x{80}-\x{10FFFF}]+"
+FOUND = "struct<hits:array<int>,items:array<string>>"
 
 
 def words(text: bytes | None) -> list[bytes]:
@@ -35,72 +35,111 @@ def words(text: bytes | None) -> list[bytes]:
     return (text or b"").translate(FOLD).split()
 
 
-def _item_windows(window: int):
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            item_ids, found = [], []
-            for item_id, text in zip(batch.column("item_id").to_pylist(), batch.column("text").to_pylist()):
-                item = words(text)
-                for i in range(max(1, len(item) - window + 1) if item else 0):
-                    item_ids.append(item_id)
-                    found.append(item[i:i + window])
-            yield pa.RecordBatch.from_arrays([pa.array(item_ids, pa.string()), pa.array(found, pa.list_(pa.binary()))],
-                                             ["item_id", "words"])
-
-    return run
-
-
-def _counted(vocabulary):
-    """How often each word of the benchmark occurs, per task."""
+def item_windows(items: DataFrame, window: int) -> DataFrame:
+    """``(words, items)``: every distinct window with the ids of its items; items without id give windows only."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        place = {w: i for i, w in enumerate(vocabulary.value)}
-        counts = np.zeros(len(place), dtype=np.int64)
         for batch in batches:
-            for text in batch.column("text"):
-                known = [place[w] for w in words(text.as_py()) if w in place]
-                counts += np.bincount(known, minlength=len(place)) if len(known) > len(place) else 0
-                if len(known) <= len(place):
-                    np.add.at(counts, known, 1)
-        seen = np.flatnonzero(counts)
-        yield pa.RecordBatch.from_arrays([pa.array([vocabulary.value[i] for i in seen], pa.binary()),
-                                          pa.array(counts[seen])], ["word", "count"])
+            for item_id, text in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                item = words(text)
+                found = [item[i:i + window] for i in range(max(1, len(item) - window + 1))] if item else []
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([item_id] * len(found), pa.string()), pa.array(found, pa.list_(pa.binary()))],
+                    ["item_id", "words"])
 
-    return run
+    return (items.select(F.col("item_id").cast("string"), F.col("text").cast("binary"))
+            .mapInArrow(run, "item_id string, words array<binary>")
+            .groupBy("words").agg(F.sort_array(F.collect_set("item_id")).alias("items")))
 
 
-def _found(index):
-    """Per document: words, hit words as ranges, and the items found, for one slice of windows."""
+def word_counts(docs: DataFrame, vocabulary: set[bytes]) -> dict[bytes, int]:
+    """How often all documents hold each word of a bounded vocabulary."""
+    wanted = docs.sparkSession.sparkContext.broadcast(vocabulary)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        filed = index.value
+        counts, known = Counter(), wanted.value.__contains__
         for batch in batches:
-            rows = []
-            for text in batch.column("text"):
-                doc = words(text.as_py())
-                ranges, items = set(), set()
-                for i, word in enumerate(doc):
-                    for at, passage, of in filed.get(word, ()):
+            for text in batch.column(0):
+                counts.update(filter(known, words(text.as_py())))
+        yield pa.RecordBatch.from_arrays([pa.array(counts.keys(), pa.binary()), pa.array(counts.values(), pa.int64())],
+                                         ["word", "count"])
+
+    counts = docs.select(F.col("text").cast("binary")).mapInArrow(run, "word binary, count long")
+    return {bytes(r["word"]): r["count"] for r in counts.groupBy("word").agg(F.sum("count").alias("count")).collect()}
+
+
+def passages_in(docs: DataFrame, windows: list[tuple[list[bytes], list[str]]]) -> Column:
+    """Of a text in binary form: the places of its words inside any window and the items found; null for none."""
+    counts = word_counts(docs, {w for passage, _ in windows for w in passage})
+    filed = defaultdict(list)
+    for passage, items in windows:
+        rarest = min(passage, key=lambda w: (counts.get(w, 0), w))
+        filed[rarest].append((passage.index(rarest), passage, items))
+    index = docs.sparkSession.sparkContext.broadcast(dict(filed))
+
+    @F.arrow_udf(FOUND)
+    def find(texts: pa.Array) -> pa.Array:
+        filed, found = index.value, []
+        for text in texts:
+            doc = words(text.as_py())
+            hits, items = set(), set()
+            for i, word in enumerate(doc):
+                if word in filed:
+                    for at, passage, of in filed[word]:
                         start = i - at
                         if start >= 0 and doc[start:start + len(passage)] == passage:
-                            ranges.add((start, start + len(passage)))
+                            hits.update(range(start, start + len(passage)))
                             items.update(of)
-                rows.append((len(doc), _joined(ranges), sorted(items)))
-            n_words, ranges, items = zip(*rows) if rows else ((), (), ())
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("row"), pa.array(n_words, pa.int64()),
-                 pa.array([[x for r in s for x in r] for s in ranges], pa.list_(pa.int64())),
-                 pa.array(items, pa.list_(pa.string()))], ["row", "n_words", "hits", "items"])
-
-    return run
-
-
-def _joined(ranges: set[tuple[int, int]]) -> list[tuple[int, int]]:
-    """Overlapping and touching ranges as one."""
-    joined: list[tuple[int, int]] = []
-    for start, end in sorted(ranges):
-        if joined and start <= joined[-1][1]:
-            joined[-1] = (joined[-1][0], max(end, joined[-1][1]))
-        else:
-            joined.append((start, end))
-    return joined
+            found.append({"hits": sorted(hits), "items": sorted(items)} if hits else None)
+        return pa.array(found, pa.struct([("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
+
+    return find(F.col("text").cast("binary"))
+
+
+def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:
+    """``(text_key, hits, items)``: one row per distinct text that holds a window of ``items(item_id, text)``.
+
+    ``text_key`` is the text's SHA-1, ``hits`` the places of the words inside windows, ``items`` the
+    ids of the items they belong to, sorted as strings.
+    """
+    windows = written(item_windows(items, window), "benchmark-windows")
+    slices = max(1, -(-windows.count() * 5 // (SLICE * 4)))
+    found = None
+    for i in range(slices):
+        part = [([bytes(w) for w in r["words"]], r["items"])
+                for r in windows.where(F.pmod(F.xxhash64("words"), F.lit(slices)) == i).collect()]
+        of_slice = written(docs.select(F.sha1("text").alias("text_key"), passages_in(docs, part).alias("found"))
+                           .where("found is not null").dropDuplicates(["text_key"]), "benchmark-passages")
+        found = of_slice if found is None else found.unionByName(of_slice)
+    return (found.groupBy("text_key")
+            .agg(F.array_distinct(F.flatten(F.collect_list("found.hits"))).alias("hits"),
+                 F.sort_array(F.array_distinct(F.flatten(F.collect_list("found.items")))).alias("items")))
+
+
+def contamination(docs: DataFrame, items: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
+    """``(doc_id, n_words, hits, items, contaminated)`` for every row of ``docs(doc_id, text)``.
+
+    A document is contaminated when words inside benchmark windows make up
+    ``least_share`` of it or more, and there are any.  Null and empty texts and items have no words.
+    """
+    found = written(contaminated_texts(docs, items, window), "contaminated-texts")
+    counted = docs.select("doc_id", F.sha1("text").alias("text_key"),
+                          F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long").alias("n_words"))
+    return (counted.join(found, "text_key", "left")
+            .select("doc_id", "n_words", F.coalesce("hits", F.array().cast("array<int>")).alias("hits"),
+                    F.coalesce("items", F.array().cast("array<string>")).alias("items"))
+            .withColumn("contaminated", _over(F.size("hits"), least_share)))
+
+
+def _over(n_hit: Column, least_share: float) -> Column:
+    return (n_hit > 0) & (n_hit * round(1 / least_share) >= F.col("n_words"))
+
+
+def decontaminated(docs: DataFrame, items: DataFrame, window: int = 13, least_share: float = 0.05) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that are not contaminated."""
+    n_words = F.regexp_count("text", F.lit(WORD))
+    found = contaminated_texts(docs, items, window).select("text_key", F.size("hits").alias("n_hit"))
+    rejected = written(
+        docs.select(F.sha1("text").alias("text_key"), n_words.alias("n_words")).dropDuplicates(["text_key"])
+        .join(found, "text_key").where(_over(F.col("n_hit"), least_share)).select("text_key"), "rejected-texts")
+    return docs.join(rejected, F.sha1(docs["text"]) == rejected["text_key"], "left_anti")

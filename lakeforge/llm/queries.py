@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.llm.decontamination import contamination
 from lakeforge.llm.embedding_dedup import embedding_near_duplicates
+from lakeforge.llm.language_id import language_guess, language_profiles
 from lakeforge.llm.mixing import mix_sizes
 from lakeforge.llm.simhash_dedup import simhash_near_duplicates
 from lakeforge.llm.token_files import token_documents
@@ -39,3 +41,24 @@ def tokenizer_json(name: str = "word_bpe_49k.json", folder: str | None = None) -
 def token_id_files(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The corpus as binary token files, and where each document lies in them."""
     return token_documents(read_table(spark, sf_dir, "documents"), tokenizer_json(), end_id=1, by_word=True)
+
+
+def benchmark_contamination(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Which documents repeat thirteen or more words of a benchmark item, and how much of each document that is."""
+    found = contamination(read_table(spark, sf_dir, "documents"), read_table(spark, sf_dir, "benchmark"), window=13)
+    return found.select("doc_id", "n_words", F.size("hits").cast("long").alias("n_hit"),
+                        F.size("items").cast("long").alias("n_items"),
+                        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), "contaminated")
+
+
+def held_out() -> Column:
+    """True for the fifth of the documents that no language profile learns from."""
+    return F.coalesce(F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0, F.lit(False))
+
+
+def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The language of every document, by profiles learned from the documents that are not held out."""
+    docs = read_table(spark, sf_dir, "documents")
+    guess = language_guess(language_profiles(docs.where(~held_out())))
+    return docs.select("doc_id", held_out().alias("held_out"), guess("text").alias("guess")).select(
+        "doc_id", "held_out", "guess.*")
