@@ -10,9 +10,11 @@ from pyspark.sql import functions as F
 from lakeforge.llm.decontamination import contamination
 from lakeforge.llm.embedding_dedup import embedding_near_duplicates
 from lakeforge.llm.language_id import language_guess, language_profiles
+from lakeforge.llm.line_dedup import without_repeated_lines
 from lakeforge.llm.mixing import mix_sizes
 from lakeforge.llm.simhash_dedup import simhash_near_duplicates
 from lakeforge.llm.token_files import token_documents
+from lakeforge.llm.warc import archived_pages
 from lakeforge.sources.tables import read_table
 
 
@@ -62,3 +64,13 @@ def language_id(spark: SparkSession, sf_dir: str) -> DataFrame:
     guess = language_guess(language_profiles(docs.where(~held_out())))
     return docs.select("doc_id", held_out().alias("held_out"), guess("text").alias("guess")).select(
         "doc_id", "held_out", "guess.*")
+
+
+def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The pages as WARC archives, equal pages stored once, and the records that the archives hold."""
+    return archived_pages(read_table(spark, sf_dir, "pages"))
+
+
+def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every document without the lines that repeat earlier ones, up to one word's difference."""
+    return without_repeated_lines(read_table(spark, sf_dir, "documents"), min_words=5)

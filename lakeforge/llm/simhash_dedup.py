@@ -166,3 +166,18 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     named = grouped.join(smallest, "group").select("code", "component_id")
     return (coded.join(named, "code")
             .select("doc_id", F.lpad(F.lower(F.hex("code")), 16, "0").alias("fingerprint"), "component_id"))
+
+
+def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
+    """The rows of ``docs``, all columns kept, that come first in their group of near-duplicates.
+
+    A doc_id that occurs more than once gives one row.  Rows without doc_id stay only if no row with one is in their group.
+    """
+    groups = written(simhash_near_duplicates(docs, shingle_words, max_bits), "near-duplicate-groups")
+    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
+             .groupBy(F.col("doc_id").alias("first_doc")).agg((F.count("*") > 1).alias("repeated")))
+    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_doc"]))
+    once = kept.where("not repeated").select(docs.columns)
+    if first.where("repeated").isEmpty():
+        return once
+    return once.unionByName(kept.where("repeated").select(docs.columns).dropDuplicates(["doc_id"]))
