@@ -10,7 +10,9 @@ from pyspark.sql import functions as F
 from lakeforge.llm.decontamination import contamination
 from lakeforge.llm.embedding_dedup import embedding_near_duplicates
 from lakeforge.llm.language_id import language_guess, language_profiles
+from lakeforge.llm.license_scan import license_passages
 from lakeforge.llm.line_dedup import without_repeated_lines
+from lakeforge.llm.lm_scoring import cross_entropy_difference
 from lakeforge.llm.mixing import mix_sizes
 from lakeforge.llm.simhash_dedup import simhash_near_duplicates
 from lakeforge.llm.token_files import token_documents
@@ -74,3 +76,14 @@ def page_archives(spark: SparkSession, sf_dir: str) -> DataFrame:
 def line_dedup(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every document without the lines that repeat earlier ones, up to one word's difference."""
     return without_repeated_lines(read_table(spark, sf_dir, "documents"), min_words=5)
+
+
+def lm_scores(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much more like the documents labelled as good than like the whole corpus each document reads."""
+    good = read_table(spark, sf_dir, "labels").where("quality = 1")
+    return cross_entropy_difference(read_table(spark, sf_dir, "documents"), good)
+
+
+def license_scan(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Licence notices and texts found in the documents."""
+    return license_passages(read_table(spark, sf_dir, "documents"))

@@ -36,7 +36,7 @@ from lakeforge.session import fresh_path
 MARK = int.from_bytes(b"TOKENSEF", "little")
 FOOTER = 48
 IDS_PER_FILE = 1 << 25
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 600_000
 DIVIDER = b"\x01"
 READ_BYTES = 1 << 22
 
