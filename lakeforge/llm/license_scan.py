@@ -84,10 +84,10 @@ def _pairs(text: Column) -> Column:
 
 def license_passages(docs: DataFrame, templates: list[tuple[str, str]] | Mapping[str, str] | None = None,
                      least: float = 0.8) -> DataFrame:
-    """``(doc_id, license, dice, passage)`` for every passage of ``docs(doc_id, text)`` close to a template.
+    """``(doc_id, license, dice, passage)``: the licences of every row of ``docs(doc_id, text)``.
 
-    Each passage names its closest template's licence, the first by name of equally close ones.  A passage that stands
-    in a document more than once counts once.  Null and empty texts, and texts of one word, have none.
+    A passage close to a template names the closest one's licence, the first by name of equally close ones.  A document
+    has a row per licence, with the passage closest to it.  Null and empty texts, and texts of one word, have none.
     """
     rows = list(templates.items()) if isinstance(templates, Mapping) else templates or standard_templates()
     known = (docs.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, license string, text string")
@@ -97,14 +97,16 @@ def license_passages(docs: DataFrame, templates: list[tuple[str, str]] | Mapping
     factor = (2 - least) / least
     bounds = known.agg(F.min("of_template").alias("low"), F.max("of_template").alias("high")).first()
     passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")))
-    sized = (docs.select("doc_id", F.explode(passages).alias("passage"))
-             .select("doc_id", "passage", _pairs(F.col("passage")).alias("pairs"))
+    sized = (docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
+             .select("row", "doc_id", F.explode(passages).alias("passage"))
+             .select("row", "doc_id", "passage", _pairs(F.col("passage")).alias("pairs"))
              .where(F.size("pairs").between(bounds["low"] / factor, bounds["high"] * factor))
-              .withColumn("place", F.monotonically_increasing_id())
-             .select("doc_id", "passage", "place", F.size("pairs").alias("of_passage"), F.explode("pairs").alias("pair")))
+             .select("row", "doc_id", "passage", F.size("pairs").alias("of_passage"), F.explode("pairs").alias("pair")))
     dice = 2 * F.count("*") / (F.first("of_passage") + F.first("of_template"))
-    return (sized.join(known, "pair")
-            .where((F.col("of_passage") <= F.col("of_template") * factor) & (F.col("of_template") <= F.col("of_passage") * factor))
-            .groupBy("place", "doc_id", "passage", "template", "license").agg(dice.alias("dice")).where(F.col("dice") >= least)
-            .groupBy("place", "doc_id", "passage").agg(F.min(F.struct(-F.col("dice"), "license")).alias("closest"))
-            .select("doc_id", "closest.license", (-F.col("closest.col1")).alias("dice"), "passage"))
+    closest = (sized.join(known, "pair")
+               .where((F.col("of_passage") <= F.col("of_template") * factor) & (F.col("of_template") <= F.col("of_passage") * factor))
+               .groupBy("row", "doc_id", "passage", "template", "license").agg(dice.alias("dice")).where(F.col("dice") >= least)
+               .groupBy("row", "doc_id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("off"), "license")).alias("closest")))
+    return (closest.groupBy("row", "doc_id", F.col("closest.license").alias("license"))
+            .agg(F.min(F.struct(F.col("closest.off").alias("off"), "passage")).alias("best"))
+            .select("doc_id", "license", (-F.col("best.off")).alias("dice"), "best.passage"))
