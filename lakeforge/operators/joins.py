@@ -1,8 +1,6 @@
-"""Joins: sized lookups, validity-interval matches, scalar lookups, positional pairing.
+"""Joins: code lookups, validity-interval matches, scalar lookups, positional pairing.
 
-Broadcasting is decided from a bounded row count of the lookup side
-(``limit(n + 1).count()``), so a lookup that turns out large falls back to a
-shuffle join instead of flooding every executor.
+No join forces a broadcast of a table: Spark decides by its size in bytes, at run time where that is known late.
 """
 
 from __future__ import annotations
@@ -12,33 +10,17 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-DEFAULT_BROADCAST_ROWS = 2_000_000
+from lakeforge.sources.tables import written
 
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` holds no more than ``max_rows`` rows.
-
-    Reads at most ``max_rows + 1`` rows, so the check stays cheap when the
-    side is large.
-    """
-    return df.limit(max_rows + 1).count() <= max_rows
-
-
-def maybe_broadcast(df: DataFrame, max_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """``df`` marked for broadcast when it is proven small, else unchanged."""
-    return F.broadcast(df) if has_at_most(df, max_rows) else df
-
-
-def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "inner",
-                max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
-    """Join a fact table to a code table, broadcasting the code table if small."""
-    return facts.join(maybe_broadcast(lookup, max_broadcast_rows), on, how)
+def lookup_join(facts: DataFrame, lookup: DataFrame, on, how: str = "inner") -> DataFrame:
+    """Join a fact table to a code table; Spark broadcasts the code table if its bytes allow it."""
+    return facts.join(lookup, on, how)
 
 
 def unique_lookup(facts: DataFrame, lookup: DataFrame, fact_key: Column,
                   lookup_key: str, value_cols: Sequence[str],
-                  what: str = "lookup",
-                  max_broadcast_rows: int = DEFAULT_BROADCAST_ROWS) -> DataFrame:
+                  what: str = "lookup") -> DataFrame:
     """Left join that behaves like a correlated scalar subquery.
 
     Every fact row is kept; no match (or a NULL key) gives NULL values, and a
@@ -51,7 +33,6 @@ def unique_lookup(facts: DataFrame, lookup: DataFrame, fact_key: Column,
                .groupBy(F.col(lookup_key).alias("_lookup_key"))
                .agg(F.count(F.lit(1)).alias("_matches"),
                     *[F.first(c).alias(c) for c in value_cols]))
-    counted = maybe_broadcast(counted, max_broadcast_rows)
     joined = facts.join(counted, fact_key == counted["_lookup_key"], "left")
     message = F.concat(F.lit(f"{what}: several rows match key "),
                        F.col("_lookup_key").cast("string"))
@@ -88,8 +69,9 @@ def dense_index(df: DataFrame, order: Sequence[Column | str],
     per-partition counts (one row per partition) are combined globally.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
-    ranged = df.repartitionByRange(buckets, *cols).withColumn(
-        "_part", F.spark_partition_id())
+    # stored once: ranges computed a second time may have other bounds, which the offsets would not fit
+    ranged = written(df.repartitionByRange(buckets, *cols).withColumn(
+        "_part", F.spark_partition_id()), "index-ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1)
     counts = local.groupBy("_part").agg(F.count(F.lit(1)).alias("_n"))

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.cdc import ChangeSpec, accepted_changes, scd1, scd2, scd2_tracked
 from lakeforge.operators.quality import Rule, apply_rules, expect_drop
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import read_table, stream_path
 
 FEED_COLUMNS = ("id", "firstname", "lastname", "email", "address", "operation", "operation_date")
 CUSTOMER_SPEC = ChangeSpec(key="id", payload=("firstname", "lastname", "email", "address"))
@@ -128,15 +128,10 @@ FROM v WHERE NOT is_del GROUP BY id, ver
 
 # --- Streaming forms -------------------------------------------------------
 
-def _feed_stream_options(table: str = "customer_feed") -> dict[str, str]:
-    return {"pathGlobFilter": f"{table}.parquet"}
-
-
 def ingest_feed(spark: SparkSession, data: str, target: str, checkpoint: str) -> DataFrame:
     """Bronze table: every delivered change row, types inferred once and kept."""
     from lakeforge.streaming.ingest import ingest_files
-    return ingest_files(spark, data, "parquet", target, checkpoint,
-                        options=_feed_stream_options())
+    return ingest_files(spark, stream_path(data, "customer_feed"), "parquet", target, checkpoint)
 
 
 def customer_feed_ingest(spark: SparkSession, data: str) -> DataFrame:
@@ -160,7 +155,7 @@ def customer_scd_stream(spark: SparkSession, data: str) -> DataFrame:
     from lakeforge.streaming.ingest import file_stream
     root = fresh_path(spark, "customer_scd")
     feed = read_table(spark, data, "customer_feed")
-    stream = file_stream(spark, data, "parquet", feed.schema, _feed_stream_options())
+    stream = file_stream(spark, stream_path(data, "customer_feed"), "parquet", feed.schema)
     store = maintain_customer_tables(spark, clean_feed(stream), root)
     return read_scd2(spark, store, CUSTOMER_SPEC)
 

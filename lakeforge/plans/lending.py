@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import lookup_join
 from lakeforge.operators.quality import QualityResult, Rule, apply_rules, raise_on_failures
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import read_table, stream_path
 
 CLEAN_DATASET = "cleaned_new_txs"
 
@@ -193,16 +193,12 @@ FROM ({LOAN_NEW_TXS_CLEAN_SQL}) GROUP BY country_code
 
 # --- Streaming forms --------------------------------------------------------
 
-def _glob(table: str) -> dict[str, str]:
-    return {"pathGlobFilter": f"{table}.parquet"}
-
-
 def loan_new_txs_stream_join(spark: SparkSession, data: str) -> DataFrame:
     """The account stream enriched from the static lookup (no state kept)."""
     from lakeforge.session import fresh_path
     from lakeforge.streaming.ingest import file_stream, run_available_now
     accounts = read_table(spark, data, "loan_accounts")
-    stream = file_stream(spark, data, "parquet", accounts.schema, _glob("loan_accounts"))
+    stream = file_stream(spark, stream_path(data, "loan_accounts"), "parquet", accounts.schema)
     joined = new_transactions(stream, read_table(spark, data, "treatment_codes"))
     root = fresh_path(spark, "new_txs_joined")
     run_available_now(joined, f"{root}/table", f"{root}/checkpoint")
@@ -214,17 +210,16 @@ def loan_history_ingest(spark: SparkSession, data: str) -> DataFrame:
     from lakeforge.session import fresh_path
     from lakeforge.streaming.ingest import ingest_files
     root = fresh_path(spark, "historical_raw")
-    return ingest_files(spark, data, "parquet", f"{root}/table", f"{root}/checkpoint",
-                        options=_glob("loan_stats"))
+    return ingest_files(spark, stream_path(data, "loan_stats"), "parquet", f"{root}/table", f"{root}/checkpoint")
 
 
 def start_history_ingest(spark: SparkSession, data: str, root: str):
     """Starts the historical-loan ingest as a long-running stream that wakes
     every hour; returns the running query (stop it with ``query.stop()``)."""
     from lakeforge.streaming.ingest import HOURLY, file_stream, inferred_once, start_periodic
-    options = _glob("loan_stats")
-    schema = inferred_once(spark, data, "parquet", f"{root}/checkpoint/_schema", options)
-    return start_periodic(file_stream(spark, data, "parquet", schema, options),
+    source = stream_path(data, "loan_stats")
+    schema = inferred_once(spark, source, "parquet", f"{root}/checkpoint/_schema")
+    return start_periodic(file_stream(spark, source, "parquet", schema),
                           f"{root}/table", f"{root}/checkpoint", HOURLY)
 
 
@@ -258,10 +253,10 @@ def loan_balances_refresh(spark: SparkSession, data: str, root: str | None = Non
     from lakeforge.sources.files import materialize_table, register_table
     from lakeforge.streaming.ingest import file_stream, ingest_files, run_available_now
     root = root or fresh_path(spark, "lending")
-    raw = ingest_files(spark, data, "parquet", f"{root}/raw_txs", f"{root}/raw_txs_checkpoint",
-                       options=_glob("loan_accounts"))
-    history = ingest_files(spark, data, "parquet", f"{root}/raw_history",
-                           f"{root}/raw_history_checkpoint", options=_glob("loan_stats"))
+    raw = ingest_files(spark, stream_path(data, "loan_accounts"), "parquet", f"{root}/raw_txs",
+                       f"{root}/raw_txs_checkpoint")
+    history = ingest_files(spark, stream_path(data, "loan_stats"), "parquet", f"{root}/raw_history",
+                           f"{root}/raw_history_checkpoint")
     codes = read_table(spark, data, "treatment_codes")
     joined = new_transactions(file_stream(spark, f"{root}/raw_txs", "parquet", raw.schema), codes)
     run_available_now(joined, f"{root}/cleaned", f"{root}/clean_checkpoint",

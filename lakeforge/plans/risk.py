@@ -29,7 +29,7 @@ from pyspark.ml.tuning import CrossValidator, ParamGridBuilder
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import read_table, stream_path
 
 CATEGORICAL = ("term", "home_ownership", "purpose", "addr_state", "verification_status",
                "application_type")
@@ -413,8 +413,7 @@ def risk_score_stream(spark, data):
     from lakeforge.streaming.ingest import file_stream, run_available_now
     model, _, _ = _fit_and_save(spark, data, "logistic", with_threshold=True)
     loans = read_table(spark, data, "loan_stats")
-    stream = file_stream(spark, data, "parquet", loans.schema,
-                         {"pathGlobFilter": "loan_stats.parquet"})
+    stream = file_stream(spark, stream_path(data, "loan_stats"), "parquet", loans.schema)
     raw = stream.withColumn("_delivered_vs", F.col("verification_status"))
     scored = score(model, scoring_input(raw), model_threshold(model))
     out = scored.select(*[F.col("_delivered_vs").alias(c) if c == "verification_status"
