@@ -103,7 +103,8 @@ def license_passages(docs: DataFrame, templates: list[tuple[str, str]] | Mapping
              .where(F.size("pairs").between(bounds["low"] / factor, bounds["high"] * factor))
              .select("row", "doc_id", "passage", F.size("pairs").alias("of_passage"), F.explode("pairs").alias("pair")))
     dice = 2 * F.count("*") / (F.first("of_passage") + F.first("of_template"))
-    closest = (sized.join(known, "pair")
+    # the templates are a list in the caller's memory, so they fit into every task's
+    closest = (sized.join(F.broadcast(known), "pair")
                .where((F.col("of_passage") <= F.col("of_template") * factor) & (F.col("of_template") <= F.col("of_passage") * factor))
                .groupBy("row", "doc_id", "passage", "template", "license").agg(dice.alias("dice")).where(F.col("dice") >= least)
                .groupBy("row", "doc_id", "passage").agg(F.min(F.struct((-F.col("dice")).alias("off"), "license")).alias("closest")))

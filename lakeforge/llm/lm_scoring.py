@@ -112,7 +112,8 @@ def cross_entropy_difference(docs: DataFrame, chosen_ids: DataFrame, weight: flo
     ``chosen_ids(doc_id)`` names the target documents; ids that are null, repeated or unknown add
     nothing.  A null or empty text has no characters and a null score.
     """
-    chosen = chosen_ids.select(F.col("doc_id").alias("chosen_id")).dropna().distinct()
+    # chosen documents grow with the corpus, so this join is by shuffle from the start
+    chosen = chosen_ids.select(F.col("doc_id").alias("chosen_id")).dropna().distinct().hint("merge")
     flagged = (docs.select("doc_id", "text").join(chosen, F.col("doc_id") == F.col("chosen_id"), "left")
                .select("text", F.col("chosen_id").isNotNull().alias("chosen")))
     model = written(loss_differences(written(trigram_counts(flagged), "trigram-counts"), weight), "loss-differences")
