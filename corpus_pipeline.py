@@ -15,9 +15,8 @@ from lakeforge.llm.language_id import UNKNOWN, language_guess, language_profiles
 from lakeforge.llm.mixing import mixed_documents
 from lakeforge.llm.queries import tokenizer_json
 from lakeforge.llm.simhash_dedup import one_of_each_group
-from lakeforge.llm.storage import written
 from lakeforge.llm.token_files import token_documents
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import read_table, written
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
