@@ -32,9 +32,10 @@ def response_times(calls: DataFrame) -> DataFrame:
 
 
 def fastest_areas(times: DataFrame, call_type: str, k: int = 10) -> DataFrame:
-    """The k areas with the smallest mean response for one call type."""
+    """The k areas with the smallest mean response for one call type; areas without any response time have no mean."""
     return (times.where(F.col("call_type") == call_type)
             .groupBy("area").agg(F.avg("response_seconds").alias("response_time"))
+            .where(F.col("response_time").isNotNull())
             .orderBy(F.col("response_time").asc(), F.col("area").asc())
             .limit(k))
 

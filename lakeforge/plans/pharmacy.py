@@ -18,6 +18,7 @@ from __future__ import annotations
 import datetime as dt
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -147,9 +148,12 @@ class ReportStore:
         self.loads_path = f"{root}/loads"
 
     def _status(self) -> DataFrame | None:
+        """The recorded loads, None before the first one.  Any other failure to read them is raised."""
         try:
             return self.spark.read.parquet(self.status_path)
-        except Exception:
+        except AnalysisException as err:
+            if err.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
 
     def current_version(self) -> int | None:
@@ -214,7 +218,7 @@ def run_report_load(store: ReportStore, receipts: DataFrame, allergies: DataFram
         if fault is not None:
             raise fault
     except Exception as err:
-        store.record(window.load_id, version, "FAILED", started, str(err)[:4000])
+        store.record(window.load_id, version, "FAILED", started, str(err))
         raise
     store.record(window.load_id, version, "SUCCEEDED", started)
     return store.table()

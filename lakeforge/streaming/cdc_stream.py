@@ -57,11 +57,12 @@ def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: Chan
                .withColumn(KEY_BUCKET, key_bucket(spec.key, buckets))
                .withColumn(BATCH, F.lit(batch_id).cast("long")))
     _dynamic_overwrite(changes, store.log, KEY_BUCKET, BATCH)
-    touched = [r[0] for r in spark.read.parquet(store.log)
+    logged = changes.schema
+    touched = [r[0] for r in spark.read.schema(logged).parquet(store.log)
                .where(F.col(BATCH) == batch_id).select(KEY_BUCKET).distinct().collect()]
     if not touched:
         return
-    history = spark.read.parquet(store.log).where(F.col(KEY_BUCKET).isin(touched)).drop(BATCH)
+    history = spark.read.schema(logged).parquet(store.log).where(F.col(KEY_BUCKET).isin(touched)).drop(BATCH)
     merged = resolve_changes(history, spec)
     current = scd1(merged, spec, keep_deletes=True).withColumn(
         KEY_BUCKET, key_bucket(spec.key, buckets))
