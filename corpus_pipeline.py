@@ -8,7 +8,6 @@ weights, and the mix is written as token ids.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from lakeforge.llm.decontamination import decontaminated
 from lakeforge.llm.language_id import UNKNOWN, language_guess, language_profiles
