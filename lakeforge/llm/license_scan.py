@@ -4,12 +4,18 @@ A passage, which is a line, a paragraph or a whole text, and a template are
 compared by the Dice coefficient of their sets of word pairs: twice the shared pairs over
 all pairs of both.  A passage much shorter or longer than a template can't reach the least
 coefficient whatever it says, so its number of pairs decides first which templates are candidates.
-Pairs meet templates in a join on the pair; passages that share none drop out there.
+Pairs meet templates in a join on the pair.
+
+Most passages never get that far.  A close passage has at least ``least / (2 - least)`` of a template's pairs, so
+if a template may miss two pairs, a passage with none of three chosen ones is not close to it.
+One pattern looks for the chosen pairs of all templates, and only passages in which it finds one are split into words.
 """
 
 from __future__ import annotations
 
+import math
 from collections.abc import Mapping
+from itertools import groupby
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,6 +74,11 @@ TEXTS = {
 }
 
 
+#: Words that say little about licences; pairs of other words are looked for first.
+COMMON = frozenset("a an and any as at by for in is it of on or the this to under with you".split())
+SEPARATOR = r"[^\p{L}\p{N}]+"
+
+
 def standard_templates() -> list[tuple[str, str]]:
     """``(license, text)``: every notice with every name, and the longer texts."""
     notices = [(license, notice.format(name)) for license, name in NAMES.items() for notice in NOTICES]
@@ -76,12 +87,27 @@ def standard_templates() -> list[tuple[str, str]]:
 
 def _pairs(text: Column) -> Column:
     """The distinct pairs of neighbouring words; words are runs of letters and digits in lower case."""
-    words = F.filter(F.split(F.lower(text), r"[^\p{L}\p{N}]+"), lambda w: w != "")
+    words = F.filter(F.split(F.lower(text), SEPARATOR), lambda w: w != "")
     return F.array_distinct(F.zip_with(F.slice(words, F.lit(1), F.greatest(F.size(words) - 1, F.lit(0))),
                                        F.slice(words, 2, F.greatest(F.size(words), F.lit(0))),
                                        lambda a, b: F.concat_ws(" ", a, b)))
 
 
+def telling_pairs(templates: list[list[str]], least: float) -> str:
+    """A pattern found in every lower-cased text that comes close to one of the templates, given as lists of word pairs."""
+
+    def telling(pair: str) -> tuple[int, str]:
+        return -sum(len(w) for w in pair.split(" ") if w not in COMMON), pair
+
+    chosen = set()
+    for pairs in templates:
+        may_miss = len(pairs) - math.ceil(len(pairs) * least / (2 - least) - 1e-9)
+        chosen.update(sorted(pairs, key=telling)[:may_miss + 1])
+    by_letter = groupby(sorted(chosen), key=lambda pair: pair[0])  # so that most words fail on their first letter
+    either = "|".join(f"{letter}(?:{'|'.join(pair[1:].replace(' ', SEPARATOR) for pair in pairs)})" for letter, pairs in by_letter)
+    return f"(?<![a-z0-9])(?:{either})"
+
+
 def license_passages(docs: DataFrame, templates: list[tuple[str, str]] | Mapping[str, str] | None = None,
                      least: float = 0.8) -> DataFrame:
     """``(doc_id, license, dice, passage)``: the licences of every row of ``docs(doc_id, text)``.
@@ -90,17 +116,20 @@ def license_passages(docs: DataFrame, templates: list[tuple[str, str]] | Mapping
     has a row per licence, with the passage closest to it.  Null and empty texts, and texts of one word, have none.
     """
     rows = list(templates.items()) if isinstance(templates, Mapping) else templates or standard_templates()
-    known = (docs.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, license string, text string")
-             .select("template", "license", _pairs(F.col("text")).alias("pairs")).where("size(pairs) > 0")
-             .select("template", "license", F.size("pairs").alias("of_template"), F.explode("pairs").alias("pair")))
-    # 2 * shared >= least * (a + b) and shared <= min(a, b) keep both sizes within this factor
-    factor = (2 - least) / least
-    bounds = known.agg(F.min("of_template").alias("low"), F.max("of_template").alias("high")).first()
+    pairs = (docs.sparkSession.createDataFrame([(i, *r) for i, r in enumerate(rows)], "template int, license string, text string")
+             .select("template", "license", _pairs(F.col("text")).alias("pairs")).where("size(pairs) > 0"))
+    of_templates = [r["pairs"] for r in pairs.select("pairs").collect()]  # the caller's own list, as pairs
+    known = pairs.select("template", "license", F.size("pairs").alias("of_template"), F.explode("pairs").alias("pair"))
+    # 2 * shared >= least * (a + b) and shared <= min(a, b) keep both sizes within this factor, rounded up a little
+    factor = (2 - least) / least + 1e-9
+    low, high = min(map(len, of_templates), default=0), max(map(len, of_templates), default=0)
+    pattern = telling_pairs(of_templates, least)
     passages = F.array_distinct(F.concat(F.split("text", "\n"), F.split("text", r"\n\s*\n"), F.array("text")))
     sized = (docs.select("doc_id", "text").withColumn("row", F.monotonically_increasing_id())
-             .select("row", "doc_id", F.explode(passages).alias("passage"))
+             .where(F.lower("text").rlike(pattern))
+             .select("row", "doc_id", F.explode(passages).alias("passage")).where(F.lower("passage").rlike(pattern))
              .select("row", "doc_id", "passage", _pairs(F.col("passage")).alias("pairs"))
-             .where(F.size("pairs").between(bounds["low"] / factor, bounds["high"] * factor))
+             .where(F.size("pairs").between(low / factor, high * factor))
              .select("row", "doc_id", "passage", F.size("pairs").alias("of_passage"), F.explode("pairs").alias("pair")))
     dice = 2 * F.count("*") / (F.first("of_passage") + F.first("of_template"))
     # the templates are a list in the caller's memory, so they fit into every task's

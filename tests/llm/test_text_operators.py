@@ -129,6 +129,36 @@ def test_licence_notices(spark):
     assert license_passages(docs_of(spark, [(0, "")]).limit(0)).count() == 0
 
 
+def test_licences_against_every_passage_and_template(spark):
+    rng = random.Random(12)
+    vocabulary = ["the", "a", "of", "é2", "x", "licence", "under", "2", "0", "free", "use", "terms"]
+    templates = {f"L{i}": " ".join(rng.choices(vocabulary, k=rng.choice([2, 3, 6, 12, 30]))) for i in range(12)}
+    rows = []
+    for i in range(300):
+        words = rng.choice(list(templates.values())).split()
+        for _ in range(rng.randrange(4)):
+            words[rng.randrange(len(words))] = rng.choice(vocabulary)
+        rows.append((i, rng.choice(["", "intro\n", "x_"]) + rng.choice([" ", "_", ", ", "\n"]).join(words).upper() + rng.choice(["", "\nend", "é"])))
+
+    def pairs(text):
+        words = re.findall(r"[^\W_]+", text.lower())
+        return set(zip(words, words[1:]))
+
+    expected = set()
+    for doc_id, text in rows:
+        for passage in {*text.split("\n"), text}:
+            a, dice = pairs(passage), {}
+            for name, template in templates.items():
+                b = pairs(template)
+                dice[name] = 2 * len(a & b) / max(1, len(a) + len(b))
+            best = max(dice.values())
+            if best >= 0.8:
+                expected.add((doc_id, min(name for name, value in dice.items() if value == best)))
+    found = license_passages(docs_of(spark, rows), templates).collect()
+    assert len(expected) > 100 and sorted((r["doc_id"], r["license"]) for r in found) == sorted(expected)
+    assert license_passages(docs_of(spark, rows), {"L": "word"}).count() == 0
+
+
 def test_scores_tell_chosen_documents_from_others(spark, monkeypatch):
     rng = random.Random(9)
     rows = [(i, " ".join(rng.choices(SAMPLES["en" if i % 2 else "de"].split(), k=40))) for i in range(200)]
