@@ -1,10 +1,10 @@
 """Reports over a pipeline run log (one JSON ``details`` document per event).
 
-Every report starts from the distinct events (rows with the same id are
-copies), parses ``details`` once with a schema for the event types it needs,
-and, when it concerns the latest update, semi-joins with a one-row
-DataFrame holding that update's id - found by a global ``max`` of
-(timestamp, update_id) over create_update events, a partial aggregate.
+Every report takes the log as it is.  Rows with the same id are copies, so a
+report first selects its event types and updates, which reaches the scan, and
+only then removes copies and parses ``details``.  Reports on the latest update
+semi-join with a one-row DataFrame holding that update's id - found by a global
+``max`` of (timestamp, update_id) over create_update events, a partial aggregate.
 """
 
 from __future__ import annotations
@@ -13,11 +13,13 @@ import datetime as dt
 import uuid
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.functions.json import parse
-from lakeforge.sources.tables import read_table
+from lakeforge.operators.quality import Rule, flag_rows, rule_metrics
+from lakeforge.session import fresh_path
+from lakeforge.sources.tables import read_table, written
 
 EXPECTATIONS = "array<struct<name:string,dataset:string,passed_records:bigint,failed_records:bigint>>"
 DETAILS_DDL = (
@@ -25,52 +27,54 @@ DETAILS_DDL = (
     "create_update struct<cause:string,full_refresh:boolean,"
     "runtime_version:struct<dbr_version:string>>, "
     "flow_definition struct<output_dataset:string,input_datasets:array<string>,"
-    "flow_type:string>, "
+    "flow_type:string,schema:array<struct<name:string,data_type:string>>>, "
     f"flow_progress struct<status:string,metrics:struct<num_output_rows:bigint,"
     f"backlog_bytes:double>,data_quality:struct<dropped_records:bigint,expectations:{EXPECTATIONS}>>, "
     "cluster_utilization struct<num_executors:double,avg_num_task_slots:double,"
     "avg_task_slot_utilization:double,avg_num_queued_tasks:double>, "
-    "autoscale struct<status:string,desired_num_workers:double,requested_num_workers:double>"
+    "autoscale struct<status:string,desired_num_workers:double,requested_num_workers:double>, "
+    "update_progress struct<state:string>"
 )
+EXCEPTIONS_DDL = "exceptions array<struct<class_name:string,message:string>>"
 
 
-def distinct_events(log: DataFrame) -> DataFrame:
-    """One row per event id, with ``d`` = the parsed ``details``."""
-    return log.dropDuplicates(["id"]).withColumn("d", parse("details", DETAILS_DDL))
+def distinct_events(log: DataFrame, *event_types: str) -> DataFrame:
+    """One row per event id of the given types, with ``d`` = the parsed ``details``."""
+    return (log.where(F.col("event_type").isin(*event_types)).dropDuplicates(["id"])
+            .withColumn("d", parse("details", DETAILS_DDL)))
 
 
-def latest_update(events: DataFrame) -> DataFrame:
+def latest_update(log: DataFrame) -> DataFrame:
     """One row: ``update_id`` and ``timestamp`` of the newest create_update event
     (ties broken by the greatest update id)."""
     best = F.max(F.struct(F.col("timestamp"), F.col("origin.update_id").alias("update_id")))
-    return (events.where(F.col("event_type") == "create_update").agg(best.alias("b"))
+    return (log.where(F.col("event_type") == "create_update").agg(best.alias("b"))
             .where(F.col("b").isNotNull())
             .select(F.col("b.update_id").alias("update_id"), F.col("b.timestamp").alias("timestamp")))
 
 
-def of_latest_update(events: DataFrame) -> DataFrame:
+def of_latest_update(log: DataFrame) -> DataFrame:
     """Events belonging to the latest update (semi join with a one-row side)."""
-    latest = F.broadcast(latest_update(events).select(F.col("update_id").alias("_latest")))
-    return events.join(latest, F.col("origin.update_id") == F.col("_latest"), "left_semi")
+    latest = F.broadcast(latest_update(log).select(F.col("update_id").alias("_latest")))
+    return log.join(latest, F.col("origin.update_id") == F.col("_latest"), "left_semi")
 
 
-def user_audit(events: DataFrame) -> DataFrame:
-    return events.where(F.col("event_type") == "user_action").select(
+def user_audit(log: DataFrame) -> DataFrame:
+    return distinct_events(log, "user_action").select(
         "timestamp", F.col("d.user_action.action").alias("action"),
         F.col("d.user_action.user_name").alias("user_name"))
 
 
-def runtime_version(events: DataFrame) -> DataFrame:
-    latest = F.broadcast(latest_update(events).select(
+def runtime_version(log: DataFrame) -> DataFrame:
+    latest = F.broadcast(latest_update(log).select(
         F.col("update_id").alias("_u"), F.col("timestamp").alias("_t")))
-    chosen = events.where(F.col("event_type") == "create_update").join(
-        latest, (F.col("origin.update_id") == F.col("_u")) & (F.col("timestamp") == F.col("_t")),
-        "left_semi")
-    return chosen.select(F.col("d.create_update.runtime_version.dbr_version").alias("dbr_version"))
+    chosen = log.join(latest, (F.col("origin.update_id") == F.col("_u")) & (F.col("timestamp") == F.col("_t")),
+                      "left_semi")
+    return distinct_events(chosen, "create_update").select(F.col("d.create_update.runtime_version.dbr_version").alias("dbr_version"))
 
 
-def lineage(events: DataFrame) -> DataFrame:
-    fd = of_latest_update(events).where(F.col("event_type") == "flow_definition")
+def lineage(log: DataFrame) -> DataFrame:
+    fd = distinct_events(of_latest_update(log), "flow_definition")
     return fd.select(
         F.col("d.flow_definition.output_dataset").alias("output_dataset"),
         F.coalesce(F.col("d.flow_definition.input_datasets"),
@@ -82,16 +86,17 @@ def _expectation_rows(events: DataFrame) -> DataFrame:
     return events.select("*", F.explode(F.col("d.flow_progress.data_quality.expectations")).alias("e"))
 
 
-def quality_totals(events: DataFrame) -> DataFrame:
-    fp = of_latest_update(events).where(F.col("event_type") == "flow_progress")
+def quality_totals(log: DataFrame) -> DataFrame:
+    fp = distinct_events(of_latest_update(log), "flow_progress")
     return (_expectation_rows(fp)
             .groupBy(F.col("e.dataset").alias("dataset"), F.col("e.name").alias("expectation"))
             .agg(F.sum("e.passed_records").cast("bigint").alias("passing_records"),
                  F.sum("e.failed_records").cast("bigint").alias("failing_records")))
 
 
-def quality_timeline(events: DataFrame) -> DataFrame:
-    fp = events.where(F.col("d.flow_progress.metrics").isNotNull())
+def quality_timeline(log: DataFrame) -> DataFrame:
+    fp = (log.withColumn("d", parse("details", DETAILS_DDL))
+          .where(F.col("d.flow_progress.metrics").isNotNull()).dropDuplicates(["id"]))
     return _expectation_rows(fp).select(
         "id", "timestamp", F.col("d.flow_progress.status").alias("status_update"),
         F.col("e.dataset").alias("dataset"), F.col("e.name").alias("name"),
@@ -99,9 +104,8 @@ def quality_timeline(events: DataFrame) -> DataFrame:
         F.col("e.passed_records").alias("passed_records"))
 
 
-def cluster_utilization(events: DataFrame) -> DataFrame:
-    ev = of_latest_update(events).where(
-        F.col("event_type").isin("cluster_utilization", "flow_progress"))
+def cluster_utilization(log: DataFrame) -> DataFrame:
+    ev = distinct_events(of_latest_update(log), "cluster_utilization", "flow_progress")
     cu = "d.cluster_utilization"
     return ev.select(
         "timestamp",
@@ -112,8 +116,8 @@ def cluster_utilization(events: DataFrame) -> DataFrame:
         F.col("d.flow_progress.metrics.backlog_bytes").alias("backlog"))
 
 
-def autoscale(events: DataFrame) -> DataFrame:
-    ev = of_latest_update(events).where(F.col("event_type") == "autoscale")
+def autoscale(log: DataFrame) -> DataFrame:
+    ev = distinct_events(of_latest_update(log), "autoscale")
     status = F.col("d.autoscale.status")
     workers = F.col("d.autoscale.desired_num_workers")
     return ev.select(
@@ -122,10 +126,9 @@ def autoscale(events: DataFrame) -> DataFrame:
           for s in ("REQUESTED", "ACCEPTED", "SUCCEEDED", "REJECTED")])
 
 
-def flow_status(events: DataFrame) -> DataFrame:
+def flow_status(log: DataFrame) -> DataFrame:
     """Last progress status of each flow in each update (a per-key ``max``)."""
-    fp = events.where((F.col("event_type") == "flow_progress")
-                      & F.col("origin.flow_name").isNotNull())
+    fp = distinct_events(log.where(F.col("origin.flow_name").isNotNull()), "flow_progress")
     last = F.max(F.struct(F.col("timestamp"), F.col("id"),
                           F.col("d.flow_progress.status").alias("status"),
                           F.col("d.flow_progress.metrics.num_output_rows").alias("rows")))
@@ -137,6 +140,56 @@ def flow_status(events: DataFrame) -> DataFrame:
                       F.col("l.rows").alias("num_output_rows")))
 
 
+def dropped_records(log: DataFrame) -> DataFrame:
+    """Rows lost to drop rules per update and dataset, where the log reports any number."""
+    dropped = F.col("d.flow_progress.data_quality.dropped_records")
+    return (distinct_events(log, "flow_progress").where(dropped.isNotNull())
+            .groupBy(F.col("origin.update_id").alias("update_id"), F.col("origin.dataset_name").alias("dataset"))
+            .agg(F.sum(dropped).alias("dropped_records")))
+
+
+def lineage_schemas(log: DataFrame) -> DataFrame:
+    """Every dataset definition of every update with its inputs and columns, one row per column."""
+    fd = "d.flow_definition"
+    return (distinct_events(log, "flow_definition")
+            .select("*", F.posexplode_outer(f"{fd}.schema").alias("at", "column"))
+            .select("id", "timestamp", F.col("origin.update_id").alias("update_id"), f"{fd}.output_dataset",
+                    F.coalesce(f"{fd}.input_datasets", F.array().cast("array<string>")).alias("input_datasets"),
+                    f"{fd}.flow_type", (F.col("at") + 1).alias("position"),
+                    F.col("column.name").alias("column_name"), F.col("column.data_type").alias("data_type")))
+
+
+def failures(log: DataFrame) -> DataFrame:
+    """Every error event in time order, with its first exception and one line of text for an alert."""
+    first = F.get(parse("error", EXCEPTIONS_DDL)["exceptions"], F.lit(0))
+    events = log.where(F.col("level") == "ERROR").dropDuplicates(["id"]).select(
+        "id", "timestamp", "origin.pipeline_name", "origin.update_id", "origin.flow_name", "message",
+        first["class_name"].alias("exception_class"), first["message"].alias("exception_message"))
+    parts = [F.coalesce(c, F.lit("")) for c in ("pipeline_name", "flow_name", "message", "exception_message")]
+    return events.withColumn("alert", F.concat_ws(" - ", *parts)).orderBy("timestamp", "id")
+
+
+def update_history(log: DataFrame) -> DataFrame:
+    """When each update started and ended, its cause, its last state and how many of its flows failed.
+
+    All parts are least or greatest values, which copies of an event don't change.
+    """
+    d = parse("details", DETAILS_DDL)
+
+    def of(event_type: str, *columns) -> Column:
+        return F.when(F.col("event_type") == event_type, F.struct("timestamp", "id", *columns))
+
+    updates = (log.where(F.col("origin.update_id").isNotNull()).groupBy(F.col("origin.update_id").alias("update_id"))
+               .agg(F.min(of("create_update", d["create_update"]["cause"].alias("cause"), "origin.pipeline_name")).alias("created"),
+                    F.max("timestamp").alias("ended_at"),
+                    F.max(of("update_progress", d["update_progress"]["state"].alias("state"))).alias("last"))
+               .where("created is not null"))
+    failed = flow_status(log).where("status = 'FAILED'").groupBy("update_id").agg(F.count("*").alias("failed"))
+    return updates.join(failed, "update_id", "left").select(
+        "update_id", "created.pipeline_name", "created.cause", F.col("created.timestamp").alias("started_at"), "ended_at",
+        "last.state", F.coalesce("failed", F.lit(0)).alias("failed_flows"))
+
+
 # --- Writing run events --------------------------------------------------------
 
 def run_events(spark: SparkSession, template: DataFrame, pipeline_id: str, update_id: str,
@@ -145,21 +198,28 @@ def run_events(spark: SparkSession, template: DataFrame, pipeline_id: str, updat
                when: dt.datetime | None = None) -> DataFrame:
     """Events recording one job run, in the column layout of ``template``.
 
-    A flow_definition event (output, inputs, flow type) and a flow_progress
-    event whose ``details`` carry the output row count and, when ``metrics``
+    A create_update event, so that the run is the log's latest update, a
+    flow_definition event (output, inputs, flow type) and a flow_progress event whose ``details`` carry the output row count and, when ``metrics``
     (rule, action, passed_records, failed_records) is given, one expectation
     entry per rule.  Both are built as JSON with ``to_json``; the metrics and
     the count are single aggregated rows, so nothing large is collected.
     """
     when = when or dt.datetime.now(dt.timezone.utc)
-    origin = F.struct(F.lit(None).cast("bigint").alias("org_id"),
-                      F.lit(pipeline_id).alias("pipeline_id"),
-                      F.lit(pipeline_id).alias("pipeline_name"),
-                      F.lit(None).cast("string").alias("cluster_id"),
-                      F.lit(update_id).alias("update_id"),
-                      F.lit(f"{flow_name}-flow").alias("flow_id"),
-                      F.lit(flow_name).alias("flow_name"),
-                      F.lit(output).alias("dataset_name"))
+
+    def origin(flow_id: str | None, flow: str | None, dataset: str | None) -> Column:
+        return F.struct(F.lit(None).cast("bigint").alias("org_id"),
+                        F.lit(pipeline_id).alias("pipeline_id"),
+                        F.lit(pipeline_id).alias("pipeline_name"),
+                        F.lit(None).cast("string").alias("cluster_id"),
+                        F.lit(update_id).alias("update_id"),
+                        F.lit(flow_id).cast("string").alias("flow_id"),
+                        F.lit(flow).cast("string").alias("flow_name"),
+                        F.lit(dataset).cast("string").alias("dataset_name"))
+
+    of_flow = origin(f"{flow_name}-flow", flow_name, output)
+    creation = F.to_json(F.struct(F.struct(
+        F.lit("JOB").alias("cause"), F.lit(True).alias("full_refresh"),
+        F.struct(F.lit(spark.version).alias("dbr_version")).alias("runtime_version")).alias("create_update")))
     definition = F.to_json(F.struct(F.struct(
         F.lit(output).alias("output_dataset"),
         F.array(*[F.lit(i) for i in inputs]).alias("input_datasets"),
@@ -177,19 +237,19 @@ def run_events(spark: SparkSession, template: DataFrame, pipeline_id: str, updat
         F.struct(F.col("ex").alias("expectations")).alias("data_quality")).alias("flow_progress")))
     ts = F.lit(when).cast("timestamp")
 
-    def event(df: DataFrame, event_type: str, details, seq: int) -> DataFrame:
+    def event(df: DataFrame, event_type: str, details, seq: int, source: Column = of_flow) -> DataFrame:
         return df.select(
             F.lit(str(uuid.uuid4())).alias("id"),
             F.to_json(F.struct(F.lit(seq).alias("seq"))).alias("sequence"),
-            origin.alias("origin"), ts.alias("timestamp"),
+            source.alias("origin"), ts.alias("timestamp"),
             F.lit(f"{event_type} for {output}").alias("message"),
             F.lit("INFO").alias("level"), F.lit(None).cast("string").alias("error"),
             details.alias("details"), F.lit(event_type).alias("event_type"),
             F.lit("STABLE").alias("maturity_level"))
 
-    first = event(spark.range(1), "flow_definition", definition, 1)
-    second = event(progress_src, "flow_progress", progress, 2)
-    return first.unionByName(second).select(*template.columns)
+    return (event(spark.range(1), "create_update", creation, 1, origin(None, None, None))
+            .unionByName(event(spark.range(1), "flow_definition", definition, 2))
+            .unionByName(event(progress_src, "flow_progress", progress, 3)).select(*template.columns))
 
 
 def record_run(log_path: str, events: DataFrame) -> None:
@@ -199,59 +259,73 @@ def record_run(log_path: str, events: DataFrame) -> None:
 
 # --- Jobs ---------------------------------------------------------------------------
 
-def _events(spark: SparkSession, data: str) -> DataFrame:
-    return distinct_events(read_table(spark, data, "run_log"))
+#: What a finished flow should report.
+FLOW_RULES = (Rule("known_status", "status IS NOT NULL"), Rule("counted_rows", "num_output_rows IS NOT NULL"))
 
 
 def runlog_user_audit(spark, data):
-    return user_audit(_events(spark, data))
+    return user_audit(read_table(spark, data, "run_log"))
 
 
 def runlog_latest_update(spark, data):
-    return latest_update(_events(spark, data))
+    return latest_update(read_table(spark, data, "run_log"))
 
 
 def runlog_lineage(spark, data):
-    return lineage(_events(spark, data))
+    return lineage(read_table(spark, data, "run_log"))
 
 
 def runlog_quality_totals(spark, data):
-    return quality_totals(_events(spark, data))
+    return quality_totals(read_table(spark, data, "run_log"))
 
 
 def runlog_quality_timeline(spark, data):
-    return quality_timeline(_events(spark, data))
+    return quality_timeline(read_table(spark, data, "run_log"))
 
 
 def runlog_runtime_version(spark, data):
-    return runtime_version(_events(spark, data))
+    return runtime_version(read_table(spark, data, "run_log"))
 
 
 def runlog_cluster_utilization(spark, data):
-    return cluster_utilization(_events(spark, data))
+    return cluster_utilization(read_table(spark, data, "run_log"))
 
 
 def runlog_autoscale(spark, data):
-    return autoscale(_events(spark, data))
+    return autoscale(read_table(spark, data, "run_log"))
 
 
 def runlog_flow_status(spark, data):
-    return flow_status(_events(spark, data))
+    return flow_status(read_table(spark, data, "run_log"))
+
+
+def runlog_dropped_records(spark, data):
+    return dropped_records(read_table(spark, data, "run_log"))
+
+
+def runlog_lineage_schemas(spark, data):
+    return lineage_schemas(read_table(spark, data, "run_log"))
+
+
+def runlog_failures(spark, data):
+    return failures(read_table(spark, data, "run_log"))
+
+
+def runlog_update_history(spark, data):
+    return update_history(read_table(spark, data, "run_log"))
 
 
 def runlog_record_run(spark: SparkSession, data: str) -> DataFrame:
-    """Copies the run log, computes the flow-status report from it, and
-    appends that report run (inputs, output, row count) to the copied log."""
-    from lakeforge.session import fresh_path
+    """Copies the run log, computes the flow-status report from it, and appends
+    that report run (inputs, output, row count, rule metrics) to the copied log."""
     log = read_table(spark, data, "run_log")
     path = fresh_path(spark, "run_log")
     log.write.parquet(path)
-    report = flow_status(distinct_events(spark.read.parquet(path)))
-    report_path = fresh_path(spark, "flow_status")
-    report.write.parquet(report_path)
-    count = spark.read.parquet(report_path).agg(F.count(F.lit(1)).alias("n"))
+    report = written(flow_status(spark.read.parquet(path)), "flow_status")
+    metrics = rule_metrics(flag_rows(report, FLOW_RULES), FLOW_RULES)
+    count = report.agg(F.count(F.lit(1)).alias("n"))
     events = run_events(spark, log, "run-log-reports", str(uuid.uuid4()), "flow_status",
-                        ["run_log"], "flow_status", "COMPLETE", None, count)
+                        ["run_log"], "flow_status", "COMPLETE", metrics, count)
     record_run(path, events)
     return spark.read.parquet(path)
 
@@ -355,3 +429,40 @@ WHERE rn = 1
 """
 
 RUNLOG_LATEST_UPDATE_SQL = LATEST_UPDATE_SQL
+
+RUNLOG_DROPPED_RECORDS_SQL = f"""
+SELECT origin.update_id, origin.dataset_name, CAST(sum(n) AS BIGINT) FROM (
+  SELECT origin, TRY_CAST(json_extract_string(details, '$.flow_progress.data_quality.dropped_records') AS BIGINT) AS n
+  FROM ({EVENTS_SQL}) WHERE event_type = 'flow_progress')
+WHERE n IS NOT NULL GROUP BY ALL
+"""
+
+RUNLOG_LINEAGE_SCHEMAS_SQL = f"""
+SELECT e.id, e.timestamp, e.origin.update_id, json_extract_string(f, '$.output_dataset'),
+       coalesce(CAST(json_extract(f, '$.input_datasets') AS VARCHAR[]), []), json_extract_string(f, '$.flow_type'),
+       CAST(x.key AS INTEGER) + 1, json_extract_string(x.value, '$.name'), json_extract_string(x.value, '$.data_type')
+FROM (SELECT *, json_extract(details, '$.flow_definition') AS f FROM ({EVENTS_SQL}) WHERE event_type = 'flow_definition') e
+LEFT JOIN LATERAL (SELECT key, value FROM json_each(json_extract(e.f, '$.schema'))) x ON true
+"""
+
+RUNLOG_FAILURES_SQL = f"""
+SELECT id, timestamp, pipeline, update_id, flow, message, class, text,
+       concat(pipeline, ' - ', flow, ' - ', message, ' - ', text)
+FROM (SELECT *, origin.pipeline_name AS pipeline, origin.update_id AS update_id, origin.flow_name AS flow,
+             CASE WHEN json_valid(error) THEN json_extract_string(error, '$.exceptions[0].class_name') END AS class,
+             CASE WHEN json_valid(error) THEN json_extract_string(error, '$.exceptions[0].message') END AS text
+      FROM ({EVENTS_SQL}) WHERE level = 'ERROR')
+"""
+
+RUNLOG_UPDATE_HISTORY_SQL = f"""
+WITH e AS (SELECT *, origin.update_id AS u FROM ({EVENTS_SQL})),
+created AS (SELECT * FROM e WHERE event_type = 'create_update' AND u IS NOT NULL
+            QUALIFY row_number() OVER (PARTITION BY u ORDER BY timestamp, id) = 1),
+ended AS (SELECT u, max(timestamp) AS t FROM e GROUP BY u),
+last AS (SELECT * FROM e WHERE event_type = 'update_progress'
+         QUALIFY row_number() OVER (PARTITION BY u ORDER BY timestamp DESC, id DESC) = 1),
+failed AS (SELECT update_id AS u, count(*) AS n FROM ({RUNLOG_FLOW_STATUS_SQL}) WHERE status = 'FAILED' GROUP BY 1)
+SELECT c.u, c.origin.pipeline_name, json_extract_string(c.details, '$.create_update.cause'), c.timestamp, ended.t,
+       json_extract_string(last.details, '$.update_progress.state'), coalesce(failed.n, 0)
+FROM created c JOIN ended USING (u) LEFT JOIN last USING (u) LEFT JOIN failed USING (u)
+"""
