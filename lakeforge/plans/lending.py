@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import lookup_join
-from lakeforge.operators.quality import QualityResult, Rule, apply_rules, raise_on_failures
+from lakeforge.operators.quality import FAILED_RULES, QualityResult, Rule, apply_rules, raise_on_failures
 from lakeforge.sources.tables import read_table, stream_path
 
 CLEAN_DATASET = "cleaned_new_txs"
@@ -106,6 +106,14 @@ def loan_expectation_metrics(spark: SparkSession, data: str) -> DataFrame:
     return expectation_metrics(clean_new_transactions(joined))
 
 
+def loan_quarantine_by_rule(spark: SparkSession, data: str) -> DataFrame:
+    """Quarantined rows per broken rule and country; a row that breaks several rules counts under each."""
+    joined = new_transactions(read_table(spark, data, "loan_accounts"), read_table(spark, data, "treatment_codes"))
+    return (clean_new_transactions(joined).quarantine
+            .select(F.explode(FAILED_RULES).alias("rule"), "country_code")
+            .groupBy("rule", "country_code").agg(F.count("*").alias("quarantined_records")))
+
+
 def loan_historical_txs(spark: SparkSession, data: str) -> DataFrame:
     return historical_transactions(read_table(spark, data, "loan_stats"),
                                    read_table(spark, data, "treatment_codes"))
@@ -168,6 +176,14 @@ SELECT 'cleaned_new_txs', 'Cost center must be specified', 'fail',
        CAST(count_if(ok_cc) AS BIGINT), CAST(count_if(NOT ok_cc) AS BIGINT) FROM f
 """
 
+LOAN_QUARANTINE_BY_RULE_SQL = f"""
+WITH f AS ({NEW_TXS_FLAGS_SQL}), broken AS (
+  SELECT 'Payments should be this year' AS rule, country_code FROM f WHERE NOT ok_pay
+  UNION ALL SELECT 'Balance should be positive', country_code FROM f WHERE NOT ok_bal
+  UNION ALL SELECT 'Cost center must be specified', country_code FROM f WHERE NOT ok_cc)
+SELECT rule, country_code, count(*) AS quarantined_records FROM broken GROUP BY ALL
+"""
+
 LOAN_HISTORICAL_TXS_SQL = """
 SELECT * FROM loan_stats WHERE accounting_treatment_id IN (SELECT id FROM treatment_codes)
 """

@@ -186,12 +186,18 @@ class ReportStore:
     def statuses(self) -> DataFrame:
         return self.spark.read.parquet(self.status_path)
 
-    def loads(self) -> DataFrame:
-        """The audit rows of every load that succeeded (a failed load's rows
-        stay hidden until a rerun of that load id replaces them)."""
-        ok = self.statuses().where(F.col("status") == "SUCCEEDED").select(
-            F.col("report_refresh_id").alias("rctl_load_id")).distinct()
-        return self.spark.read.parquet(self.loads_path).join(ok, "rctl_load_id", "left_semi")
+    def loads(self) -> DataFrame | None:
+        """The audit rows of every load that succeeded, each from its latest success; None before the first one.
+
+        Every attempt has its own version, so a failed rerun neither shows its rows nor hides earlier ones.
+        """
+        report = self.table()
+        if report is None:
+            return None
+        ok = (self.statuses().where(F.col("status") == "SUCCEEDED")
+              .groupBy(F.col("report_refresh_id").alias("rctl_load_id")).agg(F.max("version").alias("version")))
+        files = self.spark.read.schema(report.schema.add("version", "integer")).parquet(self.loads_path)
+        return files.join(ok, ["rctl_load_id", "version"], "left_semi").drop("version")
 
 
 def run_report_load(store: ReportStore, receipts: DataFrame, allergies: DataFrame,
@@ -208,10 +214,10 @@ def run_report_load(store: ReportStore, receipts: DataFrame, allergies: DataFram
     version = store.next_version()
     try:
         new_rows = report_rows(receipts, allergies, products, staff, stores, window, started)
-        append_with_audit(new_rows.drop("rctl_load_id", "rctl_load_dttm"), store.loads_path,
-                          window.load_id, started)
-        new_rows = store.spark.read.parquet(store.loads_path).where(
-            F.col("rctl_load_id") == window.load_id).select(*REPORT_COLUMNS)
+        attempt = f"{store.loads_path}/version={version}"
+        append_with_audit(new_rows.drop("rctl_load_id", "rctl_load_dttm"), attempt, window.load_id, started)
+        # declared, because a load may have no rows and its id may look like a number
+        new_rows = store.spark.read.schema(new_rows.schema).parquet(attempt).select(*REPORT_COLUMNS)
         previous = store.table()
         merged = new_rows if previous is None else previous.select(*REPORT_COLUMNS).unionByName(new_rows)
         dedup_report(merged).write.mode("overwrite").parquet(f"{store.root}/version={version}")

@@ -8,6 +8,7 @@ CASES = [
     (lending.loan_new_txs_clean, lending.LOAN_NEW_TXS_CLEAN_SQL),
     (lending.loan_new_txs_quarantine, lending.LOAN_NEW_TXS_QUARANTINE_SQL),
     (lending.loan_expectation_metrics, lending.LOAN_EXPECTATION_METRICS_SQL),
+    (lending.loan_quarantine_by_rule, lending.LOAN_QUARANTINE_BY_RULE_SQL),
     (lending.loan_historical_txs, lending.LOAN_HISTORICAL_TXS_SQL),
     (lending.loan_balances_by_cost_center, lending.LOAN_BALANCES_BY_COST_CENTER_SQL),
     (lending.loan_balances_by_country, lending.LOAN_BALANCES_BY_COUNTRY_SQL),

@@ -47,6 +47,22 @@ def test_failed_load_leaves_no_rows(spark, sf001):
     assert status["load-2024-03"]["actual_end_datetime"] is not None
 
 
+def test_loads_without_rows_numeric_ids_and_failed_reruns(spark, sf001):
+    store = pharmacy.ReportStore(spark, fresh_path(spark, "report-test"))
+    inputs = pharmacy._inputs(spark, sf001)
+    nothing = pharmacy.LoadWindow("1990-01-01 00:00:00", "1990-01-31 00:00:00", "19900131")
+    assert pharmacy.run_report_load(store, *inputs, nothing).count() == 0
+    assert store.loads().count() == 0
+    march = pharmacy.LoadWindow(pharmacy.MARCH.start, pharmacy.MARCH.end, "20240301")
+    first = pharmacy.run_report_load(store, *inputs, march)
+    assert {r[0] for r in first.select("rctl_load_id").distinct().collect()} == {"20240301"}
+    before = store.loads().collect()
+    february = pharmacy.LoadWindow(pharmacy.FEBRUARY.start, pharmacy.FEBRUARY.end, "20240301")
+    with pytest.raises(RuntimeError, match="disk full"):
+        pharmacy.run_report_load(store, *inputs, february, fault=RuntimeError("disk full"))
+    assert before and sorted(store.loads().collect(), key=str) == sorted(before, key=str)
+
+
 def test_duplicate_product_code_fails(spark, odd):
     # the odd tables repeat some product codes that product allergies refer to
     with pytest.raises(Exception, match="several rows"):
