@@ -11,8 +11,8 @@ in one row or one task.  Every line is parsed once into a VARIANT:
   when the JSON value fits the declared type - an integer for bigint, any
   number for double, a string for string; JSON null gives NULL;
 * ``_rescued_data`` keeps what does not fit: undeclared fields and misfit
-  values as a JSON object, or the whole line when it is not valid JSON; it
-  is NULL for a clean line.  No input value is lost.
+  values as a JSON object, numbers staying numbers, or the line itself when it
+  is no JSON object; it is NULL for a clean line.  No input value is lost.
 
 In the widening mode every field name seen so far becomes a column (text),
 the list of extra fields is saved beside the checkpoint and grows between
@@ -31,8 +31,8 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakeforge.streaming.ingest import file_stream, load_schema, run_available_now, save_schema
 
 RESCUED = "_rescued_data"
-RAW_TEXT_SCHEMA = "value string, file_name string"
 
+# JSON types that a declared type holds.
 _FITS = {
     "bigint": ("BIGINT",),
     "double": ("BIGINT", "DOUBLE", "FLOAT", "DECIMAL"),
@@ -52,55 +52,43 @@ def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
                  .drop("_pos", text_col))
 
 
-def _json_type(path: str) -> Column:
-    return F.expr(f"schema_of_variant(variant_get(_v, '$.{path}'))")
+def _object_fields(line: Column) -> Column:
+    """The fields of a JSON object as a map of variants; NULL for any other line."""
+    return F.try_variant_get(F.try_parse_json(line), "$", "map<string,variant>")
 
 
-def _fits(name: str, dtype: str) -> Column:
-    kind = _json_type(name)
-    allowed = _FITS[dtype]
-    ok = F.lit(False)
-    for a in allowed:
-        ok = ok | kind.startswith(a)
-    return ok | (kind == "VOID") | F.expr(f"variant_get(_v, '$.{name}') IS NULL")
+def _fits(value: Column, dtype: str) -> Column:
+    """Whether a field is missing, null or of a JSON type that ``dtype`` holds."""
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.substring_index(kind, "(", 1).isin("VOID", *_FITS[dtype])
 
 
 def parse_declared(lines: DataFrame, declared: Sequence[tuple[str, str]],
-                   extra_text_fields: Sequence[str] = (), rescue_undeclared: bool = True,
-                   line_col: str = "line") -> DataFrame:
+                   extra_text_fields: Sequence[str] = (), line_col: str = "line") -> DataFrame:
     """Typed declared columns, extra text columns and ``_rescued_data`` per line."""
-    names = [n for n, _ in declared]
-    parsed = (lines.withColumn("_v", F.try_parse_json(F.col(line_col)))
-                   .withColumn("_m", F.from_json(F.col(line_col), "map<string,string>")))
-    fits = {n: _fits(n, t) for n, t in declared}
-    cols = []
-    for n, t in declared:
-        value = F.expr(f"try_variant_get(_v, '$.{n}', '{t}')")
-        cols.append(F.when(fits[n], value).alias(n))
-    for n in extra_text_fields:
-        cols.append(F.when(F.col("_v").isNotNull(), F.col("_m")[n]).alias(n))
-    known = F.array(*[F.lit(n) for n in (*names, *extra_text_fields)])
-    misfit = F.filter(F.array(*[F.when(~fits[n], F.lit(n)) for n in names]),
-                      lambda x: x.isNotNull())
-    if rescue_undeclared:
-        keep = lambda k, _v: (~F.array_contains(known, k)) | F.array_contains(misfit, k)
-    else:
-        keep = lambda k, _v: F.array_contains(misfit, k)
-    kept = F.map_filter(F.col("_m"), keep)
-    rescued = (F.when(F.col("_v").isNull(), F.col(line_col))
-                .when(F.size(kept) > 0, F.to_json(kept)))
+    parsed = lines.withColumn("_fields", _object_fields(F.col(line_col)))
+    fields = F.col("_fields")
+    fits = {n: _fits(fields[n], t) for n, t in declared}
+    cols = [F.when(fits[n], F.try_variant_get(fields[n], "$", t)).alias(n) for n, t in declared]
+    cols += [F.try_variant_get(fields[n], "$", "string").alias(n) for n in extra_text_fields]
+    stored = F.array_compact(F.array(*[F.when(fits[n], F.lit(n)) for n, _ in declared],
+                                     *[F.lit(n) for n in extra_text_fields]))
+    left_over = F.map_filter(fields, lambda name, _: ~F.array_contains(stored, name))
+    rescued = F.when(fields.isNull(), F.col(line_col)).when(F.size(left_over) > 0, F.to_json(left_over))
     others = [c for c in lines.columns if c != line_col]
     return parsed.select(*cols, rescued.alias(RESCUED), *others)
 
 
-def landing_stream(spark: SparkSession, source: str) -> DataFrame:
-    """Line stream over a folder of landing files partitioned by file name.
+def landing_stream(spark: SparkSession, source: str, named_folders: bool = False) -> DataFrame:
+    """Line stream over a folder of landing files, each row with its file and the start of its read split.
 
-    Each row carries its file and the start of its read split.
+    A file goes by its path, or with ``named_folders`` by the name in its ``file_name=<name>`` folder.
     """
-    lines = file_stream(spark, source, "text", RAW_TEXT_SCHEMA)
-    return lines.select(F.col("value").alias("line"), "file_name",
-                        F.col("_metadata.file_block_start").alias("_split"))
+    schema = "value string, file_name string" if named_folders else "value string"
+    name = "file_name" if named_folders else "_metadata.file_path"
+    return file_stream(spark, source, "text", schema).select(
+        F.col("value").alias("line"), F.col(name).alias("file_name"),
+        F.col("_metadata.file_block_start").alias("_split"))
 
 
 def number_lines(spark: SparkSession, batch: DataFrame, staging: str) -> DataFrame:
@@ -127,7 +115,7 @@ def number_lines(spark: SparkSession, batch: DataFrame, staging: str) -> DataFra
 
 
 def ingest_landing(spark: SparkSession, source: str, target: str, checkpoint: str,
-                   declared: Sequence[tuple[str, str]]) -> DataFrame:
+                   declared: Sequence[tuple[str, str]], named_folders: bool = False) -> DataFrame:
     """Fixed-schema ingest with a rescue column; returns the raw table.
 
     Each micro-batch is appended as its own folder (overwritten if the batch
@@ -140,42 +128,51 @@ def ingest_landing(spark: SparkSession, source: str, target: str, checkpoint: st
         parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"), declared)
         parsed.select(*out_cols).write.mode("overwrite").parquet(f"{target}/batch={batch_id}")
 
-    run_available_now(landing_stream(spark, source), target, checkpoint, batch_fn=write_batch)
+    run_available_now(landing_stream(spark, source, named_folders), target, checkpoint, batch_fn=write_batch)
     return spark.read.parquet(target).drop("batch").select(*out_cols)
 
 
+def _column(name: str) -> Column:
+    return F.col("`" + name.replace("`", "``") + "`")
+
+
 def ingest_landing_widening(spark: SparkSession, source: str, target: str, checkpoint: str,
-                            declared: Sequence[tuple[str, str]]) -> DataFrame:
+                            declared: Sequence[tuple[str, str]], named_folders: bool = False,
+                            max_fields: int = 2000) -> DataFrame:
     """Ingest that adds a text column for every new top-level field it meets.
 
-    Per micro-batch the set of field names is gathered (a distinct over key
-    names: a few rows), merged into the saved list of extra fields, and the
-    batch is written with every known extra column.
+    The field names of each micro-batch join the saved list of extra fields, and the batch is written
+    with every known extra column.  A field whose name differs from a column's only in case can't be a
+    column beside it and stays in ``_rescued_data``.  More than ``max_fields`` names in a batch mean
+    that names carry data, which no table can be wide enough for: the run fails and stores nothing of it.
     """
     names = [n for n, _ in declared]
+    tail = [RESCUED, "source_file", "line_no"]
     location = f"{checkpoint}/_fields"
 
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
+    def saved_extras() -> list[str]:
         saved = load_schema(spark, location)
-        extras = [f.name for f in saved.fields] if saved else []
-        seen = (batch.select(F.explode(F.json_object_keys(F.col("line"))).alias("k"))
-                     .distinct().collect())
-        for k in sorted(r["k"] for r in seen):
-            if k not in names and k not in extras:
-                extras.append(k)
+        return [f.name for f in saved.fields] if saved else []
+
+    def write_batch(batch: DataFrame, batch_id: int) -> None:
+        extras = saved_extras()
+        seen = (batch.select(F.explode(F.map_keys(_object_fields(F.col("line")))).alias("name"))
+                     .distinct().limit(max_fields + 1).collect())
+        if len(seen) > max_fields:
+            raise ValueError(f"landing lines have more than {max_fields} different field names")
+        taken = {n.lower() for n in (*names, *extras, *tail, "batch")}
+        for name in sorted(r["name"] for r in seen):
+            if name.lower() not in taken:
+                extras.append(name)
+                taken.add(name.lower())
         save_schema(spark, StructType([StructField(e, StringType()) for e in extras]), location)
         numbered = number_lines(spark, batch, f"{checkpoint}/_staging/batch={batch_id}")
-        parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"),
-                                declared, extras, rescue_undeclared=False)
+        parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"), declared, extras)
         # One folder per batch id, overwritten: a replayed batch rewrites itself.
-        (parsed.select(*names, *extras, RESCUED, "source_file", "line_no")
+        (parsed.select(*names, *map(_column, extras), *tail)
                .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
 
-    run_available_now(landing_stream(spark, source), target, checkpoint, batch_fn=write_batch)
-    saved = load_schema(spark, location)
-    extras = [f.name for f in saved.fields] if saved else []
+    run_available_now(landing_stream(spark, source, named_folders), target, checkpoint, batch_fn=write_batch)
+    extras = saved_extras()
     table = spark.read.option("mergeSchema", "true").parquet(target)
-    for e in extras:
-        if e not in table.columns:
-            table = table.withColumn(e, F.lit(None).cast("string"))
-    return table.drop("batch").select(*names, *extras, RESCUED, "source_file", "line_no")
+    return table.select(*names, *map(_column, extras), *tail)
