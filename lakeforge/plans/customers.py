@@ -11,9 +11,10 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.cdc import ChangeSpec, accepted_changes, scd1, scd2, scd2_tracked
+from lakeforge.operators.cdc import DELETE, ChangeSpec, accepted_changes, scd1, scd2, scd2_tracked
+from lakeforge.operators.joins import delete_by_keys
 from lakeforge.operators.quality import Rule, apply_rules, expect_drop
-from lakeforge.sources.tables import read_table, stream_path
+from lakeforge.sources.tables import read_table, stream_path, written
 
 FEED_COLUMNS = ("id", "firstname", "lastname", "email", "address", "operation", "operation_date")
 CUSTOMER_SPEC = ChangeSpec(key="id", payload=("firstname", "lastname", "email", "address"))
@@ -62,6 +63,37 @@ def customer_scd2_tracked(spark: SparkSession, data: str) -> DataFrame:
     return scd2_tracked(changes, CUSTOMER_SPEC, TRACKED_COLUMNS)
 
 
+TRANSACTION_SPEC = ChangeSpec(key="id", payload=("customer_id", "transaction_date", "amount", "item_count"))
+
+
+def current_transactions(transactions: DataFrame, customers: DataFrame) -> DataFrame:
+    """The latest state of every transaction with its current customer; those of unknown customers are left out."""
+    latest = scd1(accepted_changes(transactions, TRANSACTION_SPEC), TRANSACTION_SPEC)
+    people = customers.select(F.col("id").alias("customer_id"), "firstname", "lastname", "email", "address")
+    return latest.join(people, "customer_id").select(
+        "id", *TRANSACTION_SPEC.payload, "firstname", "lastname", "email", "address")
+
+
+def customer_transactions_current(spark: SparkSession, data: str) -> DataFrame:
+    return current_transactions(read_table(spark, data, "transaction_feed"), customer_scd1(spark, data))
+
+
+def erase_departed(feed: DataFrame, transactions: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The customer history and the transactions without customers whose latest change is a delete.
+
+    Both are stored before they are returned.  Transactions of no customer or an unknown one stay.
+    """
+    changes = written(accepted_changes(clean_feed(feed), CUSTOMER_SPEC), "customer_changes")
+    departed = scd1(changes, CUSTOMER_SPEC, keep_deletes=True).where(F.col(DELETE)).select("id")
+    history = written(delete_by_keys(scd2(changes, CUSTOMER_SPEC), departed, ["id"]), "kept_history")
+    gone = departed.withColumnRenamed("id", "customer_id")
+    return history, written(delete_by_keys(transactions, gone, ["customer_id"]), "kept_transactions")
+
+
+def customer_erasure(spark: SparkSession, data: str) -> DataFrame:
+    return erase_departed(_feed(spark, data), read_table(spark, data, "transaction_feed"))[1]
+
+
 CUSTOMER_FEED_CLEAN_SQL = """
 SELECT address, email, id, firstname, lastname, operation, operation_date
 FROM customer_feed WHERE id IS NOT NULL AND operation IS NOT NULL
@@ -125,6 +157,24 @@ SELECT id,
 FROM v WHERE NOT is_del GROUP BY id, ver
 """
 
+CUSTOMER_TRANSACTIONS_CURRENT_SQL = f"""
+WITH a AS (SELECT *, operation = 'DELETE' AS is_del, try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') AS seq
+           FROM transaction_feed WHERE id IS NOT NULL AND operation IS NOT NULL),
+l AS (SELECT *, row_number() OVER (PARTITION BY id ORDER BY seq DESC, is_del DESC, customer_id DESC NULLS LAST,
+             transaction_date DESC NULLS LAST, amount DESC NULLS LAST, item_count DESC NULLS LAST) AS rn
+      FROM a WHERE seq IS NOT NULL)
+SELECT l.id, customer_id, transaction_date, amount, item_count, firstname, lastname, email, address
+FROM l JOIN ({CUSTOMER_SCD1_SQL}) c ON c.id = l.customer_id WHERE rn = 1 AND NOT is_del
+"""
+
+DEPARTED_CUSTOMERS_SQL = f"""
+SELECT id FROM (SELECT id, arg_max(is_del, seq) AS gone FROM ({ACCEPTED_CHANGES_SQL}) GROUP BY id) WHERE gone
+"""
+
+CUSTOMER_ERASURE_SQL = f"""
+SELECT * FROM transaction_feed t WHERE NOT EXISTS (SELECT 1 FROM ({DEPARTED_CUSTOMERS_SQL}) d WHERE d.id = t.customer_id)
+"""
+
 
 # --- Streaming forms -------------------------------------------------------
 

@@ -19,8 +19,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.joins import lookup_join
-from lakeforge.operators.quality import FAILED_RULES, QualityResult, Rule, apply_rules, raise_on_failures
-from lakeforge.sources.tables import read_table, stream_path
+from lakeforge.operators.quality import (FAILED_RULES, QualityResult, Rule, apply_rules, broken_rules,
+                                         raise_on_failures)
+from lakeforge.plans.runlog import Update, datasets_of_latest_update, record_run
+from lakeforge.sources.tables import read_table, stream_path, written
 
 CLEAN_DATASET = "cleaned_new_txs"
 
@@ -114,6 +116,21 @@ def loan_quarantine_by_rule(spark: SparkSession, data: str) -> DataFrame:
             .groupBy("rule", "country_code").agg(F.count("*").alias("quarantined_records")))
 
 
+def landing_outcomes(raw: DataFrame, treatment_codes: DataFrame) -> DataFrame:
+    """How many landed lines of each file are clean, quarantined or without a known treatment code.
+
+    ``raw`` is the table of a landing ingest.  Every line has one outcome; rescued lines are counted beside it.
+    """
+    codes = treatment_codes.where("id is not null").select(F.col("id").alias("accounting_treatment")).distinct()
+    lines = lookup_join(raw, codes, raw["accounting_treatment_id"] == codes["accounting_treatment"], "left")
+    matched = F.col("accounting_treatment").isNotNull()
+    broken = F.size(broken_rules(CLEANING_RULES)) > 0
+    return lines.groupBy("source_file").agg(
+        F.count("*").alias("lines"), F.count("_rescued_data").alias("rescued_lines"),
+        F.count_if(~matched).alias("unmatched_lines"), F.count_if(matched & broken).alias("quarantined_lines"),
+        F.count_if(matched & ~broken).alias("clean_lines"))
+
+
 def loan_historical_txs(spark: SparkSession, data: str) -> DataFrame:
     return historical_transactions(read_table(spark, data, "loan_stats"),
                                    read_table(spark, data, "treatment_codes"))
@@ -239,44 +256,43 @@ def start_history_ingest(spark: SparkSession, data: str, root: str):
                           f"{root}/table", f"{root}/checkpoint", HOURLY)
 
 
-def clean_batch_writer(spark: SparkSession, root: str):
-    """``foreachBatch`` function writing the clean and quarantine tables.
+def clean_batch_writer(spark: SparkSession, root: str, treatment_codes: DataFrame):
+    """``foreachBatch`` function writing the raw, clean and quarantine tables.
 
-    The fail rule is checked on the batch's metrics before anything is
+    The fail rule is checked on the batch's metrics before any table is
     written; each batch id owns one folder per table, overwritten on replay.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = clean_new_transactions(batch)
-        metrics = expectation_metrics(result).withColumn("batch_id", F.lit(batch_id))
-        metrics.write.mode("overwrite").parquet(f"{root}/metrics/batch={batch_id}")
-        raise_on_failures(spark.read.parquet(f"{root}/metrics/batch={batch_id}"), CLEAN_DATASET)
-        result.clean.write.mode("overwrite").parquet(f"{root}/cleaned/batch={batch_id}")
-        result.quarantine.write.mode("overwrite").parquet(f"{root}/quarantine/batch={batch_id}")
+        result = clean_new_transactions(new_transactions(batch, treatment_codes))
+        metrics = written(expectation_metrics(result), "batch_metrics")
+        raise_on_failures(metrics, CLEAN_DATASET)
+        for name, rows in (("raw_txs", batch), ("metrics", metrics), ("quarantine", result.quarantine), ("cleaned", result.clean)):
+            rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
     return write
 
 
 def loan_balances_refresh(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
     """Whole lending job; returns the unified balance roll-up.
 
-    Raw accounts and historical loans are ingested incrementally; the raw
-    account stream is joined to the lookup and split by the rules into the
-    cleaned and quarantine tables (fail rule checked before any write); the
-    historical table and the gold roll-up are recomputed in full; cost-centre
-    and country totals are views; rule metrics are stored per batch.  A
-    rerun with the same ``root`` only processes files that arrived since.
+    New account files are joined to the lookup and split by the rules into
+    the cleaned and quarantine tables, beside the raw table; a broken fail
+    rule ends the job before any table has new rows.  Historical loans are
+    ingested incrementally; the historical table and the gold roll-up are
+    recomputed in full; cost-centre and country totals are views; rule
+    metrics are stored per batch.  A rerun with the same ``root`` only
+    processes files that arrived since.
     """
     from lakeforge.session import fresh_path
     from lakeforge.sources.files import materialize_table, register_table
-    from lakeforge.streaming.ingest import file_stream, ingest_files, run_available_now
+    from lakeforge.streaming.ingest import file_stream, inferred_once, ingest_files, run_available_now
     root = root or fresh_path(spark, "lending")
-    raw = ingest_files(spark, stream_path(data, "loan_accounts"), "parquet", f"{root}/raw_txs",
-                       f"{root}/raw_txs_checkpoint")
+    codes = read_table(spark, data, "treatment_codes")
+    source = stream_path(data, "loan_accounts")
+    schema = inferred_once(spark, source, "parquet", f"{root}/raw_txs_schema")
+    run_available_now(file_stream(spark, source, "parquet", schema), f"{root}/cleaned", f"{root}/clean_checkpoint",
+                      batch_fn=clean_batch_writer(spark, root, codes))
     history = ingest_files(spark, stream_path(data, "loan_stats"), "parquet", f"{root}/raw_history",
                            f"{root}/raw_history_checkpoint")
-    codes = read_table(spark, data, "treatment_codes")
-    joined = new_transactions(file_stream(spark, f"{root}/raw_txs", "parquet", raw.schema), codes)
-    run_available_now(joined, f"{root}/cleaned", f"{root}/clean_checkpoint",
-                      batch_fn=clean_batch_writer(spark, root))
     cleaned = spark.read.parquet(f"{root}/cleaned").drop("batch")
     historical = materialize_table(spark, historical_transactions(history, codes),
                                    "historical_txs", f"{root}/historical_txs",
@@ -294,6 +310,63 @@ def loan_balances_refresh(spark: SparkSession, data: str, root: str | None = Non
                    properties={"quality": "gold"})
     return gold
 
+
+def recorded_refresh(spark: SparkSession, data: str, root: str, log_path: str) -> DataFrame:
+    """Runs the lending job in ``root`` and appends its events to the run log at ``log_path``; returns the log.
+
+    A run that fails is logged as FAILED before its error is raised.
+    """
+    update = Update("lending")
+    record_run(log_path, update.started(spark))
+    try:
+        loan_balances_refresh(spark, data, root)
+    except Exception as error:
+        record_run(log_path, update.finished(spark, error))
+        raise
+
+    def rows(name: str) -> DataFrame:
+        return spark.read.parquet(f"{root}/{name}").agg(F.count("*").alias("n"), F.lit(0).cast("bigint").alias("dropped"))
+
+    metrics = (spark.read.parquet(f"{root}/metrics").groupBy("rule")
+               .agg(F.sum("passed_records").alias("passed_records"), F.sum("failed_records").alias("failed_records")))
+    clean, quarantined = rows("cleaned"), rows("quarantine")
+    # every row that breaks a rule leaves the clean table, and every clean row the quarantine
+    counts = clean.select(F.col("n").alias("clean")).crossJoin(quarantined.select(F.col("n").alias("quarantined")))
+    split = counts.select(F.lit("dropped rows").alias("rule"), F.col("quarantined").alias("passed_records"),
+                          F.col("clean").alias("failed_records"))
+    new = ["raw_txs", "ref_accounting_treatment"]
+    flows = [
+        (CLEAN_DATASET, new, counts.select(F.col("clean").alias("n"), F.col("quarantined").alias("dropped")), metrics),
+        (f"quarantined_{CLEAN_DATASET}", new, counts.select(F.col("quarantined").alias("n"), F.col("clean").alias("dropped")), split),
+        ("historical_txs", ["reference_loan_stats", "ref_accounting_treatment"], rows("historical_txs"), None),
+        ("total_loan_balances_1", ["historical_txs", CLEAN_DATASET], rows("total_loan_balances"), None),
+    ]
+    events = update.finished(spark)
+    for name, inputs, written_rows, rules in flows:
+        events = events.unionByName(update.flow(name, inputs, name, "COMPLETE", written_rows, rules))
+    record_run(log_path, events)
+    return spark.read.parquet(log_path)
+
+
+def loan_refresh_run_log(spark: SparkSession, data: str) -> DataFrame:
+    """What the run log says about a run of the lending job: its datasets, row counts and rule results."""
+    from lakeforge.session import fresh_path
+    log = recorded_refresh(spark, data, fresh_path(spark, "lending"), fresh_path(spark, "lending_log"))
+    return datasets_of_latest_update(log)
+
+
+LOAN_REFRESH_RUN_LOG_SQL = f"""
+WITH c AS (SELECT count(*) AS n FROM ({LOAN_NEW_TXS_CLEAN_SQL})), q AS (SELECT count(*) AS n FROM ({LOAN_NEW_TXS_QUARANTINE_SQL}))
+SELECT 'cleaned_new_txs' AS dataset, ['raw_txs', 'ref_accounting_treatment'] AS input_datasets, c.n AS num_output_rows,
+       q.n AS dropped_records, rule, passed_records, failed_records
+FROM c, q, ({LOAN_EXPECTATION_METRICS_SQL})
+UNION ALL SELECT 'quarantined_cleaned_new_txs', ['raw_txs', 'ref_accounting_treatment'], q.n, c.n, 'dropped rows', q.n, c.n FROM c, q
+UNION ALL SELECT 'historical_txs', ['reference_loan_stats', 'ref_accounting_treatment'], count(*), 0, NULL, NULL, NULL
+          FROM ({LOAN_HISTORICAL_TXS_SQL})
+UNION ALL SELECT 'total_loan_balances_1', ['historical_txs', 'cleaned_new_txs'], count(*), 0, NULL, NULL, NULL
+          FROM ({LOAN_TOTAL_BALANCES_SQL})
+"""
+
 LOAN_COUNTS_BY_COUNTRY_SQL = f"""
 SELECT country_code, CAST(sum(count) AS BIGINT) AS total_count
 FROM ({LOAN_NEW_TXS_CLEAN_SQL}) GROUP BY country_code

@@ -488,21 +488,21 @@ def staff_names_by_role(spark: SparkSession, data: str, role: str = "PHARMACIST"
 def register_staff_lookup(spark: SparkSession, staff: DataFrame,
                           function: str = "staff_member") -> str:
     """Registers ``<function>(code, key)``: the staff member with that user
-    code, or, when no code is given, with that user key, as (first_name,
-    middle_name, last_name).
+    code, or, when no code is given, with that user key, as (user_code,
+    first_name, middle_name, last_name, role).
 
     Meant for ``LEFT JOIN LATERAL <function>(t.code, t.key)`` - one call
-    yields all three name columns, and Catalyst turns the lateral call into
+    yields all columns, and Catalyst turns the lateral call into
     joins.
     """
     view = f"{function}_source"
     staff.createOrReplaceTempView(view)
     spark.sql(f"""
         CREATE OR REPLACE TEMPORARY FUNCTION {function}(code STRING, ukey BIGINT)
-        RETURNS TABLE (first_name STRING, middle_name STRING, last_name STRING)
-        RETURN SELECT first_name, middle_name, last_name FROM {view} WHERE user_code = code
+        RETURNS TABLE (user_code STRING, first_name STRING, middle_name STRING, last_name STRING, role STRING)
+        RETURN SELECT user_code, first_name, middle_name, last_name, role FROM {view} WHERE user_code = code
                UNION ALL
-               SELECT first_name, middle_name, last_name FROM {view}
+               SELECT user_code, first_name, middle_name, last_name, role FROM {view}
                WHERE code IS NULL AND user_key = ukey
     """)
     return function
@@ -520,6 +520,36 @@ def updater_names_lateral(spark: SparkSession, allergies: DataFrame) -> DataFram
     """)
 
 
+def updates_by_staff(spark: SparkSession, allergies: DataFrame, staff: DataFrame) -> DataFrame:
+    """Allergy updates, patients and last update per staff member, found by user key or, without one, by user code.
+
+    Updates by nobody known share one row without a staff member.  Copies of an update count once.
+    """
+    find = register_staff_lookup(spark, staff)
+    allergies.distinct().createOrReplaceTempView("allergy_updates")
+    return spark.sql(f"""
+        SELECT s.user_code, s.first_name, s.middle_name, s.last_name, s.role, count(*) AS updates,
+               count(DISTINCT a.patient_ukey) AS patients, max(a.ac_updated_date_time) AS last_update
+        FROM (SELECT *, CASE WHEN ac_updated_by_user_key IS NULL THEN ac_updated_by_user_code END AS code
+              FROM allergy_updates) a
+        LEFT JOIN LATERAL {find}(a.code, a.ac_updated_by_user_key) s
+        GROUP BY ALL
+    """)
+
+
+def allergy_updates_by_staff(spark: SparkSession, data: str) -> DataFrame:
+    return updates_by_staff(spark, read_table(spark, data, "allergy_history"), read_table(spark, data, "team_members"))
+
+
+ALLERGY_UPDATES_BY_STAFF_SQL = """
+SELECT s.user_code, s.first_name, s.middle_name, s.last_name, s.role, count(*) AS updates,
+       count(DISTINCT a.patient_ukey) AS patients, max(a.ac_updated_date_time) AS last_update
+FROM (SELECT DISTINCT * FROM allergy_history) a
+LEFT JOIN team_members s ON s.user_key = a.ac_updated_by_user_key
+  OR (a.ac_updated_by_user_key IS NULL AND s.user_code = a.ac_updated_by_user_code)
+GROUP BY ALL
+"""
+
 STAFF_NAMES_BY_ROLE_SQL = """
 SELECT user_code, first_name, middle_name, last_name FROM team_members WHERE role = 'PHARMACIST'
 """

@@ -12,6 +12,7 @@ from __future__ import annotations
 import datetime as dt
 import uuid
 from collections.abc import Sequence
+from dataclasses import dataclass, field
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -190,66 +191,83 @@ def update_history(log: DataFrame) -> DataFrame:
         "last.state", F.coalesce("failed", F.lit(0)).alias("failed_flows"))
 
 
+def datasets_of_latest_update(log: DataFrame) -> DataFrame:
+    """The latest update's datasets with inputs, rows written and dropped, one row per quality rule (null without rules)."""
+    events = of_latest_update(log)
+    progress = distinct_events(events, "flow_progress").select(
+        F.col("origin.dataset_name").alias("dataset"), F.col("d.flow_progress").alias("p"))
+    inputs = lineage(log).select(F.col("output_dataset").alias("dataset"), "input_datasets")
+    return (inputs.join(progress, "dataset")
+            .select("*", F.explode_outer("p.data_quality.expectations").alias("e"))
+            .select("dataset", "input_datasets", "p.metrics.num_output_rows", "p.data_quality.dropped_records",
+                    F.col("e.name").alias("rule"), "e.passed_records", "e.failed_records"))
+
+
 # --- Writing run events --------------------------------------------------------
 
-def run_events(spark: SparkSession, template: DataFrame, pipeline_id: str, update_id: str,
-               flow_name: str, inputs: Sequence[str], output: str, flow_type: str,
-               metrics: DataFrame | None, num_output_rows: DataFrame,
-               when: dt.datetime | None = None) -> DataFrame:
-    """Events recording one job run, in the column layout of ``template``.
-
-    A create_update event, so that the run is the log's latest update, a
-    flow_definition event (output, inputs, flow type) and a flow_progress event whose ``details`` carry the output row count and, when ``metrics``
-    (rule, action, passed_records, failed_records) is given, one expectation
-    entry per rule.  Both are built as JSON with ``to_json``; the metrics and
-    the count are single aggregated rows, so nothing large is collected.
-    """
-    when = when or dt.datetime.now(dt.timezone.utc)
-
-    def origin(flow_id: str | None, flow: str | None, dataset: str | None) -> Column:
-        return F.struct(F.lit(None).cast("bigint").alias("org_id"),
-                        F.lit(pipeline_id).alias("pipeline_id"),
-                        F.lit(pipeline_id).alias("pipeline_name"),
-                        F.lit(None).cast("string").alias("cluster_id"),
-                        F.lit(update_id).alias("update_id"),
-                        F.lit(flow_id).cast("string").alias("flow_id"),
-                        F.lit(flow).cast("string").alias("flow_name"),
-                        F.lit(dataset).cast("string").alias("dataset_name"))
-
-    of_flow = origin(f"{flow_name}-flow", flow_name, output)
-    creation = F.to_json(F.struct(F.struct(
-        F.lit("JOB").alias("cause"), F.lit(True).alias("full_refresh"),
-        F.struct(F.lit(spark.version).alias("dbr_version")).alias("runtime_version")).alias("create_update")))
-    definition = F.to_json(F.struct(F.struct(
-        F.lit(output).alias("output_dataset"),
-        F.array(*[F.lit(i) for i in inputs]).alias("input_datasets"),
-        F.lit(flow_type).alias("flow_type")).alias("flow_definition")))
-    if metrics is not None:
-        expectations = metrics.agg(F.collect_list(F.struct(
-            F.col("rule").alias("name"), F.lit(output).alias("dataset"),
-            "passed_records", "failed_records")).alias("ex"))
-    else:
-        expectations = spark.range(1).select(F.lit(None).cast(EXPECTATIONS).alias("ex"))
-    progress_src = num_output_rows.crossJoin(expectations)
-    progress = F.to_json(F.struct(F.struct(
-        F.lit("COMPLETED").alias("status"),
-        F.struct(F.col("n").alias("num_output_rows")).alias("metrics"),
-        F.struct(F.col("ex").alias("expectations")).alias("data_quality")).alias("flow_progress")))
-    ts = F.lit(when).cast("timestamp")
-
-    def event(df: DataFrame, event_type: str, details, seq: int, source: Column = of_flow) -> DataFrame:
-        return df.select(
-            F.lit(str(uuid.uuid4())).alias("id"),
-            F.to_json(F.struct(F.lit(seq).alias("seq"))).alias("sequence"),
-            source.alias("origin"), ts.alias("timestamp"),
-            F.lit(f"{event_type} for {output}").alias("message"),
-            F.lit("INFO").alias("level"), F.lit(None).cast("string").alias("error"),
-            details.alias("details"), F.lit(event_type).alias("event_type"),
-            F.lit("STABLE").alias("maturity_level"))
-
-    return (event(spark.range(1), "create_update", creation, 1, origin(None, None, None))
-            .unionByName(event(spark.range(1), "flow_definition", definition, 2))
-            .unionByName(event(progress_src, "flow_progress", progress, 3)).select(*template.columns))
+LOG_COLUMNS = ("id", "sequence", "origin", "timestamp", "message", "level", "error", "details", "event_type", "maturity_level")
+
+
+@dataclass(frozen=True)
+class Update:
+    """One run of a pipeline, as its events name it."""
+
+    pipeline: str
+    id: str = field(default_factory=lambda: str(uuid.uuid4()))
+
+    def event(self, source: DataFrame, event_type: str, details: Column, seq: int, message: str,
+              flow: str | None = None, dataset: str | None = None, error: BaseException | None = None) -> DataFrame:
+        """An event per row of ``source`` in the log's columns; ``details`` is what lies under the event type."""
+        def text(value: str | None) -> Column:
+            return F.lit(value).cast("string")
+
+        problem = F.to_json(F.struct(F.array(F.struct(
+            text(type(error).__name__).alias("class_name"), text(str(error)).alias("message"))).alias("exceptions")))
+        return source.select(
+            F.expr("uuid()").alias("id"), F.to_json(F.struct(F.lit(seq).alias("seq"))).alias("sequence"),
+            F.struct(F.lit(None).cast("bigint").alias("org_id"), text(self.pipeline).alias("pipeline_id"),
+                     text(self.pipeline).alias("pipeline_name"), text(None).alias("cluster_id"),
+                     text(self.id).alias("update_id"), text(flow and f"{flow}-flow").alias("flow_id"),
+                     text(flow).alias("flow_name"), text(dataset).alias("dataset_name")).alias("origin"),
+            F.lit(dt.datetime.now(dt.timezone.utc)).cast("timestamp").alias("timestamp"),
+            text(message).alias("message"), text("ERROR" if error else "INFO").alias("level"),
+            (problem if error else text(None)).alias("error"),
+            F.to_json(F.struct(details.alias(event_type))).alias("details"),
+            text(event_type).alias("event_type"), text("STABLE").alias("maturity_level")).select(*LOG_COLUMNS)
+
+    def started(self, spark: SparkSession) -> DataFrame:
+        """The create_update event, which makes this run the log's latest update."""
+        return self.event(spark.range(1), "create_update", F.struct(
+            F.lit("JOB").alias("cause"), F.lit(True).alias("full_refresh"),
+            F.struct(F.lit(spark.version).alias("dbr_version")).alias("runtime_version")), 1, f"{self.pipeline} started")
+
+    def finished(self, spark: SparkSession, error: BaseException | None = None) -> DataFrame:
+        """The update_progress event with the run's last state: FAILED with an error, else COMPLETED."""
+        state = "FAILED" if error else "COMPLETED"
+        return self.event(spark.range(1), "update_progress", F.struct(F.lit(state).alias("state")), 4,
+                          f"{self.pipeline} is {state}", error=error)
+
+    def flow(self, flow: str, inputs: Sequence[str], output: str, flow_type: str, rows: DataFrame,
+             metrics: DataFrame | None = None) -> DataFrame:
+        """The definition of a dataset and its completed progress.
+
+        ``rows`` is one row with the number of rows written, ``n``, and of rows that rules removed,
+        ``dropped`` (optional).  ``metrics`` has rule, passed_records and failed_records.
+        """
+        definition = F.struct(F.lit(output).alias("output_dataset"), F.array(*map(F.lit, inputs)).alias("input_datasets"),
+                              F.lit(flow_type).alias("flow_type"))
+        if metrics is None:
+            expectations = rows.sparkSession.range(1).select(F.lit(None).cast(EXPECTATIONS).alias("ex"))
+        else:
+            expectations = metrics.agg(F.collect_list(F.struct(
+                F.col("rule").alias("name"), F.lit(output).alias("dataset"), "passed_records", "failed_records")).alias("ex"))
+        dropped = F.col("dropped") if "dropped" in rows.columns else F.lit(None).cast("bigint")
+        progress = F.struct(
+            F.lit("COMPLETED").alias("status"), F.struct(F.col("n").alias("num_output_rows")).alias("metrics"),
+            F.struct(dropped.alias("dropped_records"), F.col("ex").alias("expectations")).alias("data_quality"))
+        # both sides are one row
+        return (self.event(rows.sparkSession.range(1), "flow_definition", definition, 2, f"{output} defined", flow, output)
+                .unionByName(self.event(rows.crossJoin(expectations), "flow_progress", progress, 3, f"{output} completed", flow, output)))
 
 
 def record_run(log_path: str, events: DataFrame) -> None:
@@ -324,9 +342,9 @@ def runlog_record_run(spark: SparkSession, data: str) -> DataFrame:
     report = written(flow_status(spark.read.parquet(path)), "flow_status")
     metrics = rule_metrics(flag_rows(report, FLOW_RULES), FLOW_RULES)
     count = report.agg(F.count(F.lit(1)).alias("n"))
-    events = run_events(spark, log, "run-log-reports", str(uuid.uuid4()), "flow_status",
-                        ["run_log"], "flow_status", "COMPLETE", metrics, count)
-    record_run(path, events)
+    update = Update("run-log-reports")
+    record_run(path, update.started(spark).unionByName(
+        update.flow("flow_status", ["run_log"], "flow_status", "COMPLETE", count, metrics)).select(*log.columns))
     return spark.read.parquet(path)
 
 

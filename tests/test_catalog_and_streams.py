@@ -1,6 +1,8 @@
 import pytest
+from pyspark.errors import AnalysisException
 
-from lakeforge.plans import catalog, lending
+from lakeforge.plans import catalog, lending, runlog
+from lakeforge.session import fresh_path
 from tests.support import assert_same, duck
 
 ACCOUNTS = "SELECT * FROM loan_accounts"
@@ -28,7 +30,6 @@ def test_row_counts(spark, sf001):
 
 def test_export_writes_exactly_the_file_count(spark, sf001):
     import glob
-    from lakeforge.session import fresh_path
     from lakeforge.sources.files import write_json_files
     path = fresh_path(spark, "export-test")
     write_json_files(spark.read.parquet(f"{sf001}/customer_feed.parquet"), path, 100)
@@ -50,19 +51,17 @@ def test_refresh_fails_on_missing_cost_centre(spark, odd):
 
 
 def test_clean_writer_replay_is_harmless(spark, sf001):
-    from lakeforge.session import fresh_path
     root = fresh_path(spark, "clean-replay")
-    joined = lending.loan_new_txs_stream_join_batch(spark, sf001)
-    write = lending.clean_batch_writer(spark, root)
-    write(joined, 0)
-    write(joined, 0)
+    accounts = spark.read.parquet(f"{sf001}/loan_accounts.parquet")
+    write = lending.clean_batch_writer(spark, root, spark.read.parquet(f"{sf001}/treatment_codes.parquet"))
+    write(accounts, 0)
+    write(accounts, 0)
     cleaned = spark.read.parquet(f"{root}/cleaned").drop("batch")
     assert_same(cleaned, duck(sf001), lending.LOAN_NEW_TXS_CLEAN_SQL)
     assert spark.read.parquet(f"{root}/metrics").count() == len(lending.CLEANING_RULES)
 
 
 def test_refresh_rerun_is_stable(spark, sf001):
-    from lakeforge.session import fresh_path
     root = fresh_path(spark, "lending-rerun")
     lending.loan_balances_refresh(spark, sf001, root)
     cleaned = spark.read.parquet(f"{root}/cleaned").count()
@@ -70,3 +69,20 @@ def test_refresh_rerun_is_stable(spark, sf001):
     assert spark.read.parquet(f"{root}/cleaned").count() == cleaned
     assert_same(again, duck(sf001), lending.LOAN_TOTAL_BALANCES_SQL)
     assert spark.table("total_loan_balances_2").count() == again.count()
+
+
+def test_refresh_is_readable_in_the_run_log(spark, sf001):
+    assert_same(lending.loan_refresh_run_log(spark, sf001), duck(sf001), lending.LOAN_REFRESH_RUN_LOG_SQL)
+
+
+def test_failed_refresh_is_logged_and_writes_no_table(spark, odd):
+    # the odd tables carry account rows without a cost centre
+    root, log = fresh_path(spark, "failed-refresh"), fresh_path(spark, "failed-refresh-log")
+    with pytest.raises(Exception, match="Cost center must be specified"):
+        lending.recorded_refresh(spark, odd, root, log)
+    events = spark.read.parquet(log)
+    assert [r["state"] for r in runlog.update_history(events).collect()] == ["FAILED"]
+    assert "Cost center must be specified" in runlog.failures(events).first()["alert"]
+    for table in ("raw_txs", "raw_history", "cleaned", "quarantine", "historical_txs", "total_loan_balances"):
+        with pytest.raises(AnalysisException, match="PATH_NOT_FOUND"):
+            spark.read.parquet(f"{root}/{table}")

@@ -9,6 +9,8 @@ CASES = [
     (customers.customer_scd1, customers.CUSTOMER_SCD1_SQL),
     (customers.customer_scd2, customers.CUSTOMER_SCD2_SQL),
     (customers.customer_scd2_tracked, customers.CUSTOMER_SCD2_TRACKED_SQL),
+    (customers.customer_transactions_current, customers.CUSTOMER_TRANSACTIONS_CURRENT_SQL),
+    (customers.customer_erasure, customers.CUSTOMER_ERASURE_SQL),
 ]
 
 
@@ -17,3 +19,15 @@ CASES = [
 def test_matches_sql(spark, data_root, folder, job, sql):
     path = f"{data_root}/{folder}"
     assert_same(job(spark, path), duck(path), sql)
+
+
+def test_erasure_keeps_those_who_came_back(spark):
+    # made-up changes: "a" left, "b" left and came back
+    feed = spark.createDataFrame(
+        [("a", "APPEND", "01-01-2024 00:00:00"), ("a", "DELETE", "01-02-2024 00:00:00"), ("b", "DELETE", "01-01-2024 00:00:00"),
+         ("b", "UPDATE", "01-03-2024 00:00:00")], "id string, operation string, operation_date string")
+    feed = feed.selectExpr("*", *[f"'x' as {c}" for c in ("firstname", "lastname", "email", "address")])
+    transactions = spark.createDataFrame([("1", "a"), ("2", "b"), ("2", "b"), ("3", None), ("4", "A")], "id string, customer_id string")
+    history, kept = customers.erase_departed(feed, transactions)
+    assert [r["id"] for r in history.collect()] == ["b"]
+    assert sorted(r["id"] for r in kept.collect()) == ["2", "2", "3", "4"]

@@ -22,6 +22,12 @@ def test_matches_sql(spark, sf001, job, sql):
     assert_same(job(spark, sf001), duck(sf001), sql)
 
 
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_updates_by_staff(spark, data_root, folder):
+    path = f"{data_root}/{folder}"
+    assert_same(pharmacy.allergy_updates_by_staff(spark, path), duck(path), pharmacy.ALLERGY_UPDATES_BY_STAFF_SQL)
+
+
 @pytest.mark.parametrize("job,sql", [
     (pharmacy.active_allergy_report, pharmacy.ACTIVE_ALLERGY_REPORT_SQL),
     (pharmacy.allergy_report_two_loads, pharmacy.ALLERGY_REPORT_TWO_LOADS_SQL),
