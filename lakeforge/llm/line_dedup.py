@@ -37,6 +37,11 @@ def _lines(docs: DataFrame) -> DataFrame:
             .select(F.struct("doc_id", "line_no").alias("at"), _words(F.col("line")).alias("words")).where("size(words) > 0"))
 
 
+def _shared(keys: DataFrame, key: str) -> DataFrame:
+    """The values of ``key`` that more than one row of ``keys`` has; only keys and counts are shuffled."""
+    return written(keys.groupBy(key).count().where("count > 1").select(key), f"shared-{key}")
+
+
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``(doc_id, line_no)`` of every line of ``docs(doc_id, text)`` that repeats an earlier one.
 
@@ -47,13 +52,16 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     halves = F.when(n >= min_words, F.concat(_half(words, n, 0), F.when(n > min_words, _half(words, n - 1, 0)).otherwise(F.array())))
     hashed = written(_lines(docs).select(
         "at", F.xxhash64("words").alias("h1"), F.xxhash64("words", F.lit(1)).alias("h2"), halves.alias("halves")), "line-hashes")
-    first = written(hashed.groupBy("h1", "h2").agg(F.min("at").alias("first"), F.min("halves").alias("halves")), "distinct-lines")
-    same = hashed.join(first.select("h1", "h2", "first"), ["h1", "h2"]).where("at > first").select("at")
-
-    half = first.select("first", F.explode("halves").alias("half"))
-    shared = half.groupBy("half").agg(F.min("first").alias("one"), F.max("first").alias("other")).where("one < other").select("half")
-    wanted = (half.join(shared, "half", "left_semi").select("first.*").distinct()
-              .groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")))
+    first = written(hashed.groupBy("h1", "h2").agg(
+        F.min("at").alias("first"), F.count("*").alias("copies"), F.min("halves").alias("halves")), "distinct-lines")
+    # The few keys that lines share are stored before they are joined: Spark then knows their size
+    # and, where that is small, need not shuffle the lines or texts on the other side.
+    copied = written(first.where("copies > 1").select("h1", "h2", "first"), "copied-lines")
+    same = hashed.join(copied, ["h1", "h2"]).where("at > first").select("at")
+
+    half = first.select(F.col("first").alias("at"), F.explode("halves").alias("half"))
+    wanted = written(half.join(_shared(half, "half"), "half", "left_semi").select("at.*").distinct()
+                     .groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
     lines = F.split("text", "\n")
     near = written(
         docs.select(F.col("doc_id"), "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]))
@@ -78,6 +86,7 @@ def _near_repeats(lines: DataFrame, min_words: int) -> DataFrame:
         lambda i: F.pmod(F.col("whole") - pair(i - 1, i) - pair(i, i + 1) + pair(i - 1, i + 1), F.lit(MODULUS)))).alias("left_out", "key"))
     wholes = keyed.select("at", n.alias("n"), F.lit(-1).alias("left_out"), F.col("whole").alias("key"))
     keys = written(variants.unionByName(wholes), "line-variants")
+    keys = keys.join(_shared(keys, "key"), "key", "left_semi")
     # replaced: the same word left out of two lines; put in or left out: a whole line equals a longer one's variant
     replaced = keys.where("left_out >= 0").groupBy("key", "n", "left_out").agg(F.min("at").alias("earlier"))
     shorter = keys.where("left_out < 0").groupBy("key", "n").agg(F.min("at").alias("earlier"))
