@@ -49,16 +49,18 @@ def fingerprint(text: bytes | None, shingle_words: int) -> int:
 
 
 def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
-    """``(doc_id, code)``: the fingerprint of every text as a signed 64-bit number."""
+    """The fingerprint of every text as a signed 64-bit number ``code``, after the other columns of ``docs``."""
+    keys = docs.drop("text")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            codes = [fingerprint(t.as_py(), shingle_words) for t in batch.column(1)]
+            *others, texts = batch.columns
+            codes = [fingerprint(t.as_py(), shingle_words) for t in texts]
             yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(np.array(codes, dtype=np.uint64).view(np.int64))], ["doc_id", "code"])
+                [*others, pa.array(np.array(codes, dtype=np.uint64).view(np.int64))], [*batch.schema.names[:-1], "code"])
 
-    return (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-            .mapInArrow(run, "doc_id long, code long"))
+    return (docs.select(*keys.columns, F.col("text").cast("binary").alias("text"))
+            .mapInArrow(run, keys.withColumn("code", F.lit(0).cast("long")).schema))
 
 
 class Forest:
@@ -150,6 +152,12 @@ def code_links(codes: DataFrame, max_bits: int) -> DataFrame:
     return alone.where(F.size("tree") > 1).unionByName(pairs).mapInArrow(shard_links(max_bits), "a long, b long")
 
 
+def _grouped(codes: DataFrame, max_bits: int) -> DataFrame:
+    """``codes``, one row per ``code``, with a ``group`` that linked codes share."""
+    reached = connected_components(code_links(codes.select("code"), max_bits)).withColumnRenamed("node", "code")
+    return codes.join(reached, "code", "left").withColumn("group", F.coalesce("component", "code"))
+
+
 def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
     """``(doc_id, fingerprint, component_id)`` for every row of ``docs(doc_id, text)``.
 
@@ -158,10 +166,8 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
     Repeated rows are returned as often as they occur.  Rows without doc_id
     take part in links; a group made of such rows alone has no component_id.
     """
-    coded = written(fingerprints(docs, shingle_words), "fingerprints")
-    codes = coded.groupBy("code").agg(F.min("doc_id").alias("first_doc"))
-    reached = connected_components(code_links(codes.select("code"), max_bits)).withColumnRenamed("node", "code")
-    grouped = codes.join(reached, "code", "left").withColumn("group", F.coalesce("component", "code"))
+    coded = written(fingerprints(docs.select(F.col("doc_id").cast("long"), "text"), shingle_words), "fingerprints")
+    grouped = _grouped(coded.groupBy("code").agg(F.min("doc_id").alias("first_doc")), max_bits)
     smallest = grouped.groupBy("group").agg(F.min("first_doc").alias("component_id"))
     named = grouped.join(smallest, "group").select("code", "component_id")
     return (coded.join(named, "code")
@@ -169,15 +175,20 @@ def simhash_near_duplicates(docs: DataFrame, shingle_words: int = 4, max_bits: i
 
 
 def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4) -> DataFrame:
-    """The rows of ``docs``, all columns kept, that come first in their group of near-duplicates.
+    """One row of ``docs``, all columns kept, for each group of near-duplicates: the one with the smallest doc_id.
 
-    A doc_id that occurs more than once gives one row.  Rows without doc_id stay only if no row with one is in their group.
+    Rows without doc_id stay only if no row with one is in their group.  Rows are told apart by doc_id
+    and text, so different texts without doc_id, or under the same one, stay if their groups differ.
     """
-    groups = written(simhash_near_duplicates(docs, shingle_words, max_bits), "near-duplicate-groups")
-    first = (groups.where(F.col("doc_id").eqNullSafe(F.col("component_id")))
-             .groupBy(F.col("doc_id").alias("first_doc")).agg((F.count("*") > 1).alias("repeated")))
-    kept = docs.join(first, docs["doc_id"].eqNullSafe(first["first_doc"]))
+    doc_id, text_key = F.col("doc_id").cast("long"), F.xxhash64("text")
+    coded = written(fingerprints(docs.select(doc_id.alias("doc_id"), text_key.alias("text_key"), "text"), shingle_words), "fingerprints")
+    row = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "text_key", (F.col("count") > 1).alias("repeated"))
+    codes = written(coded.groupBy("code", "doc_id", "text_key").count().groupBy("code").agg(F.min(row).alias("row")), "distinct-fingerprints")
+    first = written(_grouped(codes, max_bits).groupBy("group").agg(F.min("row").alias("row"))
+                    .select(F.col("group").alias("of_group"), F.col("row.doc_id").alias("first_doc"),
+                            F.col("row.text_key").alias("first_text"), "row.repeated"), "first-of-groups")
+    kept = docs.join(first, doc_id.eqNullSafe(first["first_doc"]) & (text_key == first["first_text"]))
     once = kept.where("not repeated").select(docs.columns)
     if first.where("repeated").isEmpty():
         return once
-    return once.unionByName(kept.where("repeated").select(docs.columns).dropDuplicates(["doc_id"]))
+    return once.unionByName(kept.where("repeated").dropDuplicates(["of_group"]).select(docs.columns))

@@ -101,3 +101,12 @@ def test_documents_in_groups(spark):
     assert kept.columns == docs.columns
     assert sorted(r["doc_id"] for r in kept.collect()) == sorted(set(component.values()))
     assert simhash_near_duplicates(docs.limit(0)).count() == 0 == one_of_each_group(docs.limit(0)).count()
+
+
+def test_groups_without_ids_or_with_a_reused_id_keep_a_row_each(spark):
+    rng = random.Random(2)
+    texts = [" ".join("".join(rng.choices("abcdefgh", k=6)) for _ in range(60)) for _ in range(6)]
+    rows = [(None, texts[0]), (None, texts[0]), (None, texts[1]), (None, texts[1]), (None, texts[2]),
+            (7, texts[3]), (7, texts[3]), (7, texts[4]), (8, texts[5]), (None, texts[5])]
+    kept = one_of_each_group(spark.createDataFrame(rows, DOCS)).collect()
+    assert sorted((r["text"], r["doc_id"]) for r in kept) == sorted(zip(texts, [None, None, None, 7, 7, 8]))
