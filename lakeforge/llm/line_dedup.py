@@ -5,9 +5,9 @@ replaced turns one into the other.  The second rule takes ``min_words`` words in
 shorter line, so that the edit stays small against the line.  The earliest line stays.
 
 Two lines one edit apart become equal when the right word is deleted from one or both.
-So lines emit a hashed key per word left out, and one for the whole line, and equal keys
-meet in an aggregation that keeps the earliest line, not in pairs.  A link is then
-checked word by word.  Only lines with a chance emit keys: one edit leaves
+So lines emit a key per word left out, and one for the whole line.  These keys are quick to make but
+may be the same for rearranged words, so those that lines share are joined by a hash of the words left, in their order.
+Equal ones meet in an aggregation that keeps the earliest line, not in pairs.  Only lines with a chance emit keys: one edit leaves
 either the first or the second half of a line whole, so a line whose halves are unique has no partner.
 """
 
@@ -86,31 +86,20 @@ def _near_repeats(lines: DataFrame, min_words: int) -> DataFrame:
         lambda i: F.pmod(F.col("whole") - pair(i - 1, i) - pair(i, i + 1) + pair(i - 1, i + 1), F.lit(MODULUS)))).alias("left_out", "key"))
     wholes = keyed.select("at", n.alias("n"), F.lit(-1).alias("left_out"), F.col("whole").alias("key"))
     keys = written(variants.unionByName(wholes), "line-variants")
-    keys = keys.join(_shared(keys, "key"), "key", "left_semi")
+    # slices hashed one after the other give the hash of the list that they make up; -1 leaves nothing out
+    left = F.xxhash64(F.slice("words", F.lit(1), F.greatest("left_out", F.lit(0))),
+                      F.slice("words", F.col("left_out") + 2, F.size("words") - F.col("left_out") - 1))
+    keys = written(keys.join(_shared(keys, "key"), "key", "left_semi").join(lines, "at")
+                   .select("at", "n", "left_out", "key", left.alias("left")), "shared-variants")
     # replaced: the same word left out of two lines; put in or left out: a whole line equals a longer one's variant
-    replaced = keys.where("left_out >= 0").groupBy("key", "n", "left_out").agg(F.min("at").alias("earlier"))
-    shorter = keys.where("left_out < 0").groupBy("key", "n").agg(F.min("at").alias("earlier"))
-    longer = keys.where("left_out >= 0").groupBy("key", "n").agg(F.min("at").alias("earlier"))
-    links = (keys.where("left_out >= 0").join(replaced, ["key", "n", "left_out"]).select("at", "earlier")
-             .unionByName(keys.where(f"left_out >= 0 and n >= {min_words}").join(shorter, ["key", "n"]).select("at", "earlier"))
-             .unionByName(keys.where(f"left_out < 0 and n >= {min_words}").join(longer, ["key", "n"]).select("at", "earlier"))
-             .where("earlier < at").distinct())
-    texts = lines.select(F.col("at").alias("earlier"), F.col("words").alias("other"))
-    return links.join(lines, "at").join(texts, "earlier").where(one_edit_apart("words", "other")).select("at").distinct()
-
-
-def one_edit_apart(a: str, b: str) -> Column:
-    """Whether one word put in, left out or replaced turns one word list into the other."""
-    m, n = F.size(a), F.size(b)
-    shorter = F.least(m, n)
-    differs = F.filter(F.sequence(F.lit(0), shorter - 1), lambda i: F.get(a, i) != F.get(b, i))
-    at = F.coalesce(F.get(differs, F.lit(0)), shorter)  # the first place where they differ
-
-    def rest(words, skip):
-        return F.slice(words, at + 1 + skip, F.greatest(F.size(words) - at - skip, F.lit(0)))
-
-    return (F.when(m == n, rest(a, 1) == rest(b, 1)).when(m == n + 1, rest(a, 1) == rest(b, 0))
-            .when(n == m + 1, rest(a, 0) == rest(b, 1)).otherwise(False))
+    same = ["key", "left", "n"]
+    replaced = keys.where("left_out >= 0").groupBy(*same, "left_out").agg(F.min("at").alias("earlier"))
+    shorter = keys.where("left_out < 0").groupBy(*same).agg(F.min("at").alias("earlier"))
+    longer = keys.where("left_out >= 0").groupBy(*same).agg(F.min("at").alias("earlier"))
+    return (keys.where("left_out >= 0").join(replaced, [*same, "left_out"]).select("at", "earlier")
+            .unionByName(keys.where(f"left_out >= 0 and n >= {min_words}").join(shorter, same).select("at", "earlier"))
+            .unionByName(keys.where(f"left_out < 0 and n >= {min_words}").join(longer, same).select("at", "earlier"))
+            .where("earlier < at").select("at").distinct())
 
 
 def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:

@@ -115,6 +115,12 @@ def test_repeated_lines_against_all_pairs(spark):
     assert without_repeated_lines(docs.limit(0)).count() == 0
 
 
+def test_rearranged_lines_hide_no_repeats(spark):
+    lines = ["x 1 x 2 x p q r s t", "x 2 x 1 x p q r s t", "x 2 x 1 x p q r s u", "x 2 x 1 x p q r s"]
+    found = without_repeated_lines(docs_of(spark, enumerate(lines))).collect()
+    assert [r["doc_id"] for r in sorted(found) if r["n_removed"]] == [2, 3]
+
+
 def test_licence_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, f"some text\n{notice}\nmore words about nothing at all"), (2, "This work is licensed under CC BY-NC 4.0!"),
