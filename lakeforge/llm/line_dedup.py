@@ -21,6 +21,15 @@ from lakeforge.sources.tables import written
 MODULUS = (1 << 61) - 1
 
 
+def _text_key() -> Column:
+    """Tells rows with the same doc_id, or without one, apart."""
+    return F.xxhash64("text").alias("text_key")
+
+
+def _same_row(a: DataFrame, b: DataFrame) -> Column:
+    return a["doc_id"].eqNullSafe(b["doc_id"]) & (a["text_key"] == b["text_key"])
+
+
 def _words(line: Column) -> Column:
     return F.filter(F.split(line, r"[ \t\r\f\x0B]+"), lambda w: w != "")
 
@@ -33,8 +42,8 @@ def _half(words: Column, n: Column, salt: int) -> Column:
 
 
 def _lines(docs: DataFrame) -> DataFrame:
-    return (docs.select("doc_id", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-            .select(F.struct("doc_id", "line_no").alias("at"), _words(F.col("line")).alias("words")).where("size(words) > 0"))
+    return (docs.select("doc_id", _text_key(), F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
+            .select(F.struct("doc_id", "text_key", "line_no").alias("at"), _words(F.col("line")).alias("words")).where("size(words) > 0"))
 
 
 def _shared(keys: DataFrame, key: str) -> DataFrame:
@@ -43,10 +52,11 @@ def _shared(keys: DataFrame, key: str) -> DataFrame:
 
 
 def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
-    """``(doc_id, line_no)`` of every line of ``docs(doc_id, text)`` that repeats an earlier one.
+    """``(doc_id, text_key, line_no)`` of every line of ``docs(doc_id, text)`` that repeats an earlier one.
 
     Earlier means a smaller doc_id, null first, or the same document and a smaller line number, from 0.
-    Lines without words never repeat.  Of rows with equal doc_id and text neither counts as earlier.
+    Documents with the same doc_id, or without one, come in the order of ``text_key``, a hash of the text.
+    Lines without words never repeat.  Rows with equal doc_id and text count as one.
     """
     words, n = F.col("words"), F.size("words")
     halves = F.when(n >= min_words, F.concat(_half(words, n, 0), F.when(n > min_words, _half(words, n - 1, 0)).otherwise(F.array())))
@@ -61,12 +71,12 @@ def repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
 
     half = first.select(F.col("first").alias("at"), F.explode("halves").alias("half"))
     wanted = written(half.join(_shared(half, "half"), "half", "left_semi").select("at.*").distinct()
-                     .groupBy("doc_id").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
-    lines = F.split("text", "\n")
+                     .groupBy("doc_id", "text_key").agg(F.collect_set("line_no").alias("wanted")), "wanted-lines")
+    lines, keyed = F.split("text", "\n"), docs.select("doc_id", "text", _text_key())
     near = written(
-        docs.select(F.col("doc_id"), "text").join(wanted, docs["doc_id"].eqNullSafe(wanted["doc_id"]))
-        .select(docs["doc_id"], F.explode("wanted").alias("line_no"), lines.alias("lines"))
-        .select(F.struct("doc_id", "line_no").alias("at"), _words(F.col("lines")[F.col("line_no")]).alias("words"))
+        keyed.join(wanted, _same_row(keyed, wanted))
+        .select(keyed["doc_id"], keyed["text_key"], F.explode("wanted").alias("line_no"), lines.alias("lines"))
+        .select(F.struct("doc_id", "text_key", "line_no").alias("at"), _words(F.col("lines")[F.col("line_no")]).alias("words"))
         .dropDuplicates(["at"]), "lines-with-partners")
     return same.unionByName(_near_repeats(near, min_words)).distinct().select("at.*")
 
@@ -102,15 +112,36 @@ def _near_repeats(lines: DataFrame, min_words: int) -> DataFrame:
             .where("earlier < at").select("at").distinct())
 
 
+def _with_copies_marked(docs: DataFrame) -> DataFrame:
+    """``(doc_id, text, text_key, again)``: ``again`` is true for all but one of the rows with equal doc_id and text."""
+    keyed = docs.select("doc_id", "text", _text_key())
+    copied = written(keyed.groupBy("doc_id", "text_key").count().where("count > 1"), "copied-documents")
+    marked = keyed.withColumn("again", F.lit(False))
+    if copied.isEmpty():
+        return marked
+    # only copies are stored, so that their row numbers hold
+    copies = written(keyed.join(copied, _same_row(keyed, copied)).select(keyed["*"], F.monotonically_increasing_id().alias("row")), "copies")
+    first = written(copies.groupBy("doc_id", "text_key").agg(F.min("row").alias("first")), "first-copies")
+    return (marked.join(copied, _same_row(marked, copied), "left_anti")
+            .unionByName(copies.join(first, _same_row(copies, first)).select(
+                copies["doc_id"], "text", copies["text_key"], (F.col("row") > F.col("first")).alias("again"))))
+
+
 def without_repeated_lines(docs: DataFrame, min_words: int = 5) -> DataFrame:
     """``(doc_id, text, n_lines, n_removed)`` for every row of ``docs``: its text without repeated lines.
 
-    A null text stays null, with 0 lines.
+    A null text stays null, with 0 lines.  Of rows with equal doc_id and text all but one lose every line with words.
     """
-    removed = written(repeated_lines(docs, min_words).groupBy("doc_id").agg(F.collect_set("line_no").alias("removed")), "repeated-lines")
-    lines, gone = F.col("lines"), F.coalesce("removed", F.array().cast("array<int>"))
-    numbers = F.array_except(F.sequence(F.lit(0), F.size("lines") - 1), gone)
-    return (docs.select("doc_id", "text").join(removed, docs["doc_id"].eqNullSafe(removed["doc_id"]), "left")
-            .select(docs["doc_id"], F.split("text", "\n").alias("lines"), gone.alias("removed"))
+    removed = written(repeated_lines(docs, min_words).groupBy("doc_id", "text_key")
+                      .agg(F.collect_set("line_no").alias("removed")), "repeated-lines")
+    rows = _with_copies_marked(docs)
+    lines = F.col("lines")
+    every = F.sequence(F.lit(0), F.size("lines") - 1)
+    with_words = F.filter(every, lambda i: F.size(_words(F.get(lines, i))) > 0)
+    gone = F.coalesce(F.when(F.col("again"), with_words), "removed", F.array().cast("array<int>"))
+    numbers = F.array_except(every, F.col("removed"))
+    return (rows.join(removed, _same_row(rows, removed), "left")
+            .select(rows["doc_id"], F.split("text", "\n").alias("lines"), "removed", "again")
+            .select("doc_id", "lines", gone.alias("removed"))
             .select("doc_id", F.array_join(F.transform(numbers, lambda i: F.get(lines, i)), "\n").alias("text"),
                     F.coalesce(F.size("lines"), F.lit(0)).alias("n_lines"), F.size("removed").alias("n_removed")))

@@ -121,6 +121,15 @@ def test_rearranged_lines_hide_no_repeats(spark):
     assert [r["doc_id"] for r in sorted(found) if r["n_removed"]] == [2, 3]
 
 
+def test_lines_go_only_from_the_row_that_repeats_them(spark):
+    for doc_id in (None, 7):
+        rows = [(doc_id, "one\ntwo\none"), (doc_id, "three\nfour\nfive"), (doc_id, "six\n\nseven"), (doc_id, "six\n\nseven"),
+                (doc_id, None), (doc_id, None)]
+        found = without_repeated_lines(docs_of(spark, rows)).collect()
+        assert sorted((r["text"] or "", r["n_removed"]) for r in found) == [
+            ("", 0), ("", 0), ("", 2), ("one\ntwo", 1), ("six\n\nseven", 0), ("three\nfour\nfive", 0)]
+
+
 def test_licence_notices(spark):
     notice = "Licensed under the Apache License, Version 2.0."
     rows = [(1, f"some text\n{notice}\nmore words about nothing at all"), (2, "This work is licensed under CC BY-NC 4.0!"),
