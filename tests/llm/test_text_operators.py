@@ -4,7 +4,7 @@ import re
 from lakeforge.llm import decontamination, lm_scoring
 from lakeforge.llm.decontamination import contamination, decontaminated
 from lakeforge.llm.language_id import language_guess, language_profiles
-from lakeforge.llm.license_scan import license_passages
+from lakeforge.llm.license_scan import NAMES, license_passages, longer_templates
 from lakeforge.llm.line_dedup import without_repeated_lines
 from lakeforge.llm.lm_scoring import cross_entropy_difference
 
@@ -144,6 +144,18 @@ def test_licence_notices(spark):
     assert license_passages(docs_of(spark, [(0, "")]).limit(0)).count() == 0
 
 
+def test_every_licence_is_told_from_its_relatives(spark):
+    texts = [(license, " ".join(text.split())) for license, text in longer_templates()]
+    texts.append(("GPL-2.0", "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General "
+                  "Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any "
+                  "later version. This program is distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even "
+                  "the implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the GNU General Public License for "
+                  "more details. You should have received a copy of the GNU General Public License along with this program."))
+    found = license_passages(docs_of(spark, [(i, text) for i, (_, text) in enumerate(texts)])).collect()
+    assert {license for license, _ in texts} == set(NAMES)
+    assert sorted((r["doc_id"], r["license"]) for r in found) == [(i, license) for i, (license, _) in enumerate(texts)]
+
+
 def test_licences_against_every_passage_and_template(spark):
     rng = random.Random(12)
     vocabulary = ["the", "a", "of", "é2", "x", "licence", "under", "2", "0", "free", "use", "terms"]
