@@ -8,7 +8,7 @@ SAMPLE = 256
 
 
 class EliasFano:
-    """``count`` non-decreasing numbers from 0 up.
+    """``count`` non-decreasing numbers from 0 to 2^64 - 1.
 
     The lower ``low_bits`` bits of each number are stored as they are.  The upper
     parts are a bit vector in which the i-th one stands at ``upper + i``; the
@@ -20,11 +20,11 @@ class EliasFano:
 
     @classmethod
     def encode(cls, values: np.ndarray) -> EliasFano:
-        values = np.asarray(values, dtype=np.int64)
+        values = np.asarray(values).astype(np.uint64)
         n = len(values)
         low_bits = max(0, (int(values[-1]) // n).bit_length() - 1) if n else 0
-        bits = (values[:, None] >> np.arange(low_bits)) & 1
-        ones = (values >> low_bits) + np.arange(n)
+        bits = (values[:, None] >> np.arange(low_bits, dtype=np.uint64)) & np.uint64(1)
+        ones = (values >> np.uint64(low_bits)).astype(np.int64) + np.arange(n)
         high = np.zeros(int(ones[-1]) + 1 if n else 0, dtype=np.uint8)
         high[ones] = 1
         return cls(n, low_bits, np.packbits(bits.astype(np.uint8).ravel(), bitorder="little"),
@@ -39,15 +39,15 @@ class EliasFano:
         place = start // 8 * 8 + int(np.flatnonzero(bits)[i % SAMPLE])
         at = i * self.low_bits
         part = np.unpackbits(self.low[at // 8:(at + self.low_bits + 7) // 8], bitorder="little")
-        part = part[at % 8:at % 8 + self.low_bits].astype(np.int64)
-        return ((place - i) << self.low_bits) | int((part << np.arange(self.low_bits)).sum())
+        part = part[at % 8:at % 8 + self.low_bits].astype(np.uint64)
+        return ((place - i) << self.low_bits) | int((part << np.arange(self.low_bits, dtype=np.uint64)).sum())
 
     def decode(self) -> np.ndarray:
         """All numbers."""
         ones = np.flatnonzero(np.unpackbits(self.high, bitorder="little"))[:self.count]
         bits = np.unpackbits(self.low, bitorder="little")[:self.count * self.low_bits]
-        low = (bits.reshape(self.count, self.low_bits).astype(np.int64) << np.arange(self.low_bits)).sum(axis=1)
-        return ((ones - np.arange(self.count)) << self.low_bits) | low
+        low = (bits.reshape(self.count, self.low_bits).astype(np.uint64) << np.arange(self.low_bits, dtype=np.uint64)).sum(axis=1)
+        return ((ones - np.arange(self.count)).astype(np.uint64) << np.uint64(self.low_bits)) | low
 
     def to_bytes(self) -> bytes:
         head = np.array([self.count, self.low_bits, len(self.low), len(self.high), len(self.samples)], dtype="<i8")

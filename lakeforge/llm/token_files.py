@@ -36,9 +36,13 @@ from lakeforge.session import fresh_path
 MARK = int.from_bytes(b"TOKENSEF", "little")
 FOOTER = 48
 IDS_PER_FILE = 1 << 25
-CACHED_WORDS = 600_000
+CACHE_BYTES = 40_000_000
+WORD_BYTES = 200  # what a known word takes besides its letters
+WORDS_AT_ONCE = 4_000
 DIVIDER = b"\x01"
 READ_BYTES = 1 << 22
+DEALT_BY = 64  # bytes of the text by which rows with equal doc_id are dealt to tasks
+BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 @lru_cache(maxsize=2)
@@ -68,18 +72,29 @@ def encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[list[bytes]],
         cuts = np.flatnonzero(np.frombuffer(line, f"<u{width}") == int.from_bytes(divider, "little")) * width
         return [line[a + width:b] for a, b in zip(cuts.tolist(), [*cuts[1:].tolist(), len(line)])]
 
-    known: dict[bytes, bytes] = {}
+    known: dict[bytes, bytes] = {}  # outlives a task: the worker's next one needs the same words
+    older: dict[bytes, bytes] = {}  # what was known when ``known`` last was full; frequent words come back from here
+    held = 0
 
     def encode_words(texts: list[bytes]) -> list[bytes]:
+        nonlocal known, older, held
         split = [t.split() for t in texts]
-        new = set().union(*split).difference(known)
-        if len(known) + len(new) > CACHED_WORDS:
-            known.clear()
-            new = set().union(*split)
-        odd = [w for w in new if DIVIDER in w]
-        new = list(new.difference(odd))
-        known.update(zip(odd, encode(odd)))
-        known.update(zip(new, encode_each(new)))
+        words = set().union(*split)
+        new = words.difference(known)
+        size = WORD_BYTES * len(new) + sum(map(len, new))
+        if held + size > CACHE_BYTES:
+            known, older, held, new = {}, known, 0, words
+            size = WORD_BYTES * len(new) + sum(map(len, new))
+        held += size
+        back = new.intersection(older)
+        known.update((w, older[w]) for w in back)
+        new = list(new.difference(back))
+        for at in range(0, len(new), WORDS_AT_ONCE):
+            piece = new[at:at + WORDS_AT_ONCE]
+            odd = [w for w in piece if DIVIDER in w]
+            plain = [w for w in piece if DIVIDER not in w] if odd else piece
+            known.update(zip(odd, encode(odd)))
+            known.update(zip(plain, encode_each(plain)))
         return [b"".join([known[w] for w in words]) for words in split]
 
     return encode_words if by_word else encode, width
@@ -99,7 +114,8 @@ def _write_files(folder: str, tokenizer_json: str, by_word: bool, end_id: int):
             nonlocal out, file_no
             given = np.array([d for d in doc_ids if d is not None], dtype=np.int64)
             lowest = int(given[0]) if len(given) else 0
-            tail = [EliasFano.encode(given - lowest).to_bytes(), EliasFano.encode(np.array(ends)).to_bytes()]
+            apart = given.view(np.uint64) - np.uint64(lowest % (1 << 64))  # ids may lie further apart than a long reaches
+            tail = [EliasFano.encode(apart).to_bytes(), EliasFano.encode(np.array(ends)).to_bytes()]
             footer = [width, len(doc_ids) - len(given), lowest, *map(len, tail), MARK]
             out.write(b"".join([*tail, np.array(footer, dtype="<i8").tobytes()]))
             out.close()
@@ -138,9 +154,15 @@ def write_token_files(docs: DataFrame, folder: str, tokenizer_json: str, end_id:
     """
     _folder_for(folder)
     parts = (docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.col("text").cast("binary").alias("text"))
-             .repartitionByRange("doc_id").sortWithinPartitions("doc_id", "text"))
-    files = written(parts.mapInArrow(_write_files(folder, tokenizer_json, by_word, end_id),
-                                     "part long, file_no long, name string, ids long"), "token-file-list")
+             .repartitionByRange("doc_id", F.substring("text", 1, DEALT_BY)).sortWithinPartitions("doc_id", "text"))
+    conf = docs.sparkSession.conf
+    rows = conf.get(BATCH_ROWS)
+    conf.set(BATCH_ROWS, "500")  # whole texts are long rows, and an executor holds several batches of them
+    try:
+        files = written(parts.mapInArrow(_write_files(folder, tokenizer_json, by_word, end_id),
+                                         "part long, file_no long, name string, ids long"), "token-file-list")
+    finally:
+        conf.set(BATCH_ROWS, rows)
     before = Window.orderBy("part", "file_no").rowsBetween(Window.unboundedPreceding, -1)
     return files.select("name", F.coalesce(F.sum("ids").over(before), F.lit(0)).alias("start"), "ids")
 
@@ -182,7 +204,7 @@ def _read_files(folder: str):
         for batch in batches:
             for name, start in zip(batch.column("name").to_pylist(), batch.column("start").to_pylist()):
                 file = TokenFile(store, f"{root}/{name}")
-                ends = file.ends.decode()
+                ends = file.ends.decode().astype(np.int64)
                 starts = np.concatenate(([0], ends[:-1]))
                 sums, at = [], 0
                 while at < len(file):  # many small documents, or one large one, per read
@@ -191,7 +213,8 @@ def _read_files(folder: str):
                     sums += [zlib.crc32(ids[a:b].astype("<u4")) for a, b in
                              zip((starts[at:to] - starts[at]).tolist(), (ends[at:to] - starts[at]).tolist())]
                     at = to
-                doc_ids = pa.array([None] * file.unnamed + (file.doc_ids.decode() + file.lowest).tolist(), pa.int64())
+                named = (file.doc_ids.decode() + np.uint64(file.lowest % (1 << 64))).view(np.int64)
+                doc_ids = pa.array([None] * file.unnamed + named.tolist(), pa.int64())
                 yield pa.RecordBatch.from_arrays(
                     [doc_ids, pa.array(starts + start), pa.array(ends - starts), pa.array(sums, pa.int64())],
                     ["doc_id", "start", "n_tokens", "ids_crc32"])

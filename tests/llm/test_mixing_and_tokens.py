@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyarrow import fs
 
+from lakeforge.llm import token_files
 from lakeforge.llm.elias_fano import EliasFano
 from lakeforge.llm.mixing import mix_sizes, mixed_documents
 from lakeforge.llm.token_files import TokenFile, read_token_documents, write_token_files
@@ -48,8 +49,8 @@ def test_sources_meet_their_targets(spark):
 
 def test_elias_fano_round_trip():
     rng = np.random.default_rng(0)
-    for values in ([], [0], [7], [0, 0, 0], [2**40], np.cumsum(rng.integers(0, 900, 2000)), np.cumsum(rng.integers(0, 2, 700))):
-        coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.int64)).to_bytes())
+    for values in ([], [0], [7], [5, 2**63, 2**64 - 1], [0, 0, 0], [2**40], np.cumsum(rng.integers(0, 900, 2000)), np.cumsum(rng.integers(0, 2, 700))):
+        coded = EliasFano.from_bytes(EliasFano.encode(np.array(values, dtype=np.uint64)).to_bytes())
         assert coded.decode().tolist() == list(values)
         assert [coded.select(i) for i in range(0, len(values), 37)] == list(values[::37])
 
@@ -76,3 +77,23 @@ def test_token_files_hold_every_id(spark, tmp_path, name, by_word):
     assert sum(len(file.ids(i)) for i in range(len(file))) == first["ids"]
     none = write_token_files(spark.createDataFrame([], "doc_id long, text string"), folder, definition, 1, by_word)
     assert read_token_documents(none, folder).count() == 0
+
+
+def test_ids_that_lie_far_apart(spark, tmp_path):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    ids = [-(2**63), -5, 0, 2**63 - 1]
+    files = write_token_files(spark.createDataFrame([(i, "a text") for i in ids], "doc_id long, text string").coalesce(1), str(tmp_path), definition, 1, True)
+    assert sorted(r["doc_id"] for r in read_token_documents(files, str(tmp_path)).collect()) == ids
+
+
+def test_few_known_words_give_the_same_ids(monkeypatch):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"), encoding="utf-8") as file:
+        definition = file.read()
+    rng = random.Random(1)
+    words = ["".join(rng.choices("abcdé,.'9", k=rng.randint(1, 9))) for _ in range(400)]
+    texts = [" ".join(rng.choices(words, k=60)).encode() for _ in range(50)]
+    expected = token_files.encoder(definition, False)[0](texts)
+    monkeypatch.setattr(token_files, "CACHE_BYTES", 30_000)
+    encode, _ = token_files.encoder.__wrapped__(definition, True)
+    assert [encode([t])[0] for t in texts] == expected
