@@ -34,15 +34,17 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     Anything between two words, and each end of the text, is one BREAK.  Very long texts are counted
     a million characters at a time.
     """
-    parts = []
+    parts, before = [], np.array([BREAK])
     for at in range(0, len(text), PIECE):
         codes = letters()[np.frombuffer(text[at:at + PIECE].encode("utf-32-le"), dtype=np.uint32)]
-        codes = np.concatenate(([BREAK], codes, [BREAK]))
+        codes = np.concatenate((before, codes, [BREAK] if at + PIECE >= len(text) else before[:0]))
         codes = codes[np.concatenate(([True], (codes[1:] != BREAK) | (codes[:-1] != BREAK)))]
-        inner = codes[1:-1] != BREAK
+        first = len(before)  # n-grams that end before it belong to the last piece
         pairs = (codes[:-1] << 21) | codes[1:]
-        triples = ((pairs[:-1] << 21) | codes[2:])[inner]
-        parts.append(np.unique(np.concatenate([codes[1:-1][inner], pairs, triples]), return_counts=True))
+        triples = ((pairs[:-1] << 21) | codes[2:])[codes[1:-1] != BREAK]
+        singles = codes[first:][codes[first:] != BREAK]
+        parts.append(np.unique(np.concatenate([singles, pairs[first - 1:], triples]), return_counts=True))
+        before = codes[-2:]
     return merged(parts)
 
 

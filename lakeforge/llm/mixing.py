@@ -96,6 +96,8 @@ def solve_duals(sizes: DataFrame, targets: DataFrame, max_copies: int) -> DataFr
             .select("source_no", "target", F.when(met, dual).otherwise(step).alias("dual"),
                     low.alias("low"), high.alias("high"), "unit", met.alias("done"))
             .unionByName(duals.where("done")), "duals")
+    else:
+        raise RuntimeError(f"no weights found that meet the targets in {MAX_STEPS} steps")
     return duals.select("source_no", "dual")
 
 

@@ -187,8 +187,9 @@ def one_of_each_group(docs: DataFrame, shingle_words: int = 4, max_bits: int = 4
     first = written(_grouped(codes, max_bits).groupBy("group").agg(F.min("row").alias("row"))
                     .select(F.col("group").alias("of_group"), F.col("row.doc_id").alias("first_doc"),
                             F.col("row.text_key").alias("first_text"), "row.repeated"), "first-of-groups")
-    kept = docs.join(first, doc_id.eqNullSafe(first["first_doc"]) & (text_key == first["first_text"]))
-    once = kept.where("not repeated").select(docs.columns)
+    whole = docs.select(F.struct("*").alias("doc"))  # so that no column of docs clashes with those of first
+    kept = whole.join(first, F.col("doc.doc_id").cast("long").eqNullSafe(F.col("first_doc")) & (F.xxhash64("doc.text") == F.col("first_text")))
+    once = kept.where("not repeated").select("doc.*")
     if first.where("repeated").isEmpty():
         return once
-    return once.unionByName(kept.where("repeated").dropDuplicates(["of_group"]).select(docs.columns))
+    return once.unionByName(kept.where("repeated").dropDuplicates(["of_group"]).select("doc.*"))

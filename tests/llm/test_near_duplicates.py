@@ -89,7 +89,7 @@ def test_documents_in_groups(spark):
     rows = [(i * 10, t) for i, t in enumerate(texts)]
     rows += [(i * 10 + j, t + f" {words[j]}") for i, t in enumerate(texts) for j in range(1, 4)]
     rows += [(500, None), (501, ""), (502, " \n"), (503, texts[0]), (503, texts[0]), (None, texts[1])]
-    docs = spark.createDataFrame([(*r, 1) for r in rows], DOCS + ", component_id int")
+    docs = spark.createDataFrame([(*r, 1, 2, 3, 4) for r in rows], DOCS + ", component_id int, repeated int, of_group int, first_doc int")
     found = simhash_near_duplicates(docs).collect()
     assert len(found) == len(rows)
     codes = [(r["doc_id"], int(r["fingerprint"], 16)) for r in found]

@@ -1,7 +1,7 @@
 import random
 import re
 
-from lakeforge.llm import decontamination, lm_scoring
+from lakeforge.llm import decontamination, language_id, lm_scoring
 from lakeforge.llm.decontamination import contamination, decontaminated
 from lakeforge.llm.language_id import language_guess, language_profiles
 from lakeforge.llm.license_scan import NAMES, license_passages, longer_templates
@@ -34,6 +34,44 @@ def test_language_of_unseen_texts(spark):
     assert spark.createDataFrame([("a",)], "text string").select(nothing("text").alias("g")).first()["g"]["lang_pred"] == "und"
 
 
+def test_long_texts_are_counted_as_a_whole(monkeypatch):
+    rng = random.Random(7)
+    texts = ["", "a", "!", "".join(rng.choices("abÉ .", k=200)), "abc" * 40, "a" + " " * 50 + "b"]
+    whole = [language_id.ngrams(t) for t in texts]
+    for piece in (1, 2, 3, 7):
+        monkeypatch.setattr(language_id, "PIECE", piece)
+        for text, (grams, counts) in zip(texts, whole):
+            found = language_id.ngrams(text)
+            assert found[0].tolist() == grams.tolist() and found[1].tolist() == counts.tolist()
+
+
+def test_guess_against_profiles_by_hand(spark):
+    """Out-of-place distances worked out with plain lists."""
+    def ranked(texts, ranks=400):
+        counts = {}
+        for text in texts:
+            line = " " + " ".join(re.findall(r"[^\W\d_]+", text.lower())) + " "
+            for n in (1, 2, 3):
+                for i in range(len(line) - n + 1):
+                    gram = line[i:i + n]
+                    if gram != " " and not (n == 3 and gram[1] == " "):
+                        counts[gram] = counts.get(gram, 0) + 1
+        key = [(-c, sum((1 if x == " " else ord(x)) << 21 * (len(g) - 1 - k) for k, x in enumerate(g)), g) for g, c in counts.items()]
+        return [g for *_, g in sorted(key)][:ranks]
+
+    rng = random.Random(3)
+    rows = [(lang, " ".join(rng.choices(text.split(), k=12))) for lang, text in SAMPLES.items() for _ in range(8)]
+    guess = language_guess(language_profiles(spark.createDataFrame(rows, "lang string, text string")))
+    profiles = {lang: ranked([t for own, t in rows if own == lang]) for lang in SAMPLES}
+    texts = ["The woods!", "dann über den hund", "le chien et les bois", "zzz fox", "ihr the les"]
+    found = spark.createDataFrame([(t,) for t in texts], "text string").select("text", guess("text").alias("g")).collect()
+    for r in found:
+        own = ranked([r["text"]])
+        apart = {lang: sum(abs(top.index(g) - i) if g in top else 400 for i, g in enumerate(own)) for lang, top in profiles.items()}
+        best = min(sorted(apart), key=apart.get)
+        assert (r["g"]["lang_pred"], round(r["g"]["score"], 9)) == (best, round(1 - apart[best] / (400 * len(own)), 9))
+
+
 def test_benchmark_passages_against_a_scan(spark, monkeypatch):
     rng = random.Random(6)
     vocabulary = [f"w{i}" for i in range(40)] + ["É", "x9"]
