@@ -159,6 +159,13 @@ def test_rearranged_lines_hide_no_repeats(spark):
     assert [r["doc_id"] for r in sorted(found) if r["n_removed"]] == [2, 3]
 
 
+def test_long_lines_one_word_apart(spark):
+    words = [f"w{i * i % 977}" for i in range(20_000)]
+    lines = [words, words[:9_000] + words[9_001:], words[:17_000] + ["new"] + words[17_001:], words[:50] + words[51:60] + ["new"] + words[60:]]
+    found = without_repeated_lines(docs_of(spark, [(i, " ".join(line)) for i, line in enumerate(lines)])).collect()
+    assert [r["doc_id"] for r in sorted(found) if r["n_removed"]] == [1, 2]
+
+
 def test_lines_go_only_from_the_row_that_repeats_them(spark):
     for doc_id in (None, 7):
         rows = [(doc_id, "one\ntwo\none"), (doc_id, "three\nfour\nfive"), (doc_id, "six\n\nseven"), (doc_id, "six\n\nseven"),
