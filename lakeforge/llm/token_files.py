@@ -36,9 +36,9 @@ from lakeforge.session import fresh_path
 MARK = int.from_bytes(b"TOKENSEF", "little")
 FOOTER = 48
 IDS_PER_FILE = 1 << 25
-CACHE_BYTES = 40_000_000
+CACHE_BYTES = 70_000_000
 WORD_BYTES = 200  # what a known word takes besides its letters
-WORDS_AT_ONCE = 4_000
+WORDS_AT_ONCE = 200
 DIVIDER = b"\x01"
 READ_BYTES = 1 << 22
 DEALT_BY = 64  # bytes of the text by which rows with equal doc_id are dealt to tasks
@@ -86,9 +86,8 @@ def encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[list[bytes]],
             known, older, held, new = {}, known, 0, words
             size = WORD_BYTES * len(new) + sum(map(len, new))
         held += size
-        back = new.intersection(older)
-        known.update((w, older[w]) for w in back)
-        new = list(new.difference(back))
+        known.update((w, older[w]) for w in new if w in older)
+        new = [w for w in new if w not in older]
         for at in range(0, len(new), WORDS_AT_ONCE):
             piece = new[at:at + WORDS_AT_ONCE]
             odd = [w for w in piece if DIVIDER in w]
