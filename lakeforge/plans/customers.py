@@ -184,29 +184,31 @@ def ingest_feed(spark: SparkSession, data: str, target: str, checkpoint: str) ->
     return ingest_files(spark, stream_path(data, "customer_feed"), "parquet", target, checkpoint)
 
 
-def customer_feed_ingest(spark: SparkSession, data: str) -> DataFrame:
+def customer_feed_ingest(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
+    """The raw table of delivered changes; with the same ``root`` a later call reads only new files."""
     from lakeforge.session import fresh_path
-    root = fresh_path(spark, "customer_bronze")
+    root = root or fresh_path(spark, "customer_bronze")
     return ingest_feed(spark, data, f"{root}/table", f"{root}/checkpoint").select(*FEED_COLUMNS)
 
 
-def maintain_customer_tables(spark: SparkSession, changes_stream: DataFrame, root: str,
-                             buckets: int | None = None):
+def maintain_customer_tables(spark: SparkSession, changes_stream: DataFrame, root: str):
     from lakeforge.streaming.cdc_stream import ScdStore, maintain_scd_tables
-    store = ScdStore(f"{root}/change_log", f"{root}/scd1", f"{root}/scd2", f"{root}/checkpoint")
-    maintain_scd_tables(spark, changes_stream, CUSTOMER_SPEC, store, buckets)
+    store = ScdStore(root)
+    maintain_scd_tables(spark, changes_stream, CUSTOMER_SPEC, store)
     return store
 
 
-def customer_scd_stream(spark: SparkSession, data: str) -> DataFrame:
-    """SCD 2 target maintained from the change stream (SCD 1 kept alongside)."""
+def customer_scd_stream(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
+    """SCD 2 table maintained from the change stream (SCD 1 kept alongside).
+
+    With the same ``root`` a later call takes in only files that are new.
+    """
     from lakeforge.session import fresh_path
     from lakeforge.streaming.cdc_stream import read_scd2
     from lakeforge.streaming.ingest import file_stream
-    root = fresh_path(spark, "customer_scd")
     feed = read_table(spark, data, "customer_feed")
     stream = file_stream(spark, stream_path(data, "customer_feed"), "parquet", feed.schema)
-    store = maintain_customer_tables(spark, clean_feed(stream), root)
+    store = maintain_customer_tables(spark, clean_feed(stream), root or fresh_path(spark, "customer_scd"))
     return read_scd2(spark, store, CUSTOMER_SPEC)
 
 

@@ -1,113 +1,102 @@
 """SCD 1 and SCD 2 tables maintained from a change stream.
 
-Parquet has no MERGE, so each micro-batch (``foreachBatch``):
-
-1. writes its accepted changes to a change log partitioned by
-   (key bucket, batch id), overwriting exactly those partitions - a replayed
-   batch rewrites the same files and changes nothing;
-2. re-reads, with partition pruning, only the key buckets the batch touched,
-   and recomputes those buckets of both targets from all their changes;
-3. overwrites just those buckets of the targets (dynamic partition overwrite).
-
-Because a bucket is always rebuilt from its full history, a late or
-out-of-order change inserts its version and closes the earlier one exactly as
-a batch run would.  Winning deletes are stored in SCD 1 as tombstones and
-hidden when reading, so a bucket whose keys are all deleted is still
-overwritten.  No watermark is used: late changes must never be discarded.
+Each micro-batch (``foreachBatch``) stores its own accepted changes, one per key and sequence, as a run of its
+own.  Every ``fan_in`` runs are merged into one, ``fan_in`` of those into a larger one, and so on, so a change is
+rewritten once per size of run and a batch reads no more of the past than the runs it merges.  Both tables are read
+from the few runs that are left: merging is a maximum per key and sequence, so a late or out-of-order change
+closes and opens versions exactly as a batch run over all changes would.  No watermark is used: late changes must never be discarded.
+
+Which runs are merged follows from the batch's number alone.  A replayed batch therefore writes the same
+run again and changes nothing.  Runs that a later one has taken in stay in place and are not read any more.
 """
 
 from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from lakeforge.operators.cdc import (DELETE, ChangeSpec, accepted_changes, resolve_changes,
-                                     scd1, scd2)
+from lakeforge.operators.cdc import ChangeSpec, accepted_changes, resolve_changes, scd1, scd2
 from lakeforge.streaming.ingest import run_available_now
 
-KEY_BUCKET = "_key_bucket"
-BATCH = "_batch_id"
+MARKS = 16
 
 
 @dataclass(frozen=True)
 class ScdStore:
-    log: str
-    scd1: str
-    scd2: str
-    checkpoint: str
-
-
-def key_bucket(key: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(key)), F.lit(buckets)).cast("int")
-
-
-def _dynamic_overwrite(df: DataFrame, path: str, *parts: str) -> None:
-    """Overwrites only the partitions present in ``df``; rows are first
-    clustered by partition value so each partition gets one file per task
-    rather than one per task and value."""
-    (df.repartition(*parts).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy(*parts).parquet(path))
-
-
-def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: ChangeSpec,
-                store: ScdStore, buckets: int) -> None:
-    changes = (accepted_changes(batch, spec)
-               .withColumn(KEY_BUCKET, key_bucket(spec.key, buckets))
-               .withColumn(BATCH, F.lit(batch_id).cast("long")))
-    _dynamic_overwrite(changes, store.log, KEY_BUCKET, BATCH)
-    logged = changes.schema
-    touched = [r[0] for r in spark.read.schema(logged).parquet(store.log)
-               .where(F.col(BATCH) == batch_id).select(KEY_BUCKET).distinct().collect()]
-    if not touched:
-        return
-    history = spark.read.schema(logged).parquet(store.log).where(F.col(KEY_BUCKET).isin(touched)).drop(BATCH)
-    merged = resolve_changes(history, spec)
-    current = scd1(merged, spec, keep_deletes=True).withColumn(
-        KEY_BUCKET, key_bucket(spec.key, buckets))
-    _dynamic_overwrite(current, store.scd1, KEY_BUCKET)
-    versions = scd2(merged, spec).withColumn(KEY_BUCKET, key_bucket(spec.key, buckets))
-    _dynamic_overwrite(versions, store.scd2, KEY_BUCKET)
-
-
-def _store_buckets(spark: SparkSession, store: ScdStore, requested: int | None) -> int:
-    from pyspark.errors import AnalysisException
-    location = f"{store.checkpoint}/_key_buckets"
-    try:
-        saved = spark.read.text(location).first()
-    except AnalysisException:
-        saved = None
-    if saved is not None:
-        return int(saved[0])
-    count = requested or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    spark.createDataFrame([(str(count),)], "value string").coalesce(1) \
-        .write.mode("overwrite").text(location)
-    return count
-
-
-def maintain_scd_tables(spark: SparkSession, feed_stream: DataFrame, spec: ChangeSpec,
-                        store: ScdStore, buckets: int | None = None) -> None:
-    """Processes all pending changes of ``feed_stream`` into both targets.
-
-    ``buckets`` (key buckets of the log and targets) defaults to the
-    session's shuffle partition count, so it grows with the cluster.  The
-    count is saved beside the checkpoint on first use and reused afterwards,
-    since every row of a store must keep its bucket.
+    """Where a change stream's runs, the number of finished batches and the stream's checkpoint lie.
+
+    ``fan_in`` must stay the same for as long as the store is used.
     """
-    buckets = _store_buckets(spark, store, buckets)
+
+    root: str
+    fan_in: int = 8
+
+    @property
+    def checkpoint(self) -> str:
+        return f"{self.root}/checkpoint"
+
+    def run(self, start: int, end: int) -> str:
+        return f"{self.root}/changes/batches-{start}-{end}"
+
+
+def live_runs(batches: int, fan_in: int) -> list[tuple[int, int]]:
+    """``(start, end)`` of the runs that hold the first ``batches`` batches, the largest ones first."""
+    runs, start = [], 0
+    while start < batches:
+        size = 1
+        while start + size * fan_in <= batches:
+            size *= fan_in
+        runs.append((start, start + size))
+        start += size
+    return runs
+
+
+def apply_batch(spark: SparkSession, batch: DataFrame, batch_id: int, spec: ChangeSpec, store: ScdStore) -> None:
+    changes = accepted_changes(batch, spec)
+    start, end = live_runs(batch_id + 1, store.fan_in)[-1]
+    taken_in = [store.run(*run) for run in live_runs(batch_id, store.fan_in) if run[0] >= start]
+    if taken_in:
+        older = spark.read.schema(changes.schema).parquet(*taken_in)
+        changes = resolve_changes(changes.unionByName(older), spec)
+    changes.write.mode("overwrite").parquet(store.run(start, end))
+    # marks are written in turn: while one is replaced, the one before it still tells a finished state
+    (spark.createDataFrame([(end,)], "batches long").coalesce(1)
+          .write.mode("overwrite").parquet(f"{store.root}/marks/mark={batch_id % MARKS}"))
+
+
+def maintain_scd_tables(spark: SparkSession, feed_stream: DataFrame, spec: ChangeSpec, store: ScdStore) -> None:
+    """Takes all pending changes of ``feed_stream`` into the store."""
 
     def batch_fn(batch: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, batch, batch_id, spec, store, buckets)
+        apply_batch(spark, batch, batch_id, spec, store)
 
-    run_available_now(feed_stream, store.scd1, store.checkpoint, batch_fn=batch_fn)
+    run_available_now(feed_stream, store.root, store.checkpoint, batch_fn=batch_fn)
+
+
+def stored_changes(spark: SparkSession, store: ScdStore, spec: ChangeSpec) -> DataFrame | None:
+    """One change per key and sequence over all finished batches; None before the first one."""
+    try:
+        batches = spark.read.schema("batches long").parquet(f"{store.root}/marks").agg(F.max("batches")).first()[0]
+    except AnalysisException:
+        return None
+    runs = [store.run(*run) for run in live_runs(batches, store.fan_in)]
+    changes = spark.read.parquet(*runs)
+    return changes if len(runs) == 1 else resolve_changes(changes, spec)
 
 
 def read_scd1(spark: SparkSession, store: ScdStore, spec: ChangeSpec) -> DataFrame:
-    return (spark.read.parquet(store.scd1).where(~F.col(DELETE))
-            .select(spec.key, *spec.payload))
+    return scd1(_changes(spark, store, spec), spec)
 
 
 def read_scd2(spark: SparkSession, store: ScdStore, spec: ChangeSpec) -> DataFrame:
-    return spark.read.parquet(store.scd2).select(spec.key, *spec.payload,
-                                                 "valid_from", "valid_to")
+    return scd2(_changes(spark, store, spec), spec)
+
+
+def _changes(spark: SparkSession, store: ScdStore, spec: ChangeSpec) -> DataFrame:
+    changes = stored_changes(spark, store, spec)
+    if changes is None:
+        raise ValueError(f"no batch of changes has been stored in {store.root}")
+    return changes

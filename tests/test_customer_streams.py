@@ -1,12 +1,13 @@
 import os
-import uuid
 
+import pytest
+from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
+from lakeforge.operators.cdc import ChangeSpec
 from lakeforge.plans import customers
-from lakeforge.session import work_root
-from lakeforge.streaming import cdc_stream
-from lakeforge.streaming.cdc_stream import ScdStore, maintain_scd_tables, read_scd1, read_scd2
+from lakeforge.session import fresh_path
+from lakeforge.streaming.cdc_stream import ScdStore, apply_batch, live_runs, maintain_scd_tables, read_scd1, read_scd2
 from lakeforge.streaming.ingest import file_stream
 from tests.support import assert_same, duck
 
@@ -26,25 +27,58 @@ def test_refresh_returns_scd1(spark, sf001):
                 customers.CUSTOMER_SCD1_SQL)
 
 
-def test_out_of_order_batches_and_replay(spark, sf001):
-    """Files arrive newest part first, one run each; then a batch is replayed."""
-    root = f"{work_root(spark)}/test-{uuid.uuid4().hex[:8]}"
-    feed = spark.read.parquet(os.path.join(sf001, "customer_feed.parquet"))
-    part = F.pmod(F.xxhash64("id", "operation_date"), F.lit(3))
-    store = ScdStore(f"{root}/log", f"{root}/scd1", f"{root}/scd2", f"{root}/ck")
-    for i in (2, 1, 0):
+def test_live_runs():
+    assert live_runs(0, 2) == []
+    for fan_in in (2, 3, 8):
+        for n in range(1, 70):
+            runs = live_runs(n, fan_in)
+            assert [b for start, end in runs for b in range(start, end)] == list(range(n))
+            before = live_runs(n - 1, fan_in)
+            assert runs[:-1] == before[:len(runs) - 1]  # a batch writes one run and keeps the others
+
+
+@pytest.mark.parametrize("fan_in", [2, 8])
+def test_out_of_order_batches_and_replay(spark, sf0001, fan_in):
+    """Files arrive newest part first, one run each; then batches are replayed, one that merged runs among them."""
+    root = fresh_path(spark, "scd-replay")
+    feed = spark.read.parquet(os.path.join(sf0001, "customer_feed.parquet"))
+    part = F.pmod(F.xxhash64("id", "operation_date"), F.lit(5))
+    store = ScdStore(f"{root}/store", fan_in)
+    for i in (4, 3, 2, 1, 0):
         feed.where(part == i).write.parquet(f"{root}/in/part={i}")
         stream = file_stream(spark, f"{root}/in", "parquet", feed.schema)
-        maintain_scd_tables(spark, customers.clean_feed(stream), customers.CUSTOMER_SPEC, store, 8)
-    batch = customers.clean_feed(spark.read.parquet(f"{root}/in/part=2"))
-    cdc_stream.apply_batch(spark, batch, 0, customers.CUSTOMER_SPEC, store, 8)
-    con = duck(sf001)
+        maintain_scd_tables(spark, customers.clean_feed(stream), customers.CUSTOMER_SPEC, store)
+    for batch_id in (0, 3):
+        batch = customers.clean_feed(spark.read.parquet(f"{root}/in/part={4 - batch_id}"))
+        apply_batch(spark, batch, batch_id, customers.CUSTOMER_SPEC, store)
+    con = duck(sf0001)
     assert_same(read_scd2(spark, store, customers.CUSTOMER_SPEC), con, customers.CUSTOMER_SCD2_SQL)
     assert_same(read_scd1(spark, store, customers.CUSTOMER_SPEC), con, customers.CUSTOMER_SCD1_SQL)
 
 
+def test_a_batch_reads_only_the_runs_it_merges(spark):
+    store = ScdStore(fresh_path(spark, "scd-reads"), fan_in=2)
+    schema = "id string, name string, operation string, operation_date string"
+    spec = ChangeSpec(key="id", payload=("name",))
+    for i in range(4):
+        batch = spark.createDataFrame([("a", f"n{i}", "UPDATE", f"01-0{4 - i}-2022 00:00:00")], schema)
+        apply_batch(spark, batch, i, spec, store)
+    with pytest.raises(AnalysisException):
+        spark.read.parquet(store.run(2, 4))  # the fourth batch merged all four into one
+    spark.createDataFrame([("a", "lost")], "id string, name string").write.mode("overwrite").parquet(store.run(0, 2))
+    apply_batch(spark, spark.createDataFrame([("b", "x", "UPDATE", "01-01-2022 00:00:00")], schema), 4, spec, store)
+    assert sorted(r["name"] for r in read_scd2(spark, store, spec).collect()) == ["n0", "n1", "n2", "n3", "x"]
+    assert sorted(r["name"] for r in read_scd1(spark, store, spec).collect()) == ["n0", "x"]
+
+
+def test_stream_resumes_from_its_root(spark, sf0001):
+    root = fresh_path(spark, "scd-resume")
+    first = customers.customer_scd_stream(spark, sf0001, root).count()
+    assert customers.customer_scd_stream(spark, sf0001, root).count() == first
+    assert spark.read.parquet(f"{root}/marks").count() == 1  # the second call found no new file
+
+
 def test_refresh_rerun_adds_nothing(spark, sf001):
-    from lakeforge.session import fresh_path
     root = fresh_path(spark, "cdc-rerun")
     first = customers.customer_cdc_refresh(spark, sf001, root).count()
     bronze = spark.read.parquet(f"{root}/bronze").count()
