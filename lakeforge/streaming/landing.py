@@ -11,7 +11,7 @@ in one row or one task.  Every line is parsed once into a VARIANT:
   when the JSON value fits the declared type - an integer for bigint, any
   number for double, a string for string; JSON null gives NULL;
 * ``_rescued_data`` keeps what does not fit: undeclared fields and misfit
-  values as a JSON object, numbers staying numbers, or the line itself when it
+  values as a JSON object, numbers written as they were (``5.0``, ``1e2``), or the line itself when it
   is no JSON object; it is NULL for a clean line.  No input value is lost.
 
 In the widening mode every field name seen so far becomes a column (text),
@@ -22,7 +22,7 @@ NULL for newer columns.
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -31,6 +31,9 @@ from pyspark.sql.types import StringType, StructField, StructType
 from lakeforge.streaming.ingest import file_stream, load_schema, run_available_now, save_schema
 
 RESCUED = "_rescued_data"
+FIELD = "field"  # metadata of an extra column: the JSON field that it holds
+STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.0-9eE]*+)'
+OPEN, CLOSE = "\ue000", "\ue001"  # private characters around the numbers of a line
 
 # JSON types that a declared type holds.
 _FITS = {
@@ -53,8 +56,35 @@ def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
 
 
 def _object_fields(line: Column) -> Column:
-    """The fields of a JSON object as a map of variants; NULL for any other line."""
-    return F.try_variant_get(F.try_parse_json(line), "$", "map<string,variant>")
+    """The fields of a JSON object as a map of variants; NULL for any other line.
+
+    The parser stops at the end of the first value.  Inside brackets, anything behind that is an error or a second value.
+    """
+    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))), "$", "array<map<string,variant>>")
+    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
+
+
+def _numbers_marked(line: Column) -> Column:
+    """The line with every number as a marked string: a parsed number would forget how it was written."""
+    marked = F.replace(F.regexp_replace(line, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}"), F.lit(OPEN + CLOSE), F.lit(""))
+    return F.regexp_replace(marked, f"{OPEN}([^{CLOSE}]*){CLOSE}", f'"{OPEN}$1"')
+
+
+def _numbers_back(text: Column) -> Column:
+    return F.regexp_replace(text, f'"?{OPEN}([-+.0-9eE]+)"?', "$1")
+
+
+def _left_over(line: Column, stored: Column) -> Column:
+    """The JSON text of the fields of ``line`` that are not among ``stored``."""
+    fields = F.map_filter(_object_fields(_numbers_marked(line)), lambda name, _: ~F.array_contains(stored, name))
+    return _numbers_back(F.to_json(fields))
+
+
+def _text_of(line: Column, value: Column, name: str) -> Column:
+    """A field as text: a string itself, anything else as it was written."""
+    written = F.try_variant_get(_object_fields(_numbers_marked(line))[name], "$", "string")
+    kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
+    return F.when(kind.isin("STRING", "VOID"), F.try_variant_get(value, "$", "string")).otherwise(_numbers_back(written))
 
 
 def _fits(value: Column, dtype: str) -> Column:
@@ -64,17 +94,20 @@ def _fits(value: Column, dtype: str) -> Column:
 
 
 def parse_declared(lines: DataFrame, declared: Sequence[tuple[str, str]],
-                   extra_text_fields: Sequence[str] = (), line_col: str = "line") -> DataFrame:
-    """Typed declared columns, extra text columns and ``_rescued_data`` per line."""
+                   extra_fields: Mapping[str, str] | None = None, line_col: str = "line") -> DataFrame:
+    """Typed declared columns, a text column per extra field and ``_rescued_data`` per line.
+
+    ``extra_fields`` gives the column of each extra field.
+    """
+    extra_fields = extra_fields or {}
     parsed = lines.withColumn("_fields", _object_fields(F.col(line_col)))
     fields = F.col("_fields")
     fits = {n: _fits(fields[n], t) for n, t in declared}
     cols = [F.when(fits[n], F.try_variant_get(fields[n], "$", t)).alias(n) for n, t in declared]
-    cols += [F.try_variant_get(fields[n], "$", "string").alias(n) for n in extra_text_fields]
-    stored = F.array_compact(F.array(*[F.when(fits[n], F.lit(n)) for n, _ in declared],
-                                     *[F.lit(n) for n in extra_text_fields]))
-    left_over = F.map_filter(fields, lambda name, _: ~F.array_contains(stored, name))
-    rescued = F.when(fields.isNull(), F.col(line_col)).when(F.size(left_over) > 0, F.to_json(left_over))
+    cols += [_text_of(F.col(line_col), fields[n], n).alias(column) for n, column in extra_fields.items()]
+    stored = F.array_compact(F.array(*[F.when(fits[n], F.lit(n)) for n, _ in declared], *map(F.lit, extra_fields)))
+    rescued = F.when(fields.isNull(), F.col(line_col)).when(
+        F.size(F.array_except(F.map_keys(fields), stored)) > 0, _left_over(F.col(line_col), stored))
     others = [c for c in lines.columns if c != line_col]
     return parsed.select(*cols, rescued.alias(RESCUED), *others)
 
@@ -86,7 +119,8 @@ def landing_stream(spark: SparkSession, source: str, named_folders: bool = False
     """
     schema = "value string, file_name string" if named_folders else "value string"
     name = "file_name" if named_folders else "_metadata.file_path"
-    return file_stream(spark, source, "text", schema).select(
+    # only a newline ends a line: by default a carriage return inside one would too
+    return file_stream(spark, source, "text", schema, {"lineSep": "\n"}).select(
         F.col("value").alias("line"), F.col(name).alias("file_name"),
         F.col("_metadata.file_block_start").alias("_split"))
 
@@ -142,17 +176,17 @@ def ingest_landing_widening(spark: SparkSession, source: str, target: str, check
     """Ingest that adds a text column for every new top-level field it meets.
 
     The field names of each micro-batch join the saved list of extra fields, and the batch is written
-    with every known extra column.  A field whose name differs from a column's only in case can't be a
-    column beside it and stays in ``_rescued_data``.  More than ``max_fields`` names in a batch mean
+    with every known extra column.  A field whose name differs from a column's only in case gets a column with
+    a number behind its name: ``Id`` beside ``id`` is ``Id_2``.  More than ``max_fields`` names in a batch mean
     that names carry data, which no table can be wide enough for: the run fails and stores nothing of it.
     """
     names = [n for n, _ in declared]
     tail = [RESCUED, "source_file", "line_no"]
     location = f"{checkpoint}/_fields"
 
-    def saved_extras() -> list[str]:
+    def saved_extras() -> dict[str, str]:
         saved = load_schema(spark, location)
-        return [f.name for f in saved.fields] if saved else []
+        return {f.metadata.get(FIELD, f.name): f.name for f in saved.fields} if saved else {}
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         extras = saved_extras()
@@ -160,19 +194,21 @@ def ingest_landing_widening(spark: SparkSession, source: str, target: str, check
                      .distinct().limit(max_fields + 1).collect())
         if len(seen) > max_fields:
             raise ValueError(f"landing lines have more than {max_fields} different field names")
-        taken = {n.lower() for n in (*names, *extras, *tail, "batch")}
-        for name in sorted(r["name"] for r in seen):
-            if name.lower() not in taken:
-                extras.append(name)
-                taken.add(name.lower())
-        save_schema(spark, StructType([StructField(e, StringType()) for e in extras]), location)
+        taken = {n.lower() for n in (*names, *extras.values(), *tail, "batch")}
+        for name in sorted({r["name"] for r in seen} - {*names, *extras}):
+            column, n = name, 2
+            while column.lower() in taken:
+                column, n = f"{name}_{n}", n + 1
+            extras[name] = column
+            taken.add(column.lower())
+        save_schema(spark, StructType([StructField(c, StringType(), True, {FIELD: f}) for f, c in extras.items()]), location)
         numbered = number_lines(spark, batch, f"{checkpoint}/_staging/batch={batch_id}")
         parsed = parse_declared(numbered.withColumnRenamed("file_name", "source_file"), declared, extras)
         # One folder per batch id, overwritten: a replayed batch rewrites itself.
-        (parsed.select(*names, *map(_column, extras), *tail)
+        (parsed.select(*names, *map(_column, extras.values()), *tail)
                .write.mode("overwrite").parquet(f"{target}/batch={batch_id}"))
 
     run_available_now(landing_stream(spark, source, named_folders), target, checkpoint, batch_fn=write_batch)
-    extras = saved_extras()
+    extras = saved_extras().values()
     table = spark.read.option("mergeSchema", "true").parquet(target)
     return table.select(*names, *map(_column, extras), *tail)
