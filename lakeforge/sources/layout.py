@@ -6,33 +6,31 @@ rows are unchanged (a multiset-preserving rewrite).
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-BITS = 10
+from lakeforge.sources.tables import written
 
+BITS = 8
 
-def _rank_bits(df: DataFrame, col: str, bits: int) -> DataFrame:
-    """Adds ``_z_<col>``: the column mapped onto 0 .. 2^bits-1 preserving order.
 
-    Text is first read as the big-endian number of its first seven bytes.
-    The value is scaled between the column's minimum and maximum (one small
-    aggregate); NULL maps to 0.
-    """
-    if dict(df.dtypes)[col] == "string":
-        key = F.conv(F.hex(F.substring(F.col(col), 1, 7)), 16, 10).cast("decimal(20,0)").cast("double")
-    else:
-        key = F.col(col).cast("double")
-    coded = df.withColumn(f"_z_{col}", key)
-    lo, hi = coded.agg(F.min(f"_z_{col}"), F.max(f"_z_{col}")).first()
-    buckets = (1 << bits) - 1
-    if lo is None or hi == lo:
-        scaled = F.lit(0)
-    else:
-        scaled = F.floor((F.col(f"_z_{col}") - F.lit(lo)) * buckets / F.lit(hi - lo))
-    return coded.withColumn(f"_z_{col}", F.coalesce(scaled.cast("long"), F.lit(0).cast("long")))
+def _quantiles(column: str, count: int) -> Column:
+    """``count`` values that cut the rows into parts of equal size; a frequent value is among them several times."""
+    ordered = F.sort_array(F.collect_list(column))
+    return F.array_compact(F.transform(
+        F.sequence(F.lit(1), F.lit(count)), lambda i: F.get(ordered, F.floor(i * F.size(ordered) / (count + 1)).cast("int"))))
+
+
+def _rank(value: Column, bounds: Column, bits: int) -> Column:
+    """The place of ``value`` among fewer than 2^bits ``bounds``, amid those that equal it; 0 for NULL."""
+    steps = F.array(*[F.lit(1 << b) for b in reversed(range(bits))])
+
+    def passed(ends: Callable[[Column], Column]) -> Column:  # binary search
+        return F.aggregate(steps, F.lit(0), lambda at, step: at + F.when(ends(F.get(bounds, at + step - 1)), step).otherwise(0))
+
+    return F.shiftright(passed(lambda bound: bound < value) + passed(lambda bound: bound <= value), 1)
 
 
 def interleave(cols: Sequence[str], bits: int = BITS):
@@ -49,22 +47,28 @@ def interleave(cols: Sequence[str], bits: int = BITS):
 
 def cluster_rewrite(df: DataFrame, path: str, columns: Sequence[str],
                     files: int | None = None, bits: int = BITS,
-                    rows_per_file: int = 2_000_000, min_files: int = 8) -> None:
+                    rows_per_file: int = 2_000_000, min_files: int = 8, sample_rows: int = 100_000) -> None:
     """Rewrites ``df`` at ``path`` clustered on ``columns`` (Z-order).
 
-    Rows are range-partitioned on the interleaved code (``files`` ranges, by
-    default one per ``rows_per_file`` rows) and sorted within each file, so every file covers a narrow range of each clustering column and
-    Parquet min/max statistics let filters on any of them skip files.
+    Each column's values are ranked among its quantiles, taken from about ``sample_rows`` rows, so text with a
+    long common beginning and skewed numbers spread as well as any other.  Rows are range-partitioned on the interleaved
+    ranks (``files`` ranges, by default one per ``rows_per_file`` rows) and sorted within each file, so every file
+    covers a narrow range of each clustering column and Parquet min/max statistics let filters on any of them skip files.
+    Rows of equal ranks are dealt on by the columns' values, then by a hash of the row, so a frequent value
+    fills as many files as it needs.
     """
+    rows = df.count()
     if files is None:
-        files = max(min_files, -(-df.count() // rows_per_file))
-    coded = df
+        files = max(min_files, -(-rows // rows_per_file))
+    sample = df.select(*columns) if rows <= sample_rows else df.select(*columns).sample(sample_rows / rows, seed=1)
+    bounds = written(sample.agg(*[_quantiles(c, (1 << bits) - 1).alias(f"_bounds_{c}") for c in columns]), "cluster-bounds")
+    coded = df.join(F.broadcast(bounds))  # one row
     for c in columns:
-        coded = _rank_bits(coded, c, bits)
-    coded = coded.withColumn("_z", interleave(columns, bits))
-    (coded.repartitionByRange(files, "_z").sortWithinPartitions("_z", *columns)
-          .drop("_z", *[f"_z_{c}" for c in columns])
-          .write.mode("errorifexists").parquet(path))
+        coded = coded.withColumn(f"_z_{c}", _rank(F.col(c), F.col(f"_bounds_{c}"), bits))
+    hashed = [c for c, dtype in df.dtypes if "map<" not in dtype and "variant" not in dtype]
+    coded = coded.withColumn("_z", interleave(columns, bits)).withColumn("_row", F.xxhash64(*hashed)).select(*df.columns, "_z", "_row")
+    (coded.repartitionByRange(files, "_z", *columns, "_row").sortWithinPartitions("_z", *columns)
+          .drop("_z", "_row").write.mode("errorifexists").parquet(path))
 
 
 def compact_rewrite(df: DataFrame, path: str, max_records_per_file: int = 1_000_000,

@@ -35,3 +35,23 @@ def test_numeric_clustering_narrows_file_ranges(spark):
         (F.max("a") - F.min("a")).alias("sa"), (F.max("b") - F.min("b")).alias("sb"))
     avg = spans.agg(F.avg("sa"), F.avg("sb")).first()
     assert avg[0] < 0.75 * 1998 and avg[1] < 0.75 * 1998
+
+
+def test_text_clusters_behind_a_common_prefix_and_a_frequent_value_spreads(spark):
+    number = F.pmod(F.xxhash64("id"), F.lit(1000))
+    rows = spark.range(40_000).select(
+        "id", F.format_string("warehouse/region/shelf-%05d", number).alias("code"),
+        F.when(F.col("id") % 4 == 0, "hot").otherwise(F.concat(F.lit("value-"), F.col("id") % 700)).alias("tag"),
+        F.when(F.col("id") % 3 > 0, F.timestamp_seconds(F.col("id") * 60)).alias("at"))
+    out = fresh_path(spark, "clustered-text")
+    cluster_rewrite(rows, out, ["code", "tag"], files=16, sample_rows=5_000)
+    back = spark.read.parquet(out)
+    assert back.exceptAll(rows).count() == 0 and rows.exceptAll(back).count() == 0
+    files = back.groupBy(F.input_file_name()).agg(
+        F.count("*").alias("n"), F.countDistinct("code").alias("codes"), F.count_if(F.col("tag") == "hot").alias("hot")).collect()
+    assert max(f["n"] for f in files) < 2 * 40_000 / 16
+    assert sum(f["codes"] for f in files) / len(files) < 500
+    assert 2 <= sum(f["hot"] > 0 for f in files) < len(files)
+    single = fresh_path(spark, "clustered-time")
+    cluster_rewrite(rows.withColumn("same", F.lit("x")), single, ["same", "at"], files=4)
+    assert max(r["count"] for r in spark.read.parquet(single).groupBy(F.input_file_name()).count().collect()) < 20_000
