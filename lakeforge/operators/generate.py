@@ -13,18 +13,19 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.functions.json_schema import resolve_schema
 from lakeforge.operators.joins import positional_join
 
 DAY_SECONDS = 86_400
 
 
-def uniform(seed: int, salt: str, id_col: str = "id") -> Column:
+def uniform(seed: int, salt: str | Column, id_col: str = "id") -> Column:
     """A uniform double in [0, 1) from (seed, salt, id)."""
     h = F.xxhash64(F.lit(seed), F.lit(salt), F.col(id_col))
     return h.bitwiseAND(F.lit((1 << 53) - 1)) / F.lit(float(1 << 53))
 
 
-def pick(values: Sequence, seed: int, salt: str, id_col: str = "id") -> Column:
+def pick(values: Sequence, seed: int, salt: str | Column, id_col: str = "id") -> Column:
     """One element of ``values``, uniformly."""
     arr = F.array(*[F.lit(v) for v in values])
     idx = (F.floor(uniform(seed, salt, id_col) * len(values)) + 1).cast("int")
@@ -47,7 +48,7 @@ def weighted(choices: Mapping[str | None, float], seed: int, salt: str,
     return last if out is None else out.otherwise(last)
 
 
-def integer_between(lo: int, hi: int, seed: int, salt: str, id_col: str = "id") -> Column:
+def integer_between(lo: int, hi: int, seed: int, salt: str | Column, id_col: str = "id") -> Column:
     """A uniform integer in [lo, hi], both ends included."""
     return (F.lit(lo) + F.floor(uniform(seed, salt, id_col) * (hi - lo + 1))).cast("long")
 
@@ -65,8 +66,8 @@ SYLLABLES = ("ka", "lo", "mi", "ren", "tha", "vel", "dor", "sa", "quin", "bri",
 CHANGE_TIME_FORMAT = "MM-dd-yyyy HH:mm:ss"
 
 
-def _word(seed: int, salt: str, parts: int = 2) -> Column:
-    return F.initcap(F.concat(*[pick(SYLLABLES, seed, f"{salt}{i}") for i in range(parts)]))
+def _word(seed: int, salt: str | Column, parts: int = 2) -> Column:
+    return F.initcap(F.concat(*[pick(SYLLABLES, seed, F.concat(F.lit(salt), F.lit(str(i)))) for i in range(parts)]))
 
 
 def customer_changes(spark: SparkSession, rows: int, customers: int, seed: int = 1,
@@ -114,7 +115,7 @@ def transaction_changes(spark: SparkSession, customers_df: DataFrame, rows: int,
 
 # --- Records shaped by a JSON Schema ---------------------------------------------
 
-def _time_text(seed: int, name: str) -> Column:
+def _time_text(seed: int, name: str | Column) -> Column:
     """An ISO ``yyyy-MM-ddTHH:mm:ssZ`` time from ten years back to thirty ahead."""
     now = F.unix_seconds(F.current_timestamp())
     lo, span = now - 10 * 365 * DAY_SECONDS, 40 * 365 * DAY_SECONDS
@@ -122,7 +123,7 @@ def _time_text(seed: int, name: str) -> Column:
     return F.date_format(F.to_utc_timestamp(ts, F.current_timezone()), "yyyy-MM-dd'T'HH:mm:ss'Z'")
 
 
-def property_column(name: str, spec: Mapping, seed: int,
+def property_column(name: str | Column, spec: Mapping, seed: int, most_items: int = 3,
                     default_bounds: tuple[int, int] = (-10_000, 99_999)) -> Column | None:
     """The generator expression of one JSON Schema property, or None if the
     property has no usable type (e.g. an unresolved external reference)."""
@@ -144,40 +145,32 @@ def property_column(name: str, spec: Mapping, seed: int,
     if kind == "string":
         return _word(seed, name, 3)
     if kind == "array":
-        item = property_column(f"{name}_item", spec.get("items", {}), seed)
-        if item is None:
-            return None
         lo = int(spec.get("minItems", 0))
-        hi = int(spec.get("maxItems", max(lo, 3)))
-        count = integer_between(lo, hi, seed, f"{name}_n")
-        items = [F.when(F.lit(i) < count, property_column(f"{name}_{i}", spec.get("items", {}), seed))
-                 for i in range(hi)]
-        return F.filter(F.array(*items), lambda x: x.isNotNull())
+        hi = int(spec.get("maxItems", max(lo, most_items)))
+        count = integer_between(lo, hi, seed, F.concat(F.lit(name), F.lit("_n"))).cast("int")
+        if property_column(name, spec.get("items", {}), seed, most_items) is None:
+            return None
+        places = F.slice(F.sequence(F.lit(1), F.greatest(count, F.lit(1))), F.lit(1), count)
+        return F.transform(places, lambda i: property_column(
+            F.concat(F.lit(name), F.lit("_"), i.cast("string")), spec.get("items", {}), seed, most_items))
     return None
 
 
-def resolve_all_of(spec: Mapping) -> dict:
-    """Merges an ``allOf`` list into one property spec (later parts win)."""
-    merged = {k: v for k, v in spec.items() if k != "allOf"}
-    for part in spec.get("allOf", []):
-        merged.update(resolve_all_of(part))
-    return merged
-
-
 def records_from_schema(spark: SparkSession, schema: Mapping, rows: int, first_id: int = 0,
-                        seed: int = 1, now_fields: Sequence[str] = ("date",)) -> DataFrame:
+                        seed: int = 1, now_fields: Sequence[str] = ("date",),
+                        schemas: Mapping[str, Mapping] | None = None, most_items: int = 3) -> DataFrame:
     """``rows`` records following a JSON Schema object's properties.
 
     Enums pick uniformly; integers respect ``minimum``/``maximum`` (both
     inclusive); numbers are two-decimal values; date-time strings are ISO
-    text; arrays hold ``minItems``..``maxItems`` items.  ``id`` continues from
+    text; arrays hold ``minItems``..``maxItems`` items, without ``maxItems`` up to ``most_items`` or ``minItems``.
+    Properties inherited through ``$ref`` and ``allOf`` come from ``schemas``, documents by name.  ``id`` continues from
     ``first_id`` so consecutive batches never reuse an id; ``now_fields`` get
     the generation time.
     """
     base = spark.range(first_id, first_id + rows)
     cols = []
-    for name, raw in schema.get("properties", {}).items():
-        spec = resolve_all_of(raw)
+    for name, spec in resolve_schema(schema, schemas).get("properties", {}).items():
         if name == "id":
             cols.append(F.col("id").cast("string").alias("id"))
             continue
@@ -185,7 +178,7 @@ def records_from_schema(spark: SparkSession, schema: Mapping, rows: int, first_i
             cols.append(F.date_format(F.to_utc_timestamp(F.current_timestamp(), F.current_timezone()),
                                       "yyyy-MM-dd'T'HH:mm:ss'Z'").alias(name))
             continue
-        expr = property_column(name, spec, seed)
+        expr = property_column(name, spec, seed, most_items)
         if expr is not None:
             cols.append(expr.alias(name))
     return base.select(*cols)

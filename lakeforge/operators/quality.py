@@ -20,9 +20,11 @@ from __future__ import annotations
 from collections.abc import Iterable, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from lakeforge.sources.tables import written
+
 ACTIONS = ("warn", "drop", "fail")
 FAILED_RULES = "failed_rules"
 
@@ -83,6 +85,14 @@ def keeps(rules: Sequence[Rule], column: str = FAILED_RULES) -> Column:
     return F.size(F.array_intersect(F.col(column), names)) == 0
 
 
+METRICS_SCHEMA = "rule string, action string, passed_records long, failed_records long, output_records long"
+
+
+def _counters(rules: Sequence[Rule], column: str) -> list[Column]:
+    failed = [F.count_if(F.array_contains(F.col(column), r.name)).alias(f"f{i}") for i, r in enumerate(rules)]
+    return [*failed, F.count(F.lit(1)).alias("n"), F.count_if(keeps(rules, column)).alias("out")]
+
+
 def rule_metrics(flagged: DataFrame, rules: Sequence[Rule],
                  column: str = FAILED_RULES) -> DataFrame:
     """One row per rule: rule, action, passed_records, failed_records,
@@ -91,19 +101,26 @@ def rule_metrics(flagged: DataFrame, rules: Sequence[Rule],
     A single aggregation over the flagged rows; its partial form runs per
     partition, so the result is a handful of counters however large the input.
     """
-    aggs = []
-    for i, r in enumerate(rules):
-        aggs.append(F.count_if(F.array_contains(F.col(column), r.name)).alias(f"f{i}"))
-    aggs.append(F.count(F.lit(1)).alias("_n"))
-    aggs.append(F.count_if(keeps(rules, column)).alias("_out"))
-    totals = flagged.agg(*aggs)
     rows = F.array(*[
         F.struct(F.lit(r.name).alias("rule"), F.lit(r.action).alias("action"),
-                 (F.col("_n") - F.col(f"f{i}")).alias("passed_records"),
+                 (F.col("n") - F.col(f"f{i}")).alias("passed_records"),
                  F.col(f"f{i}").alias("failed_records"),
-                 F.col("_out").alias("output_records"))
+                 F.col("out").alias("output_records"))
         for i, r in enumerate(rules)])
-    return totals.select(F.inline(rows))
+    return flagged.agg(*_counters(rules, column)).select(F.inline(rows))
+
+
+def stored_with_metrics(flagged: DataFrame, rules: Sequence[Rule], name: str,
+                        column: str = FAILED_RULES) -> tuple[DataFrame, DataFrame]:
+    """The flagged rows stored once, and their ``rule_metrics``, counted while they are written.
+
+    Nothing is published yet: a caller can look at the metrics first and derive its tables from the stored rows.
+    """
+    seen = Observation()
+    stored = written(flagged.observe(seen, *_counters(rules, column)), name)
+    counts = seen.get
+    rows = [(r.name, r.action, counts["n"] - counts[f"f{i}"], counts[f"f{i}"], counts["out"]) for i, r in enumerate(rules)]
+    return stored, flagged.sparkSession.createDataFrame(rows, METRICS_SCHEMA)
 
 
 def raise_on_failures(metrics: DataFrame, dataset: str = "dataset") -> None:
@@ -154,11 +171,6 @@ def all_pass(rules: Sequence[Rule]) -> Column:
     return cond
 
 
-def expect_warn(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
-    """All rows kept; violations only show in ``rule_metrics``."""
-    return df
-
-
 def expect_drop(df: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Rows meeting every drop rule (warn rules only count)."""
     drops = [r for r in rules if r.action == "drop"]

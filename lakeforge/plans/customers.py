@@ -8,7 +8,7 @@ versions only email and address changes.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from lakeforge.operators.cdc import DELETE, ChangeSpec, accepted_changes, scd1, scd2, scd2_tracked
@@ -94,6 +94,33 @@ def customer_erasure(spark: SparkSession, data: str) -> DataFrame:
     return erase_departed(_feed(spark, data), read_table(spark, data, "transaction_feed"))[1]
 
 
+def table_changes(versions: DataFrame, spec: ChangeSpec, start: str, end: str) -> DataFrame:
+    """What turns the table as it was at ``start`` into the table at ``end`` (UTC): inserts, deletes and updates.
+
+    ``versions`` is an SCD 2 history, which holds one version of a key at any time.  An update gives two rows,
+    its values before and after.  Keys with equal values at both times give none, whatever happened in between.
+    """
+    def at(moment: str) -> Column:
+        time = F.lit(f"{moment} UTC").cast("timestamp")
+        valid = (F.col("valid_from") <= time) & (F.col("valid_to").isNull() | (F.col("valid_to") > time))
+        return F.max(F.when(valid, F.struct(*spec.payload)))
+
+    def row(change: str, values: str) -> Column:
+        return F.struct(F.lit(change).alias("change_type"), F.col(values).alias("of"))
+
+    before, after = F.col("before"), F.col("after")
+    changes = (F.when(before.isNull(), F.array(row("insert", "after"))).when(after.isNull(), F.array(row("delete", "before")))
+               .otherwise(F.array(row("update_preimage", "before"), row("update_postimage", "after"))))
+    return (versions.groupBy(spec.key).agg(at(start).alias("before"), at(end).alias("after"))
+            .where(~before.eqNullSafe(after)).select(spec.key, F.inline(changes))
+            .select(spec.key, "change_type", "of.*"))
+
+
+def customer_table_changes(spark: SparkSession, data: str) -> DataFrame:
+    """Changes of the customer table in January 2022, for consumers that keep a copy."""
+    return table_changes(customer_scd2(spark, data), CUSTOMER_SPEC, "2021-12-31 23:59:59", "2022-01-31 23:59:59")
+
+
 CUSTOMER_FEED_CLEAN_SQL = """
 SELECT address, email, id, firstname, lastname, operation, operation_date
 FROM customer_feed WHERE id IS NOT NULL AND operation IS NOT NULL
@@ -157,6 +184,18 @@ SELECT id,
 FROM v WHERE NOT is_del GROUP BY id, ver
 """
 
+CUSTOMER_TABLE_CHANGES_SQL = f"""
+WITH v AS ({CUSTOMER_SCD2_SQL}),
+a AS (SELECT * FROM v WHERE valid_from <= TIMESTAMP '2021-12-31 23:59:59' AND coalesce(valid_to > TIMESTAMP '2021-12-31 23:59:59', true)),
+b AS (SELECT * FROM v WHERE valid_from <= TIMESTAMP '2022-01-31 23:59:59' AND coalesce(valid_to > TIMESTAMP '2022-01-31 23:59:59', true)),
+changed AS (SELECT a.id FROM a JOIN b USING (id)
+            WHERE (a.firstname, a.lastname, a.email, a.address) IS DISTINCT FROM (b.firstname, b.lastname, b.email, b.address))
+SELECT id, 'insert' AS change_type, firstname, lastname, email, address FROM b WHERE id NOT IN (SELECT id FROM a)
+UNION ALL SELECT id, 'delete', firstname, lastname, email, address FROM a WHERE id NOT IN (SELECT id FROM b)
+UNION ALL SELECT id, 'update_preimage', firstname, lastname, email, address FROM a WHERE id IN (SELECT id FROM changed)
+UNION ALL SELECT id, 'update_postimage', firstname, lastname, email, address FROM b WHERE id IN (SELECT id FROM changed)
+"""
+
 CUSTOMER_TRANSACTIONS_CURRENT_SQL = f"""
 WITH a AS (SELECT *, operation = 'DELETE' AS is_del, try_strptime(operation_date, '%m-%d-%Y %H:%M:%S') AS seq
            FROM transaction_feed WHERE id IS NOT NULL AND operation IS NOT NULL),

@@ -15,12 +15,16 @@ micro-batches):
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import datetime as dt
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from lakeforge.functions.json_schema import resolve_schema, schema_breaches
 from lakeforge.operators.joins import lookup_join
-from lakeforge.operators.quality import (FAILED_RULES, QualityResult, Rule, apply_rules, broken_rules,
-                                         raise_on_failures)
+from lakeforge.operators.quality import (FAILED_RULES, QualityResult, Rule, apply_rules, broken_rules, flag_rows, keeps,
+                                         raise_on_failures, stored_with_metrics)
 from lakeforge.plans.runlog import Update, datasets_of_latest_update, record_run
 from lakeforge.sources.tables import read_table, stream_path, written
 
@@ -39,9 +43,8 @@ CLEANING_RULES = (
 def new_transactions(accounts: DataFrame, treatment_codes: DataFrame) -> DataFrame:
     """Account rows enriched with the matched treatment id.
 
-    The lookup is a fixed code table, so it is broadcast after a bounded size
-    check and the join needs no shuffle of the (large) account side.  Works on
-    a streaming ``accounts`` too: a stream-static join keeps no state.
+    Spark broadcasts the code table if its bytes allow it; the join then needs no shuffle of
+    the (large) account side.  Works on a streaming ``accounts`` too: a stream-static join keeps no state.
     """
     codes = treatment_codes.select(F.col("id").alias("accounting_treatment"))
     joined = lookup_join(accounts, codes,
@@ -53,8 +56,8 @@ def clean_new_transactions(joined: DataFrame) -> QualityResult:
     return apply_rules(joined, CLEANING_RULES)
 
 
-def expectation_metrics(result: QualityResult) -> DataFrame:
-    return result.metrics.select(
+def dataset_metrics(metrics: DataFrame) -> DataFrame:
+    return metrics.select(
         F.lit(CLEAN_DATASET).alias("dataset"), "rule", "action",
         "passed_records", "failed_records")
 
@@ -105,7 +108,7 @@ def loan_new_txs_quarantine(spark: SparkSession, data: str) -> DataFrame:
 def loan_expectation_metrics(spark: SparkSession, data: str) -> DataFrame:
     joined = new_transactions(read_table(spark, data, "loan_accounts"),
                               read_table(spark, data, "treatment_codes"))
-    return expectation_metrics(clean_new_transactions(joined))
+    return dataset_metrics(clean_new_transactions(joined).metrics)
 
 
 def loan_quarantine_by_rule(spark: SparkSession, data: str) -> DataFrame:
@@ -116,6 +119,68 @@ def loan_quarantine_by_rule(spark: SparkSession, data: str) -> DataFrame:
             .groupBy("rule", "country_code").agg(F.count("*").alias("quarantined_records")))
 
 
+def month_end_positions(accounts: DataFrame, month_ends: Sequence[dt.date]) -> DataFrame:
+    """Accounts and their total balance per month end and currency, each account by its latest snapshot so far.
+
+    Snapshots without a time written like 2022-01-31T00:00:00Z don't count.  Of equally late ones the greatest balance,
+    then currency, holds.  An account's snapshots are reduced to one per month end before they are shuffled.
+    """
+    written_right = F.col("date").rlike(r"^\d{4}-\d\d-\d\dT\d\d:\d\d:\d\dZ$") & F.try_to_timestamp(
+        "date", F.lit("yyyy-MM-dd'T'HH:mm:ss'Z'")).isNotNull()
+    snapshot = F.struct("date", "balance", "currency_code")  # such times sort as text
+
+    def latest(month_end: dt.date) -> Column:
+        return F.max(F.when(F.col("date") < f"{month_end + dt.timedelta(days=1)}T", snapshot))
+
+    positions = accounts.where(written_right).groupBy("id").agg(*[latest(m).alias(f"m{i}") for i, m in enumerate(month_ends)])
+    each = F.array(*[F.struct(F.lit(m).alias("month_end"), F.col(f"m{i}").alias("at")) for i, m in enumerate(month_ends)])
+    return (positions.select(F.inline(each)).where("at is not null")
+            .groupBy("month_end", F.col("at.currency_code").alias("currency_code"))
+            .agg(F.count("*").alias("accounts"), F.sum("at.balance").alias("total_balance")))
+
+
+def loan_month_end_balances(spark: SparkSession, data: str) -> DataFrame:
+    """The loan book at the ends of January, February and March 2022, per currency."""
+    month_ends = [dt.date(2022, 1, 31), dt.date(2022, 2, 28), dt.date(2022, 3, 31)]
+    return month_end_positions(read_table(spark, data, "loan_accounts"), month_ends)
+
+
+#: What every landed record has, and what an account adds to it.
+LANDING_SCHEMAS = {
+    "record.json": {
+        "type": "object", "required": ["id", "date"],
+        "properties": {"id": {"type": "string"}, "date": {"type": "string", "format": "date-time"}},
+    },
+    "account.json": {
+        "type": "object", "allOf": [{"$ref": "record.json"}],
+        "properties": {
+            "balance": {"type": "integer"}, "arrears_balance": {"type": "integer"}, "accounting_treatment_id": {"type": "integer"},
+            "rate": {"type": "number"}, "cost_center_code": {"type": "string"}, "customer_id": {"type": "string"},
+            "next_payment_date": {"type": "string", "format": "date-time"},
+            "status": {"type": "string", "enum": ["active", "cancelled", "cancelled_payout_agreed", "transactional", "other"]},
+        },
+    },
+}
+
+
+def landing_schema_check(spark: SparkSession, data: str) -> DataFrame:
+    """Every field of every landed account line that breaks the account schema."""
+    schema = resolve_schema(LANDING_SCHEMAS["account.json"], LANDING_SCHEMAS)
+    lines = read_table(spark, data, "landing_lines").dropDuplicates(["file_name", "line_no"])
+    return lines.select(F.col("file_name").alias("source_file"), "line_no", F.inline(schema_breaches(F.col("line"), schema)))
+
+
+LOAN_MONTH_END_BALANCES_SQL = """
+WITH m(month_end) AS (VALUES (DATE '2022-01-31'), (DATE '2022-02-28'), (DATE '2022-03-31')),
+s AS (SELECT *, try_strptime(date, '%Y-%m-%dT%H:%M:%SZ') AS taken FROM loan_accounts WHERE length(date) = 20),
+p AS (SELECT month_end, balance, currency_code, row_number() OVER (PARTITION BY month_end, id
+             ORDER BY taken DESC, balance DESC NULLS LAST, currency_code DESC NULLS LAST) AS rn
+      FROM s JOIN m ON taken < month_end + INTERVAL 1 DAY)
+SELECT month_end, currency_code, count(*) AS accounts, CAST(sum(balance) AS BIGINT) AS total_balance
+FROM p WHERE rn = 1 GROUP BY ALL
+"""
+
+
 def landing_outcomes(raw: DataFrame, treatment_codes: DataFrame) -> DataFrame:
     """How many landed lines of each file are clean, quarantined or without a known treatment code.
 
@@ -259,14 +324,20 @@ def start_history_ingest(spark: SparkSession, data: str, root: str):
 def clean_batch_writer(spark: SparkSession, root: str, treatment_codes: DataFrame):
     """``foreachBatch`` function writing the raw, clean and quarantine tables.
 
-    The fail rule is checked on the batch's metrics before any table is
-    written; each batch id owns one folder per table, overwritten on replay.
+    A batch is joined and checked once: its flagged rows are stored, and the rules counted on the way.  The fail
+    rule is looked at before any table is written; each batch id owns one folder per table, overwritten on replay.
     """
     def write(batch: DataFrame, batch_id: int) -> None:
-        result = clean_new_transactions(new_transactions(batch, treatment_codes))
-        metrics = written(expectation_metrics(result), "batch_metrics")
+        flagged = flag_rows(new_transactions(batch, treatment_codes), CLEANING_RULES)
+        stored, metrics = stored_with_metrics(flagged, CLEANING_RULES, "flagged_txs")
         raise_on_failures(metrics, CLEAN_DATASET)
-        for name, rows in (("raw_txs", batch), ("metrics", metrics), ("quarantine", result.quarantine), ("cleaned", result.clean)):
+        tables = {
+            "raw_txs": batch,
+            "metrics": dataset_metrics(metrics),
+            "quarantine": stored.where(F.size(FAILED_RULES) > 0),
+            "cleaned": stored.where(keeps(CLEANING_RULES)).drop(FAILED_RULES),
+        }
+        for name, rows in tables.items():
             rows.write.mode("overwrite").parquet(f"{root}/{name}/batch={batch_id}")
     return write
 

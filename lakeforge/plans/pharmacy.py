@@ -328,6 +328,31 @@ def diagnosis_code_distinct(spark: SparkSession, data: str) -> DataFrame:
                          distinct=True, empty_as_null=False).withColumnRenamed("codes", "diagnosis_codes")
 
 
+def clinical_report(receipts: DataFrame, diagnoses: DataFrame, billing: DataFrame, allergies: DataFrame,
+                    products: DataFrame) -> DataFrame:
+    """Every completed current sale with its last billed diagnosis codes and its patient's allergies at that time.
+
+    ``diagnoses`` has the joined codes per dispense and version.  A dispense's version is the greatest one billed with
+    any status; its codes are null if that one was not successful.  Sales are reduced to the allergies' distinct
+    descriptions before these are put in order.
+    """
+    key = ["rx_number", "dispense_number", "location_code"]
+    sales = receipts.where((F.col("valid_to_dttm") == F.lit(CURRENT).cast("timestamp_ntz")) & (F.col("source_name") == "SaleCompleted"))
+    last = billing.groupBy("dispense_code").agg(F.max("dispense_version").alias("dispense_version"))
+    billed = last.join(diagnoses, ["dispense_code", "dispense_version"], "left")
+    had = (resolve_description(receipts_with_allergies(sales, allergies), products)
+           .groupBy(*key).agg(F.sort_array(F.collect_set("resolved_description")).alias("allergies")))
+    return (sales.select(*key).distinct().withColumn("dispense_code", F.concat_ws("-", "rx_number", "dispense_number"))
+            .join(billed, "dispense_code", "left").join(had, key, "left")
+            .select(*key, "dispense_version", "diagnosis_codes", F.coalesce("allergies", F.array().cast("array<string>")).alias("allergies")))
+
+
+def dispense_clinical_report(spark: SparkSession, data: str) -> DataFrame:
+    receipts, billing, allergies, products = (
+        read_table(spark, data, name) for name in ("rx_receipts", "billing_outcomes", "allergy_history", "product_dim"))
+    return clinical_report(receipts, diagnosis_code_rollup(spark, data), billing, allergies.drop("rctl_load_dttm"), products)
+
+
 # --- Plain-SQL statements of the same results ------------------------------
 
 SOLD_SQL = "timezone(location_timezone_id, timezone('UTC', pos_tx_timestamp))"
@@ -406,6 +431,21 @@ SELECT dispense_code, dispense_version, string_agg(codes, '/' ORDER BY codes) AS
 FROM ({BILLING_CODES_SQL}) GROUP BY dispense_code, dispense_version
 """
 
+DISPENSE_CLINICAL_REPORT_SQL = f"""
+WITH r AS (SELECT *, {SOLD_SQL} AS sold_datetime FROM rx_receipts
+           WHERE valid_to_dttm = TIMESTAMP '2099-12-31 00:00:00' AND source_name = 'SaleCompleted'),
+s AS (SELECT DISTINCT rx_number, dispense_number, location_code, rx_number || '-' || dispense_number AS dispense_code FROM r),
+b AS (SELECT dispense_code, max(dispense_version) AS dispense_version FROM billing_outcomes GROUP BY 1),
+h AS (SELECT r.rx_number, r.dispense_number, r.location_code, {RESOLVED_DESCRIPTION_SQL} AS description
+      FROM r JOIN allergy_history a ON r.patient_key = a.patient_ukey
+       AND r.sold_datetime BETWEEN a.ac_from_date AND coalesce(a.ac_to_date, TIMESTAMP '2099-12-31 00:00:00')),
+g AS (SELECT rx_number, dispense_number, location_code, list_sort(list(DISTINCT description)) AS allergies FROM h GROUP BY ALL)
+SELECT s.rx_number, s.dispense_number, s.location_code, b.dispense_version, d.diagnosis_codes, coalesce(g.allergies, []) AS allergies
+FROM s LEFT JOIN b USING (dispense_code)
+LEFT JOIN ({DIAGNOSIS_CODE_ROLLUP_SQL}) d ON d.dispense_code = s.dispense_code AND d.dispense_version = b.dispense_version
+LEFT JOIN g ON g.rx_number = s.rx_number AND g.dispense_number = s.dispense_number AND g.location_code = s.location_code
+"""
+
 DIAGNOSIS_CODE_DISTINCT_SQL = f"""
 SELECT dispense_code, dispense_version,
        coalesce(string_agg(DISTINCT codes, ',' ORDER BY codes), '') AS diagnosis_codes

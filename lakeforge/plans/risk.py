@@ -47,13 +47,33 @@ def clean_verification(col):
     return F.trim(F.replace(col, F.lit("Source Verified"), F.lit("Verified")))
 
 
-def training_set(loans: DataFrame) -> DataFrame:
+def training_set(loans: DataFrame, *also: str) -> DataFrame:
+    """Finished loans with their label; ``also`` names further columns to keep."""
     finished = loans.where(F.col("loan_status").isin(*FINISHED))
     return finished.select(
         "id", "term", "home_ownership", "purpose", "addr_state",
         clean_verification(F.col("verification_status")).alias("verification_status"),
         "application_type", "loan_amnt", "annual_inc", "delinq_2yrs", "total_acc",
-        F.when(F.col("loan_status") == GOOD, "false").otherwise("true").alias("bad_loan"))
+        F.when(F.col("loan_status") == GOOD, "false").otherwise("true").alias("bad_loan"), *also)
+
+
+def vintage_returns(loans: DataFrame, payments: DataFrame) -> DataFrame:
+    """Profit on repaid and loss on bad loans per month of issue; months not written like Nov-2016 share a NULL row.
+
+    A loan's net is what was paid less what was lent.  It is unknown, and left out of the sums, if either is missing.
+    """
+    month = F.when(F.col("issue_d").rlike(r"^(Jan|Feb|Mar|Apr|May|Jun|Jul|Aug|Sep|Oct|Nov|Dec)-\d{4}$"),
+                   F.to_date(F.concat(F.lit("01-"), "issue_d"), "dd-MMM-yyyy"))
+    bad, net = F.col("bad_loan") == "true", F.col("total_pymnt") - F.col("loan_amnt")
+    return (training_set(loans, "issue_d").join(payments.select("id", "total_pymnt"), "id", "left")
+            .groupBy(month.alias("issue_month"))
+            .agg(F.count("*").alias("loans"), F.count_if(bad).alias("bad_loans"), F.count_if(net.isNull()).alias("unknown_net"),
+                 F.coalesce(F.sum(F.when(~bad, net)), F.lit(0.0)).alias("profit"),
+                 F.coalesce(F.sum(F.when(bad, net)), F.lit(0.0)).alias("loss")))
+
+
+def loan_vintage_returns(spark: SparkSession, data: str) -> DataFrame:
+    return vintage_returns(read_table(spark, data, "loan_stats"), read_table(spark, data, "loan_payments"))
 
 
 def with_split(df: DataFrame) -> DataFrame:
@@ -484,6 +504,15 @@ SELECT id, term, home_ownership, purpose, addr_state,
 FROM loan_stats WHERE loan_status IN ('Default', 'Charged Off', 'Fully Paid')
 """
 
+LOAN_VINTAGE_RETURNS_SQL = f"""
+WITH l AS (SELECT t.bad_loan = 'true' AS bad, p.total_pymnt - t.loan_amnt AS net,
+                  CASE WHEN length(s.issue_d) = 8 THEN CAST(try_strptime(s.issue_d, '%b-%Y') AS DATE) END AS issue_month
+           FROM ({RISK_TRAINING_SET_SQL}) t JOIN loan_stats s USING (id) LEFT JOIN loan_payments p USING (id))
+SELECT issue_month, count(*) AS loans, count_if(bad) AS bad_loans, count_if(net IS NULL) AS unknown_net,
+       coalesce(sum(net) FILTER (NOT bad), 0) AS profit, coalesce(sum(net) FILTER (bad), 0) AS loss
+FROM l GROUP BY issue_month
+"""
+
 RISK_LOANS_PER_STATE_SQL = f"""
 SELECT addr_state, count(annual_inc) AS ratio FROM ({RISK_TRAINING_SET_SQL}) GROUP BY addr_state
 """

@@ -14,7 +14,7 @@ import uuid
 from collections.abc import Sequence
 from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from lakeforge.functions.json import parse
@@ -191,6 +191,45 @@ def update_history(log: DataFrame) -> DataFrame:
         "last.state", F.coalesce("failed", F.lit(0)).alias("failed_flows"))
 
 
+def quality_trend(log: DataFrame) -> DataFrame:
+    """Each rule's failure rate in every update, beside its rate in the pipeline's last update that reported the rule."""
+    known = log.where("origin.pipeline_id is not null and origin.update_id is not null")
+    update = [F.col("origin.pipeline_id").alias("pipeline_id"), F.col("origin.update_id").alias("update_id")]
+    starts = known.groupBy(*update).agg(F.min("timestamp").alias("started_at"))
+    counts = (_expectation_rows(distinct_events(known, "flow_progress"))
+              .groupBy(*update, F.col("e.dataset").alias("dataset"), F.col("e.name").alias("rule"))
+              .agg(*[F.sum(F.coalesce(f"e.{c}", F.lit(0))).alias(c) for c in ("passed_records", "failed_records")]))
+    records = F.col("passed_records") + F.col("failed_records")
+    rates = counts.join(starts, ["pipeline_id", "update_id"]).select(
+        "pipeline_id", "update_id", "dataset", "rule", "started_at", "passed_records", "failed_records",
+        F.when(records > 0, F.col("failed_records") / records).alias("failure_rate"))
+    before = Window.partitionBy("pipeline_id", "dataset", "rule").orderBy("started_at", "update_id")
+    return rates.withColumn("previous_failure_rate", F.lag("failure_rate").over(before))
+
+
+def lineage_impact(log: DataFrame) -> DataFrame:
+    """Every dataset that depends on another one, directly or through others, in every update, with the fewest links between.
+
+    Each step takes all datasets one link further and keeps what no shorter way has reached, so circles
+    come to an end.  ``status`` is the last one of the flow named as the dataset that others depend on.
+    """
+    fd = "d.flow_definition"
+    links = written(
+        distinct_events(log.where("origin.update_id is not null"), "flow_definition")
+        .select(F.col("origin.update_id").alias("update_id"), F.explode(f"{fd}.input_datasets").alias("dataset"),
+                F.col(f"{fd}.output_dataset").alias("affected_dataset")).dropna().distinct(), "lineage-links")
+    key = ["update_id", "dataset", "affected_dataset"]
+    further = links.select("update_id", F.col("dataset").alias("via"), F.col("affected_dataset").alias("next"))
+    reached = newest = links.withColumn("distance", F.lit(1))
+    while not newest.isEmpty():
+        step = (newest.withColumnRenamed("affected_dataset", "via").join(further, ["update_id", "via"])
+                .select("update_id", "dataset", F.col("next").alias("affected_dataset"), (F.col("distance") + 1).alias("distance")))
+        newest = written(step.distinct().join(reached, key, "left_anti"), "lineage-step")
+        reached = reached.unionByName(newest)
+    status = flow_status(log).select("update_id", F.col("flow_name").alias("dataset"), "status")
+    return reached.join(status, ["update_id", "dataset"], "left").select(*key, "distance", "status")
+
+
 def datasets_of_latest_update(log: DataFrame) -> DataFrame:
     """The latest update's datasets with inputs, rows written and dropped, one row per quality rule (null without rules)."""
     events = of_latest_update(log)
@@ -281,6 +320,14 @@ def record_run(log_path: str, events: DataFrame) -> None:
 FLOW_RULES = (Rule("known_status", "status IS NOT NULL"), Rule("counted_rows", "num_output_rows IS NOT NULL"))
 
 
+def runlog_quality_trend(spark, data):
+    return quality_trend(read_table(spark, data, "run_log"))
+
+
+def runlog_lineage_impact(spark, data):
+    return lineage_impact(read_table(spark, data, "run_log"))
+
+
 def runlog_user_audit(spark, data):
     return user_audit(read_table(spark, data, "run_log"))
 
@@ -484,3 +531,34 @@ SELECT c.u, c.origin.pipeline_name, json_extract_string(c.details, '$.create_upd
        json_extract_string(last.details, '$.update_progress.state'), coalesce(failed.n, 0)
 FROM created c JOIN ended USING (u) LEFT JOIN last USING (u) LEFT JOIN failed USING (u)
 """
+
+RUNLOG_QUALITY_TREND_SQL = f"""
+WITH c AS (
+  SELECT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id, json_extract_string(x, '$.dataset') AS dataset,
+         json_extract_string(x, '$.name') AS rule,
+         CAST(sum(coalesce(CAST(json_extract(x, '$.passed_records') AS BIGINT), 0)) AS BIGINT) AS passed_records,
+         CAST(sum(coalesce(CAST(json_extract(x, '$.failed_records') AS BIGINT), 0)) AS BIGINT) AS failed_records
+  FROM ({EXPECTATION_ROWS_SQL.format(src=EVENTS_SQL, cond="e.event_type = 'flow_progress'")})
+  WHERE origin.pipeline_id IS NOT NULL AND origin.update_id IS NOT NULL GROUP BY ALL),
+s AS (SELECT origin.pipeline_id AS pipeline_id, origin.update_id AS update_id, min(timestamp) AS started_at FROM run_log GROUP BY ALL),
+r AS (SELECT pipeline_id, update_id, dataset, rule, started_at, passed_records, failed_records,
+             CASE WHEN passed_records + failed_records > 0 THEN failed_records / (passed_records + failed_records) END AS failure_rate
+      FROM c JOIN s USING (pipeline_id, update_id))
+SELECT *, lag(failure_rate) OVER (PARTITION BY pipeline_id, dataset, rule ORDER BY started_at, update_id) AS previous_failure_rate FROM r
+"""
+
+RUNLOG_LINEAGE_IMPACT_SQL = f"""
+WITH RECURSIVE f AS (
+  SELECT origin.update_id AS update_id, json_extract_string(details, '$.flow_definition.output_dataset') AS target,
+         unnest(CAST(json_extract(details, '$.flow_definition.input_datasets') AS VARCHAR[])) AS source
+  FROM ({EVENTS_SQL}) WHERE event_type = 'flow_definition'),
+links AS (SELECT DISTINCT * FROM f WHERE update_id IS NOT NULL AND target IS NOT NULL AND source IS NOT NULL),
+ways AS (
+  SELECT update_id, source AS dataset, target AS affected_dataset, [target] AS path FROM links
+  UNION ALL
+  SELECT w.update_id, w.dataset, l.target, list_append(w.path, l.target)
+  FROM ways w JOIN links l ON l.update_id = w.update_id AND l.source = w.affected_dataset WHERE NOT list_contains(w.path, l.target))
+SELECT w.update_id, w.dataset, affected_dataset, CAST(min(len(path)) AS INT) AS distance, any_value(s.status) AS status
+FROM ways w LEFT JOIN ({RUNLOG_FLOW_STATUS_SQL}) s ON s.update_id = w.update_id AND s.flow_name = w.dataset
+GROUP BY w.update_id, w.dataset, affected_dataset
+"""

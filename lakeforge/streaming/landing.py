@@ -28,12 +28,11 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
+from lakeforge.functions.json import numbers_back, numbers_marked, object_fields
 from lakeforge.streaming.ingest import file_stream, load_schema, run_available_now, save_schema
 
 RESCUED = "_rescued_data"
 FIELD = "field"  # metadata of an extra column: the JSON field that it holds
-STRING_OR_NUMBER = r'("[^"\\]*+(?:\\.[^"\\]*+)*+")|(-?[0-9][-+.0-9eE]*+)'
-OPEN, CLOSE = "\ue000", "\ue001"  # private characters around the numbers of a line
 
 # JSON types that a declared type holds.
 _FITS = {
@@ -55,36 +54,17 @@ def split_lines(files: DataFrame, text_col: str = "value") -> DataFrame:
                  .drop("_pos", text_col))
 
 
-def _object_fields(line: Column) -> Column:
-    """The fields of a JSON object as a map of variants; NULL for any other line.
-
-    The parser stops at the end of the first value.  Inside brackets, anything behind that is an error or a second value.
-    """
-    values = F.try_variant_get(F.try_parse_json(F.concat(F.lit("["), line, F.lit("]"))), "$", "array<map<string,variant>>")
-    return F.when(F.size(values) == 1, F.get(values, F.lit(0)))
-
-
-def _numbers_marked(line: Column) -> Column:
-    """The line with every number as a marked string: a parsed number would forget how it was written."""
-    marked = F.replace(F.regexp_replace(line, STRING_OR_NUMBER, f"$1{OPEN}$2{CLOSE}"), F.lit(OPEN + CLOSE), F.lit(""))
-    return F.regexp_replace(marked, f"{OPEN}([^{CLOSE}]*){CLOSE}", f'"{OPEN}$1"')
-
-
-def _numbers_back(text: Column) -> Column:
-    return F.regexp_replace(text, f'"?{OPEN}([-+.0-9eE]+)"?', "$1")
-
-
 def _left_over(line: Column, stored: Column) -> Column:
     """The JSON text of the fields of ``line`` that are not among ``stored``."""
-    fields = F.map_filter(_object_fields(_numbers_marked(line)), lambda name, _: ~F.array_contains(stored, name))
-    return _numbers_back(F.to_json(fields))
+    fields = F.map_filter(object_fields(numbers_marked(line)), lambda name, _: ~F.array_contains(stored, name))
+    return numbers_back(F.to_json(fields))
 
 
 def _text_of(line: Column, value: Column, name: str) -> Column:
     """A field as text: a string itself, anything else as it was written."""
-    written = F.try_variant_get(_object_fields(_numbers_marked(line))[name], "$", "string")
+    written = F.try_variant_get(object_fields(numbers_marked(line))[name], "$", "string")
     kind = F.coalesce(F.schema_of_variant(value), F.lit("VOID"))
-    return F.when(kind.isin("STRING", "VOID"), F.try_variant_get(value, "$", "string")).otherwise(_numbers_back(written))
+    return F.when(kind.isin("STRING", "VOID"), F.try_variant_get(value, "$", "string")).otherwise(numbers_back(written))
 
 
 def _fits(value: Column, dtype: str) -> Column:
@@ -100,7 +80,7 @@ def parse_declared(lines: DataFrame, declared: Sequence[tuple[str, str]],
     ``extra_fields`` gives the column of each extra field.
     """
     extra_fields = extra_fields or {}
-    parsed = lines.withColumn("_fields", _object_fields(F.col(line_col)))
+    parsed = lines.withColumn("_fields", object_fields(F.col(line_col)))
     fields = F.col("_fields")
     fits = {n: _fits(fields[n], t) for n, t in declared}
     cols = [F.when(fits[n], F.try_variant_get(fields[n], "$", t)).alias(n) for n, t in declared]
@@ -190,7 +170,7 @@ def ingest_landing_widening(spark: SparkSession, source: str, target: str, check
 
     def write_batch(batch: DataFrame, batch_id: int) -> None:
         extras = saved_extras()
-        seen = (batch.select(F.explode(F.map_keys(_object_fields(F.col("line")))).alias("name"))
+        seen = (batch.select(F.explode(F.map_keys(object_fields(F.col("line")))).alias("name"))
                      .distinct().limit(max_fields + 1).collect())
         if len(seen) > max_fields:
             raise ValueError(f"landing lines have more than {max_fields} different field names")

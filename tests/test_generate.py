@@ -1,7 +1,9 @@
+import pytest
 from pyspark.sql import functions as F
 
+from lakeforge.functions.json_schema import resolve_schema
 from lakeforge.operators.generate import (OPERATION_WEIGHTS, customer_changes, records_from_schema,
-                                          resolve_all_of, transaction_changes)
+                                          transaction_changes)
 from lakeforge.operators.cdc import ChangeSpec, accepted_changes, scd1
 
 SCHEMA = {
@@ -39,9 +41,19 @@ def test_records_follow_the_schema(spark):
     assert again.exceptAll(first.drop("date")).count() == 0
 
 
-def test_all_of_merges_parts():
-    assert resolve_all_of({"allOf": [{"type": "integer"}, {"minimum": 2}]}) == {
-        "type": "integer", "minimum": 2}
+def test_inherited_properties_and_long_arrays(spark):
+    schemas = {"base.json": {"required": ["kind"], "properties": {"kind": {"enum": ["x"]}, "n": {"$ref": "#/definitions/few"}},
+                             "definitions": {"few": {"type": "integer", "minimum": 1, "maximum": 2}}}}
+    schema = {"allOf": [{"$ref": "base.json"}], "properties": {
+        "many": {"type": "array", "minItems": 40, "items": {"type": "array", "minItems": 2, "items": {"type": "integer"}}}}}
+    rows = records_from_schema(spark, schema, 50, schemas=schemas).collect()
+    assert all(r["kind"] == "x" and r["n"] in (1, 2) and len(r["many"]) == 40 and all(2 <= len(x) <= 3 for x in r["many"]) for r in rows)
+    assert len({x for r in rows for item in r["many"] for x in item}) > 1000
+    resolved = resolve_schema(schema, schemas)
+    assert resolved["required"] == ["kind"] and set(resolved["properties"]) == {"kind", "n", "many"}
+    assert resolve_schema({"allOf": [{"type": "integer"}, {"minimum": 2}]}) == {"type": "integer", "minimum": 2}
+    with pytest.raises(ValueError):
+        resolve_schema({"$ref": "a"}, {"a": {"allOf": [{"$ref": "a"}]}})
 
 
 def test_change_feeds(spark):

@@ -1,5 +1,10 @@
+import json
+import re
+
 import pytest
+from pyspark.sql import functions as F
 
+from lakeforge.functions.json_schema import resolve_schema, schema_breaches
 from lakeforge.operators.quality import ExpectationFailed
 from lakeforge.plans import lending
 from tests.support import assert_same, duck
@@ -53,3 +58,41 @@ def test_hourly_ingest_starts_and_stops(spark, sf001):
             spark.read.parquet(f"{sf001}/loan_stats.parquet").count()
     finally:
         query.stop()
+
+
+def test_schema_check_against_plain_json(spark, sf001):
+    """Every landed line, and made-up odd ones, against a check with Python's own JSON reader."""
+    schema = resolve_schema(lending.LANDING_SCHEMAS["account.json"], lending.LANDING_SCHEMAS)
+    class Real(str):
+        pass
+
+    def broken(line):
+        try:
+            record = json.loads(line, parse_float=Real)
+        except ValueError:
+            record = None
+        if not isinstance(record, dict):
+            return [(None, "type")]
+        found = []
+        for name, spec in schema["properties"].items():
+            value = record.get(name)
+            text = isinstance(value, str) and not isinstance(value, Real)
+            whole = isinstance(value, int) and not isinstance(value, bool)
+            if name not in record:
+                found += [(name, "required")] * (name in schema["required"])
+            elif not {"string": text, "integer": whole, "number": whole or isinstance(value, Real)}[spec["type"]]:
+                found.append((name, "type"))
+            elif spec.get("format") and not re.fullmatch(r"\d{4}-(0[1-9]|1[0-2])-([0-2]\d|3[01])T([01]\d|2[0-3]):[0-5]\d:[0-5]\dZ", value):
+                found.append((name, "format"))
+            elif value not in spec.get("enum", [value]):
+                found.append((name, "enum"))
+        return found
+
+    rows = {(r["file_name"], r["line_no"]): r["line"] for r in spark.read.parquet(f"{sf001}/landing_lines.parquet").collect()}
+    expected = {(*key, *entry) for key, line in rows.items() for entry in broken(line)}
+    found = [tuple(r) for r in lending.landing_schema_check(spark, sf001).collect()]
+    assert len(found) == len(set(found)) and set(found) == expected and expected
+    odd = ['{"id":"a","date":"2022-13-01T00:00:00Z","balance":5.0,"rate":1e2,"status":"Active","Balance":"x"}', '{"id":null,"balance":1e2}', "[]", "", "{",
+           '{"id":"5","date":"2022-01-01T00:00:00Z","balance":-7,"rate":true,"status":1,"customer_id":{"a":1}}']
+    got = spark.createDataFrame([(line,) for line in odd], "line string").select("line", schema_breaches(F.col("line"), schema).alias("b")).collect()
+    assert {r["line"]: [tuple(x) for x in r["b"]] for r in got} == {line: broken(line) for line in odd}

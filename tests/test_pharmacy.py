@@ -14,6 +14,7 @@ CASES = [
     (pharmacy.receipt_latest_version, pharmacy.RECEIPT_LATEST_VERSION_SQL),
     (pharmacy.diagnosis_code_rollup, pharmacy.DIAGNOSIS_CODE_ROLLUP_SQL),
     (pharmacy.diagnosis_code_distinct, pharmacy.DIAGNOSIS_CODE_DISTINCT_SQL),
+    (pharmacy.dispense_clinical_report, pharmacy.DISPENSE_CLINICAL_REPORT_SQL),
 ]
 
 
