@@ -38,7 +38,7 @@ FOOTER = 48
 IDS_PER_FILE = 1 << 25
 CACHE_BYTES = 70_000_000
 WORD_BYTES = 200  # what a known word takes besides its letters
-WORDS_AT_ONCE = 200
+WORDS_AT_ONCE = 100
 DIVIDER = b"\x01"
 READ_BYTES = 1 << 22
 DEALT_BY = 64  # bytes of the text by which rows with equal doc_id are dealt to tasks
@@ -86,15 +86,16 @@ def encoder(tokenizer_json: str, by_word: bool) -> tuple[Callable[[list[bytes]],
             known, older, held, new = {}, known, 0, words
             size = WORD_BYTES * len(new) + sum(map(len, new))
         held += size
-        known.update((w, older[w]) for w in new if w in older)
-        new = [w for w in new if w not in older]
+        back = older.keys() & new if len(older) < len(new) else [w for w in new if w in older]
+        known.update((w, older[w]) for w in back)
+        new = list(new.difference(back))
         for at in range(0, len(new), WORDS_AT_ONCE):
             piece = new[at:at + WORDS_AT_ONCE]
             odd = [w for w in piece if DIVIDER in w]
             plain = [w for w in piece if DIVIDER not in w] if odd else piece
             known.update(zip(odd, encode(odd)))
             known.update(zip(plain, encode_each(plain)))
-        return [b"".join([known[w] for w in words]) for words in split]
+        return [b"".join(map(known.__getitem__, words)) for words in split]
 
     return encode_words if by_word else encode, width
 
