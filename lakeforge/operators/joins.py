@@ -61,16 +61,17 @@ def validity_join(facts: DataFrame, history: DataFrame, fact_key: str,
 
 
 def dense_index(df: DataFrame, order: Sequence[Column | str],
-                name: str = "row_index", buckets: int = 64) -> DataFrame:
+                name: str = "row_index", buckets: int | None = None) -> DataFrame:
     """Number rows 0..n-1 in a total order without a single-partition window.
 
     Rows are range-partitioned on the order, numbered within each partition,
     and shifted by the row count of all earlier partitions.  Only the
     per-partition counts (one row per partition) are combined globally.
+    Without ``buckets`` there are up to as many ranges as the session has shuffle partitions.
     """
     cols = [F.col(c) if isinstance(c, str) else c for c in order]
     # stored once: ranges computed a second time may have other bounds, which the offsets would not fit
-    ranged = written(df.repartitionByRange(buckets, *cols).withColumn(
+    ranged = written(df.repartitionByRange(*([buckets] if buckets else []), *cols).withColumn(
         "_part", F.spark_partition_id()), "index-ranges")
     local = ranged.withColumn(
         "_local", F.row_number().over(Window.partitionBy("_part").orderBy(*cols)) - 1)
@@ -86,7 +87,7 @@ def dense_index(df: DataFrame, order: Sequence[Column | str],
 
 def positional_join(left: DataFrame, right: DataFrame,
                     left_order: Sequence[str], right_order: Sequence[str],
-                    buckets: int = 64) -> DataFrame:
+                    buckets: int | None = None) -> DataFrame:
     """Pair the n-th row of ``left`` with the n-th row of ``right``.
 
     Both sides get a dense index over an explicit total order, so the pairing

@@ -291,23 +291,23 @@ FROM ({LOAN_NEW_TXS_CLEAN_SQL}) GROUP BY country_code
 
 # --- Streaming forms --------------------------------------------------------
 
-def loan_new_txs_stream_join(spark: SparkSession, data: str) -> DataFrame:
-    """The account stream enriched from the static lookup (no state kept)."""
+def loan_new_txs_stream_join(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
+    """The account stream enriched from the static lookup (no state kept); the same ``root`` resumes it."""
     from lakeforge.session import fresh_path
     from lakeforge.streaming.ingest import file_stream, run_available_now
     accounts = read_table(spark, data, "loan_accounts")
     stream = file_stream(spark, stream_path(data, "loan_accounts"), "parquet", accounts.schema)
     joined = new_transactions(stream, read_table(spark, data, "treatment_codes"))
-    root = fresh_path(spark, "new_txs_joined")
+    root = root or fresh_path(spark, "new_txs_joined")
     run_available_now(joined, f"{root}/table", f"{root}/checkpoint")
     return spark.read.parquet(f"{root}/table")
 
 
-def loan_history_ingest(spark: SparkSession, data: str) -> DataFrame:
-    """Historical loan files into a raw table; types inferred once and kept."""
+def loan_history_ingest(spark: SparkSession, data: str, root: str | None = None) -> DataFrame:
+    """Historical loan files into a raw table; types inferred once and kept.  The same ``root`` resumes the ingest."""
     from lakeforge.session import fresh_path
     from lakeforge.streaming.ingest import ingest_files
-    root = fresh_path(spark, "historical_raw")
+    root = root or fresh_path(spark, "historical_raw")
     return ingest_files(spark, stream_path(data, "loan_stats"), "parquet", f"{root}/table", f"{root}/checkpoint")
 
 
