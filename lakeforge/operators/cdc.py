@@ -14,9 +14,9 @@ sequence value.  The rules, shared by batch and streaming use:
   change of the key (half-open), the newest one open (NULL end).
 
 Every step is either a grouped aggregate of ``max(struct(...))`` (combined
-map-side, so a hot key is pre-reduced before the shuffle) or a bucketed
-neighbour computation (``operators.sequence``), never a window holding all
-rows of one key.
+map-side, so a hot key is pre-reduced before the shuffle) or a neighbour
+computation (``operators.sequence``) that splits the rows of a crowded key by
+time, never a window holding all of them.
 """
 
 from __future__ import annotations
@@ -27,7 +27,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from lakeforge.operators.sequence import (DEFAULT_BUCKET_SECONDS, with_neighbours,
+from lakeforge.operators.sequence import (CROWDED_ROWS, with_crowded_apart, with_neighbours,
                                           with_running_count)
 
 SEQ = "_seq"
@@ -88,13 +88,20 @@ def scd1(changes: DataFrame, spec: ChangeSpec, keep_deletes: bool = False) -> Da
     return out if keep_deletes else out.where(~F.col(DELETE)).drop(DELETE)
 
 
-def scd2(changes: DataFrame, spec: ChangeSpec,
-         bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+def scd2(changes: DataFrame, spec: ChangeSpec, bucket_seconds: int | None = None,
+         crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """One version per upsert: payload, ``valid_from`` and ``valid_to``.
 
     ``valid_to`` is the sequence of the key's next change (upsert or delete),
-    NULL for the newest.  Deletes close a version and open none.
+    NULL for the newest.  Deletes close a version and open none.  Keys with
+    over ``crowded_rows`` changes are split by time, with ``bucket_seconds`` all.
     """
+    if bucket_seconds is not None:
+        return _versions(changes, spec, bucket_seconds)
+    return with_crowded_apart(changes, spec.key, lambda rows, width: _versions(rows, spec, width), crowded_rows)
+
+
+def _versions(changes: DataFrame, spec: ChangeSpec, bucket_seconds: int | None) -> DataFrame:
     linked = with_neighbours(changes, spec.key, SEQ, [], bucket_seconds)
     return (linked.where(~F.col(DELETE))
                   .select(spec.key, *spec.payload,
@@ -103,15 +110,24 @@ def scd2(changes: DataFrame, spec: ChangeSpec,
 
 
 def scd2_tracked(changes: DataFrame, spec: ChangeSpec, tracked: Sequence[str],
-                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                 bucket_seconds: int | None = None, crowded_rows: int = CROWDED_ROWS) -> DataFrame:
     """SCD 2 where only changes to ``tracked`` columns open a version.
 
     An upsert opens a version when it is the key's first change, follows a
     delete, or differs (NULL-safe) from the previous change in a tracked
     column; otherwise it updates the open version's other columns in place.
     A version runs from its opening change to the change after its last
-    member (the next opening upsert or a delete).
+    member (the next opening upsert or a delete).  Keys with over
+    ``crowded_rows`` changes are split by time, with ``bucket_seconds`` all.
     """
+    if bucket_seconds is not None:
+        return _tracked_versions(changes, spec, tracked, bucket_seconds)
+    return with_crowded_apart(
+        changes, spec.key, lambda rows, width: _tracked_versions(rows, spec, tracked, width), crowded_rows)
+
+
+def _tracked_versions(changes: DataFrame, spec: ChangeSpec, tracked: Sequence[str],
+                      bucket_seconds: int | None) -> DataFrame:
     linked = with_neighbours(changes, spec.key, SEQ, [DELETE, *tracked], bucket_seconds)
     same = F.lit(True)
     for c in tracked:

@@ -1,6 +1,8 @@
 import pytest
 
+from lakeforge.operators.cdc import accepted_changes, scd2, scd2_tracked
 from lakeforge.plans import customers
+from lakeforge.sources.tables import read_table
 from tests.support import assert_same, duck
 
 CASES = [
@@ -21,6 +23,22 @@ def test_matches_sql(spark, data_root, folder, job, sql):
     assert_same(job(spark, path), duck(path), sql)
 
 
+@pytest.mark.parametrize("job", [customers.customer_scd2, customers.customer_scd2_tracked], ids=["all", "tracked"])
+def test_history_shuffles_the_changes_twice(spark, sf001, job):
+    plan = job(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 2
+
+
+def test_history_of_crowded_keys(spark, sf001):
+    spec = customers.CUSTOMER_SPEC
+    changes = accepted_changes(customers.clean_feed(read_table(spark, sf001, "customer_feed")), spec)
+    sizes = [r["count"] for r in changes.groupBy("id").count().collect()]
+    assert min(sizes) < 100 < max(sizes)  # some keys are split by time, others are not
+    assert_same(scd2(changes, spec, crowded_rows=100), duck(sf001), customers.CUSTOMER_SCD2_SQL)
+    assert_same(scd2_tracked(changes, spec, customers.TRACKED_COLUMNS, crowded_rows=100), duck(sf001),
+                customers.CUSTOMER_SCD2_TRACKED_SQL)
+
+
 def test_erasure_keeps_those_who_came_back(spark):
     # made-up changes: "a" left, "b" left and came back
     feed = spark.createDataFrame(
