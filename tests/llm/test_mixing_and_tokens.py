@@ -1,3 +1,4 @@
+import json
 import os
 import random
 import zlib
@@ -97,3 +98,50 @@ def test_few_known_words_give_the_same_ids(monkeypatch):
     monkeypatch.setattr(token_files, "CACHE_BYTES", 30_000)
     encode, _ = token_files.encoder.__wrapped__(definition, True)
     assert [encode([t])[0] for t in texts] == expected
+
+
+def definition_of(name):
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
+        return file.read()
+
+
+def test_cutting_words_by_kind_keeps_every_id():
+    rng = random.Random(3)
+    parts = [*map(chr, range(128)), *"aAsStTlLdDrReEvVmMjJ''''    ", *"̸̣́̌éÉİſΣßǰª٣²K　\u0085한하字",
+             "<|endoftext|>", "<|EndOfText|>", "'ll", "word", "Word", "don't"]
+    texts = ["".join(rng.choices(parts, k=rng.randint(0, 40))).encode() for _ in range(6000)]  # made up for the test
+    lower_case = definition_of("word_bpe_49k.json")
+    as_written = json.loads(lower_case)
+    as_written["normalizer"]["normalizers"].pop()
+    for definition in (lower_case, json.dumps(as_written)):
+        whole, _ = token_files.encoder.__wrapped__(definition, False)
+        encode, _ = token_files.encoder.__wrapped__(definition, True)
+        assert encode(texts) == whole(texts)
+
+
+def test_a_word_is_encoded_once_in_any_case_and_next_to_any_sign(monkeypatch):
+    import tokenizers
+
+    class Recorder:
+        """A tokenizer that notes what it is given."""
+
+        asked = []
+        real_class = tokenizers.Tokenizer
+
+        @classmethod
+        def from_str(cls, definition):
+            recorder = cls()
+            recorder.real = cls.real_class.from_str(definition)
+            return recorder
+
+        def __getattr__(self, name):
+            return getattr(self.real, name)
+
+        def encode_batch_fast(self, texts, **options):
+            self.asked.extend(texts)
+            return self.real.encode_batch_fast(texts, **options)
+
+    monkeypatch.setattr(tokenizers, "Tokenizer", Recorder)
+    encode, _ = token_files.encoder.__wrapped__(definition_of("word_bpe_49k.json"), True)
+    encode([b"Known words, (KNOWN) words; known: Words!", b'"Known" WORDS.'])
+    assert " ".join(Recorder.asked).lower().count("known") == 1
