@@ -93,7 +93,8 @@ def passages_in(docs: DataFrame, windows: list[tuple[list[bytes], list[str]]]) -
             found.append({"hits": sorted(hits), "items": sorted(items)} if hits else None)
         return pa.array(found, pa.struct([("hits", pa.list_(pa.int32())), ("items", pa.list_(pa.string()))]))
 
-    return find(F.col("text").cast("binary"))
+    # Spark would search each text a second time, in a second Python process, for a filter on what is found
+    return find.asNondeterministic()(F.col("text").cast("binary"))
 
 
 def contaminated_texts(docs: DataFrame, items: DataFrame, window: int = 13) -> DataFrame:

@@ -2,7 +2,7 @@ import random
 import re
 
 from lakeforge.llm import decontamination, language_id, lm_scoring
-from lakeforge.llm.decontamination import contamination, decontaminated
+from lakeforge.llm.decontamination import contamination, decontaminated, passages_in
 from lakeforge.llm.language_id import language_guess, language_profiles
 from lakeforge.llm.license_scan import NAMES, license_passages, longer_templates
 from lakeforge.llm.line_dedup import without_repeated_lines
@@ -110,6 +110,15 @@ def test_benchmark_passages_against_a_scan(spark, monkeypatch):
     assert contamination(docs.limit(0), table).count() == 0
 
 
+def test_a_filter_on_passages_does_not_search_texts_again(spark, capsys):
+    docs = spark.createDataFrame([(1, "a b c"), (2, "d")], "doc_id long, text string")
+    found = docs.select("doc_id", passages_in(docs, [([b"a", b"b"], ["i"])]).alias("found")).where("found is not null")
+    assert [(r.doc_id, r.found.hits, r.found["items"]) for r in found.collect()] == [(1, [0, 1], ["i"])]
+    capsys.readouterr()
+    found.explain()
+    assert capsys.readouterr().out.count("ArrowEvalPython") == 1
+
+
 def one_word_apart(a, b):
     if len(a) == len(b):
         return sum(x != y for x, y in zip(a, b)) <= 1
