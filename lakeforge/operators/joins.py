customer_erasure: find departed customers once and shuffle the history once

Symptom: customer_erasure read the stored customer changes four times and shuffled six times its input.
Evidence: The departed customers were worked out once for the history and again for the transactions, each time from whole rows, and the null-safe comparison of ids shuffled the finished history a second time.
Fix: Departed ids are found once, from the three columns that decide it, and stored; they are never null, so delete_by_keys may compare them plainly and the history stays partitioned as its window left it.
Effect: at 1 GB of input CPU 730 -> 481 s, shuffle 4.13 -> 2.16 GB, spill 0.00 -> 0.00 GB, read 3.69 -> 2.77 GB, longest task 18 -> 15 s, peak JVM execution memory of a task 243 -> 302 MB; at 6 GB of input CPU 2408 -> 1927 s, shuffle 25.71 -> 14.36 GB, spill 0.00 -> 0.00 GB, read 23.14 -> 17.03 GB, longest task 24 -> 26 s, peak JVM execution memory of a task 873 -> 370 MB; with hot keys, at 1 GB of input CPU 643 -> 481 s, shuffle 3.86 -> 2.05 GB, spill 0.00 -> 0.00 GB, read 3.48 -> 2.57 GB, longest task 13 -> 13 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -104,21 +104,26 @@ def join_using(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFr
     return left.join(right.select(*keys), list(keys), "inner").select(*left.columns)
 
 
-def _null_safe(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> Column:
+def _same_keys(left: DataFrame, right: DataFrame, keys: Sequence[str], match_nulls: bool) -> Column:
     cond = F.lit(True)
     for k in keys:
-        cond = cond & left[k].eqNullSafe(right[f"_del_{k}"])
+        doomed = right[f"_del_{k}"]
+        cond = cond & (left[k].eqNullSafe(doomed) if match_nulls else left[k] == doomed)
     return cond
 
 
-def delete_by_keys(df: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
+def delete_by_keys(df: DataFrame, doomed: DataFrame, keys: Sequence[str], match_nulls: bool = True) -> DataFrame:
     """Rows of ``df`` whose key is not among ``doomed``'s keys (NULL equal to
-    NULL): the survivors of ``DELETE ... WHERE key IN (subquery)``."""
+    NULL): the survivors of ``DELETE ... WHERE key IN (subquery)``.
+
+    Without ``match_nulls`` rows with a NULL key stay.  Where ``doomed`` has no NULLs that gives the same rows,
+    and a ``df`` already partitioned by the keys is not shuffled again, as it is for a null-safe comparison.
+    """
     right = doomed.select(*[F.col(k).alias(f"_del_{k}") for k in keys]).distinct()
-    return df.join(right, _null_safe(df, right, keys), "left_anti")
+    return df.join(right, _same_keys(df, right, keys, match_nulls), "left_anti")
 
 
 def deleted_by_keys(df: DataFrame, doomed: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The rows such a delete removes (a null-safe semi join)."""
     right = doomed.select(*[F.col(k).alias(f"_del_{k}") for k in keys]).distinct()
-    return df.join(right, _null_safe(df, right, keys), "left_semi")
+    return df.join(right, _same_keys(df, right, keys, match_nulls=True), "left_semi")

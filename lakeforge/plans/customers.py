@@ -8,6 +8,8 @@ versions only email and address changes.
 
 from __future__ import annotations
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -84,10 +86,12 @@ def erase_departed(feed: DataFrame, transactions: DataFrame) -> tuple[DataFrame,
     Both are stored before they are returned.  Transactions of no customer or an unknown one stay.
     """
     changes = written(accepted_changes(clean_feed(feed), CUSTOMER_SPEC), "customer_changes")
-    departed = scd1(changes, CUSTOMER_SPEC, keep_deletes=True).where(F.col(DELETE)).select("id")
-    history = written(delete_by_keys(scd2(changes, CUSTOMER_SPEC), departed, ["id"]), "kept_history")
+    latest = scd1(changes, replace(CUSTOMER_SPEC, payload=()), keep_deletes=True)
+    departed = written(latest.where(F.col(DELETE)).select("id"), "departed_customers")  # never NULL, as in the clean feed
+    history = delete_by_keys(scd2(changes, CUSTOMER_SPEC), departed, ["id"], match_nulls=False)
     gone = departed.withColumnRenamed("id", "customer_id")
-    return history, written(delete_by_keys(transactions, gone, ["customer_id"]), "kept_transactions")
+    kept = delete_by_keys(transactions, gone, ["customer_id"], match_nulls=False)
+    return written(history, "kept_history"), written(kept, "kept_transactions")
 
 
 def customer_erasure(spark: SparkSession, data: str) -> DataFrame:

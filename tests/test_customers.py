@@ -2,7 +2,7 @@ import pytest
 
 from lakeforge.operators.cdc import accepted_changes, scd2, scd2_tracked
 from lakeforge.plans import customers
-from lakeforge.sources.tables import read_table
+from lakeforge.sources.tables import read_table, written
 from tests.support import assert_same, duck
 
 CASES = [
@@ -40,12 +40,32 @@ def test_history_of_crowded_keys(spark, sf001):
 
 
 def test_erasure_keeps_those_who_came_back(spark):
-    # made-up changes: "a" left, "b" left and came back
+    # made-up changes: "a" left, "b" left and came back, and a delete without an id
     feed = spark.createDataFrame(
-        [("a", "APPEND", "01-01-2024 00:00:00"), ("a", "DELETE", "01-02-2024 00:00:00"), ("b", "DELETE", "01-01-2024 00:00:00"),
+        [(None, "DELETE", "01-01-2024 00:00:00"), ("a", "APPEND", "01-01-2024 00:00:00"), ("a", "DELETE", "01-02-2024 00:00:00"), ("b", "DELETE", "01-01-2024 00:00:00"),
          ("b", "UPDATE", "01-03-2024 00:00:00")], "id string, operation string, operation_date string")
     feed = feed.selectExpr("*", *[f"'x' as {c}" for c in ("firstname", "lastname", "email", "address")])
     transactions = spark.createDataFrame([("1", "a"), ("2", "b"), ("2", "b"), ("3", None), ("4", "A")], "id string, customer_id string")
     history, kept = customers.erase_departed(feed, transactions)
     assert [r["id"] for r in history.collect()] == ["b"]
     assert sorted(r["id"] for r in kept.collect()) == ["2", "2", "3", "4"]
+
+
+def test_erasure_finds_departed_customers_once(spark, sf001, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(customers, "written", stored)
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")  # as with more ids than can be broadcast
+    try:
+        customers.customer_erasure(spark, sf001)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", threshold)
+    for name in ("kept_history", "kept_transactions"):  # each side of the join is shuffled once
+        assert plans[name].count("Exchange hashpartitioning") == 2
+    assert "_seq" not in plans["kept_transactions"]  # reads no changes
+    assert "email" not in plans["departed_customers"]

@@ -30,6 +30,8 @@ def test_delete_by_keys_is_null_safe_and_exact(spark):
     gone = joins.deleted_by_keys(rows, doomed, ["a", "b"]).collect()
     assert sorted(kept, key=str) == sorted([(12, 3), (7, None)], key=str)
     assert sorted(gone, key=str) == sorted([(1, 23), (None, 5)], key=str)
+    kept = joins.delete_by_keys(rows, doomed, ["a", "b"], match_nulls=False).collect()
+    assert sorted(kept, key=str) == sorted([(12, 3), (None, 5), (7, None)], key=str)
 
 
 def test_scalar_lookup_zero_one_many(spark):
