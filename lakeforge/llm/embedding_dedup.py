op1_embedding_near_dedup: larger tiles for short vectors, fewer copies of each, cheaper comparison

Symptom: op1_embedding_near_dedup shuffled 433 MB for 0.02 GB of vectors and spent most of its CPU time on copying and comparing them.
Evidence: Each vector went to about 28 groups of tiles (1,421,431 rows for 51,282 vectors), vectors were rotated twice and shuffled once more to learn their tiles, and the distances of two tiles were held as whole tables of doubles.
Fix: Distances are worked out a few rows at a time in single precision before the unchanged exact check, so tiles of short vectors can be larger in the same memory; a tile meets itself in a group it is in anyway, and each vector's cells are stored with it.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 266 -> 279 s, shuffle 0.84 -> 0.23 GB, spill 0.00 -> 0.00 GB, read 0.14 -> 0.12 GB, longest task 5 -> 5 s, peak JVM execution memory of a task 109 -> 68 MB; at 6 GB of input CPU 3626 -> 1115 s, shuffle 57.97 -> 16.04 GB, spill 0.00 -> 0.00 GB, read 1.37 -> 1.17 GB, longest task 128 -> 25 s, peak JVM execution memory of a task 604 -> 218 MB; with hot keys, at 0.6 GB of input CPU 401 -> 234 s, shuffle 0.65 -> 0.21 GB, spill 0.00 -> 0.00 GB, read 0.12 -> 0.11 GB, longest task 14 -> 7 s, peak JVM execution memory of a task 105 -> 68 MB.

@@ -19,15 +19,18 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from lakeforge.llm.components import component_labels, connected_components
 from lakeforge.sources.tables import written
 
 BLOCKS = 4
-TILE = 1024
+TILE = 1024  # vectors in a tile, or more if they hold fewer numbers than TILE_NUMBERS
+TILE_NUMBERS = 1 << 18
+DISTANCES = 1 << 18
 SLACK = 1e-6
+ROUNDING = 1e-4
 
 
 @lru_cache(maxsize=8)
@@ -59,7 +62,7 @@ def unit(x: np.ndarray) -> np.ndarray:
 
 
 def cells(min_cosine: float):
-    """A row per vector and block with the cell of the block's first coordinate."""
+    """Adds to each vector its cell in every block, by the block's first coordinate."""
 
     def run(batches):
         for batch in batches:
@@ -67,15 +70,34 @@ def cells(min_cosine: float):
             for width in np.unique(widths):
                 part = batch.filter(pa.array(widths == width))
                 turned = unit(matrix(part.column("embedding"))) @ rotation(width)
-                for block, (at, radius) in enumerate(zip(block_bounds(width)[:-1], block_radii(width, min_cosine))):
-                    cell = np.floor(turned[:, at] / radius).astype(np.int64)
-                    yield pa.RecordBatch.from_arrays(
-                        [*part.columns, pa.array(np.full(len(cell), block, dtype=np.int32)), pa.array(cell)],
-                        [*part.schema.names, "block", "cell"])
+                found = np.floor(turned[:, block_bounds(width)[:-1]] / block_radii(width, min_cosine)).astype(np.int64)
+                yield pa.RecordBatch.from_arrays([*part.columns, pa.array(list(found), pa.list_(pa.int64()))],
+                                                 [*part.schema.names, "cells"])
 
     return run
 
 
+def near_pairs(part: np.ndarray, second: np.ndarray, itself: bool, limit: float):
+    """Pairs of rows within a squared distance, one row of the first tile and one of the ``second``.
+
+    With ``itself`` also the pairs inside the first tile.  Distances are worked out for a few rows at a time and
+    in single precision, so pairs that lie farther apart by less than ROUNDING may be among them.
+    """
+    left, right = np.flatnonzero(~second), np.flatnonzero(second)
+    part, limit = part.astype(np.float32), np.float32(limit + ROUNDING)
+    half = (part * part).sum(axis=1) / 2
+    step = max(1, DISTANCES // len(part))
+    for at in range(0, len(left), step):
+        some = left[at:at + step]
+        others = np.concatenate((left[at:], right)) if itself else right
+        closeness = part[some] @ part[others].T
+        closeness -= half[others]
+        i, j = np.divmod(np.flatnonzero(closeness >= (half[some] - limit / 2)[:, None]), len(others))
+        a, b = some[i], others[j]
+        once = second[b] | (a < b)
+        yield a[once], b[once]
+
+
 def tile_links(min_cosine: float):
     """Links between the two tiles of a group: per vector its linked rows and the smallest vector it reaches.
 
@@ -83,30 +105,26 @@ def tile_links(min_cosine: float):
     """
 
     def run(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
-        block, width = key[1].as_py(), key[2].as_py()
+        block, width, itself = key[1].as_py(), key[2].as_py(), key[7].as_py()
         rows = rows.sort_by("rep")
         reps, copies = rows["rep"].to_numpy(), rows["copies"].to_numpy()
         x = unit(matrix(rows["embedding"]))
         turned, bounds = x @ rotation(width), block_bounds(width)
         budget = block_radii(width, min_cosine) ** 2
-        side = rows["side"].to_numpy()
-        own = side[0] == 2  # one tile against itself
-        left = np.arange(len(reps)) if own else np.flatnonzero(side == 0)
-        right = left if own else np.flatnonzero(side == 1)
         part = turned[:, bounds[block]:bounds[block + 1]]
-        square = (part * part).sum(axis=1)
-        near = square[left][:, None] + square[right] - 2 * part[left] @ part[right].T <= budget[block] + SLACK
-        i, j = np.nonzero(np.triu(near, 1) if own else near)
-        found = []
-        for at in range(0, len(i), 1 << 15):
-            a, b = left[i[at:at + (1 << 15)]], right[j[at:at + (1 << 15)]]
-            apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1)
-            first = (apart <= budget).argmax(axis=1)
-            keep = (first == block) & ((x[a] * x[b]).sum(axis=1) >= min_cosine)
-            found.append((a[keep], b[keep]))
-        a, b = (np.concatenate(s) for s in zip(*found)) if found else (left[:0], left[:0])
-        links = np.bincount(a, copies[b], len(reps)) + np.bincount(b, copies[a], len(reps))
-        hub = component_labels(len(reps), a, b)
+        links, hub, every = np.zeros(len(reps)), np.arange(len(reps)), np.arange(len(reps))
+        size = max(1, DISTANCES // width)
+        for near in near_pairs(part, rows["second_tile"].to_numpy(), itself, budget[block]):
+            for at in range(0, len(near[0]), size):
+                a, b = (ends[at:at + size] for ends in near)
+                apart = np.add.reduceat((turned[a] - turned[b]) ** 2, bounds[:-1], axis=1)
+                first = (apart <= budget).argmax(axis=1)
+                a, b = a[first == block], b[first == block]
+                alike = (x[a] * x[b]).sum(axis=1) >= min_cosine
+                a, b = a[alike], b[alike]
+                if len(a):
+                    links += np.bincount(a, copies[b], len(reps)) + np.bincount(b, copies[a], len(reps))
+                    hub = component_labels(len(reps), np.concatenate((every, a)), np.concatenate((hub, b)))
         linked = links > 0
         return pa.table({"rep": reps[linked], "links": links[linked].astype(np.int64), "hub": reps[hub[linked]]})
 
@@ -125,37 +143,38 @@ def embedding_near_duplicates(vectors: DataFrame, min_cosine: float = 0.93) -> D
     usable = (F.col("vec_id").isNotNull() & F.col("label").isNotNull()
               & F.coalesce(F.forall("embedding", lambda x: x.isNotNull() & (F.abs(x) < math.inf) & ~F.isnan(x))
                            & F.exists("embedding", lambda x: x != 0), F.lit(False)))
-    distinct = written(vectors.where(usable).groupBy("label", "embedding")
-                       .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
-                       .withColumn("width", F.size("embedding")), "distinct-vectors")
-    dealt = distinct.mapInArrow(cells(min_cosine), distinct.schema.simpleString()[7:-1] + ",block:int,cell:bigint")
+    groups = (vectors.where(usable).groupBy("label", "embedding")
+              .agg(F.min("vec_id").alias("rep"), F.count("*").alias("copies"))
+              .withColumn("width", F.size("embedding")))
+    distinct = written(groups.mapInArrow(cells(min_cosine), groups.schema.simpleString()[7:-1] + ",cells:array<bigint>"),
+                       "distinct-vectors")
+    dealt = distinct.select("label", "width", "rep", "copies", "embedding", F.posexplode("cells").alias("block", "cell"))
     place = ["label", "block", "width", "cell"]
-    tiles = (dealt.groupBy(*place).count()
-             .select(*place, F.ceil(F.col("count") * 1.2 / TILE).cast("int").alias("tiles")))
-    tiles = written(tiles, "vector-tiles")
-    following = tiles.select("label", "block", "width", (F.col("cell") - 1).alias("cell"), F.col("tiles").alias("after"))
-    preceding = tiles.select("label", "block", "width", (F.col("cell") + 1).alias("cell"), F.col("tiles").alias("before"))
-    placed = (dealt.join(tiles.join(following, place, "left").join(preceding, place, "left"), place)
-              .withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles").cast("int")))
-
-    def meets(cell, first, step, second, side):
-        return F.struct(cell.alias("cell"), first.alias("first"), F.lit(step).alias("step"),
-                        second.cast("int").alias("second"), side.cast("int").alias("side"))
+    tile_rows = F.greatest(F.lit(TILE), TILE_NUMBERS / F.col("width"))
+    sizes = dealt.groupBy(*place).count().withColumn("tiles", F.ceil(F.col("count") * 1.2 / tile_rows).cast("int"))
+    row = Window.partitionBy("label", "block", "width").orderBy("cell")
+    tiles = written(sizes.select(*place, "tiles", F.max("tiles").over(row.rangeBetween(-1, -1)).alias("before"),
+                                 F.max("tiles").over(row.rangeBetween(1, 1)).alias("after")), "vector-tiles")
+    placed = dealt.join(tiles, place).withColumn("tile", F.pmod(F.xxhash64("rep"), "tiles").cast("int"))
+
+    def meets(cell, first, step, second, itself, second_tile):
+        return F.struct(cell.alias("cell"), first.alias("first"), F.lit(step).alias("step"), second.cast("int").alias("second"),
+                        itself.alias("itself"), second_tile.alias("second_tile"))
 
     def counted(n):
         return F.when(F.coalesce(n, F.lit(0)) > 0, F.sequence(F.lit(0), n - 1)).otherwise(F.array().cast("array<int>"))
 
-    cell, tile = F.col("cell"), F.col("tile")
-    groups = F.concat(
-        F.transform(counted(F.col("tiles")), lambda t: meets(
-            cell, F.least(tile, t), 0, F.greatest(tile, t),
-            F.when(t == tile, 2).when(t > tile, 0).otherwise(1))),
-        F.transform(counted(F.col("after")), lambda t: meets(cell, tile, 1, t, F.lit(0))),
-        F.transform(counted(F.col("before")), lambda t: meets(cell - 1, t, 1, tile, F.lit(1))))
+    # a tile meets itself in the group where it meets the next cell's first tile, or alone where no cell follows
+    cell, tile, no, yes = F.col("cell"), F.col("tile"), F.lit(False), F.lit(True)
+    met = F.concat(
+        F.transform(F.filter(counted(F.col("tiles")), lambda t: (t != tile) | F.col("after").isNull()), lambda t: meets(
+            cell, F.least(tile, t), 0, F.greatest(tile, t), t == tile, t < tile)),
+        F.transform(counted(F.col("after")), lambda t: meets(cell, tile, 1, t, t == 0, no)),
+        F.transform(counted(F.col("before")), lambda t: meets(cell - 1, t, 1, tile, tile == 0, yes)))
     links = written(
-        placed.select("label", "block", "width", "rep", "copies", "embedding", F.explode(groups).alias("pair"))
+        placed.select("label", "block", "width", "rep", "copies", "embedding", F.explode(met).alias("pair"))
         .select("label", "block", "width", "rep", "copies", "embedding", "pair.*")
-        .groupBy("label", "block", "width", "cell", "first", "step", "second")
+        .groupBy("label", "block", "width", "cell", "first", "step", "second", "itself")
         .applyInArrow(tile_links(min_cosine), "rep long, links long, hub long"), "vector-links")
     reached = connected_components(links.select(F.col("rep").alias("a"), F.col("hub").alias("b")))
     counts = links.groupBy("rep").agg(F.sum("links").alias("links"))
@@ -164,6 +183,6 @@ def embedding_near_duplicates(vectors: DataFrame, min_cosine: float = 0.93) -> D
                       F.coalesce("component", "rep").alias("component")))
     alone = vectors.where(~usable).select("vec_id", F.lit(0).cast("long").alias("n_links"),
                                           F.col("vec_id").alias("component_id"))
-    return (vectors.where(usable).join(linked, ["label", "embedding"])
+    return (vectors.where("vec_id IS NOT NULL").join(linked, ["label", "embedding"])
             .select("vec_id", F.col("links").alias("n_links"), F.col("component").alias("component_id"))
             .unionByName(alone).withColumn("kept", F.col("vec_id") == F.col("component_id")))

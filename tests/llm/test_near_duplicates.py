@@ -2,11 +2,14 @@ import math
 import random
 
 import numpy as np
+import pytest
 import xxhash
 
+from lakeforge.llm import embedding_dedup
 from lakeforge.llm.components import connected_components
 from lakeforge.llm.embedding_dedup import embedding_near_duplicates
 from lakeforge.llm.simhash_dedup import Forest, fingerprint, one_of_each_group, simhash_near_duplicates
+from lakeforge.sources.tables import written
 
 DOCS = "doc_id long, text string"
 
@@ -34,7 +37,10 @@ def test_components_of_chains_stars_and_pairs(spark):
     assert connected_components(spark.createDataFrame([], "a long, b long")).count() == 0
 
 
-def test_vectors_against_all_pairs(spark):
+@pytest.mark.parametrize("tile", [embedding_dedup.TILE, 8])
+def test_vectors_against_all_pairs(spark, monkeypatch, tile):
+    monkeypatch.setattr(embedding_dedup, "TILE", tile)
+    monkeypatch.setattr(embedding_dedup, "TILE_NUMBERS", tile)
     rng = np.random.default_rng(5)
     centres = rng.standard_normal((12, 16))
     rows = [(i, (centres[i % 12] + rng.standard_normal(16) * rng.choice([0.02, 0.1, 0.3])).tolist(), i % 3) for i in range(400)]
@@ -58,6 +64,32 @@ def test_vectors_against_all_pairs(spark):
     assert embedding_near_duplicates(table.limit(0), 0.93).count() == 0
 
 
+def test_pairs_of_tiles_a_few_rows_at_a_time(monkeypatch):
+    monkeypatch.setattr(embedding_dedup, "DISTANCES", 100)
+    x = np.random.default_rng(4).standard_normal((90, 3))
+    second = np.arange(90) % 3 == 0
+    apart = ((x[:, None] - x) ** 2).sum(axis=2)
+    for itself in (False, True):
+        found = [pair for a, b in embedding_dedup.near_pairs(x, second, itself, 0.5) for pair in zip(a.tolist(), b.tolist())]
+        assert len(found) == len(set(found))
+        assert set(found) == {(a, b) for a in range(90) for b in range(90)
+                              if apart[a, b] <= 0.5 and not second[a] and (second[b] or itself and a < b)}
+
+
+def test_vectors_are_rotated_once_and_cells_joined_without_moving_them(spark, monkeypatch):
+    plans = {}
+
+    def stored(df, name):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return written(df, name)
+
+    monkeypatch.setattr(embedding_dedup, "written", stored)
+    rows = [(i, [float(i), 1.0], 1) for i in range(20)]
+    embedding_near_duplicates(spark.createDataFrame(rows, "vec_id long, embedding array<double>, label int"))
+    assert [name for name, plan in plans.items() if "MapInArrow" in plan] == ["distinct-vectors"]
+    assert plans["vector-links"].count("Exchange hashpartitioning") == 1  # vectors move only to the tiles they meet
+
+
 def test_fingerprint_by_hand():
     def slow(words, size):
         shingles = [" ".join(words[i:i + size]) for i in range(max(1, len(words) - size + 1))]
