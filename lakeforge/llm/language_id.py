op6_language_id: count only n-grams of three letters, and many short texts at once

Symptom: op6_language_id spent 236 of its 261 CPU seconds a GB in Python, counting n-grams of every text twice.
Evidence: A profile of 3,000 texts shows about 0.35 ms each, a third of it for sorting three n-grams a letter and most of the rest for many small array steps; learning the profiles paid this for every single text.
Fix: Only n-grams of three letters are sorted, shorter ones are added up from those they begin, and the profiles count texts of one language joined line by line, which have the same n-grams.
Effect, together with 1 more commit on this code: at 0.6 GB of input CPU 299 -> 236 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 1.21 -> 1.21 GB, longest task 12 -> 10 s, peak JVM execution memory of a task 68 -> 68 MB; at 6 GB of input CPU 1891 -> 1213 s, shuffle 0.01 -> 0.01 GB, spill 0.00 -> 0.00 GB, read 12.09 -> 12.09 GB, longest task 25 -> 20 s, peak JVM execution memory of a task 67 -> 67 MB; with hot keys, at 0.6 GB of input CPU 209 -> 166 s, shuffle 0.00 -> 0.00 GB, spill 0.00 -> 0.00 GB, read 0.36 -> 0.36 GB, longest task 8 -> 6 s, peak JVM execution memory of a task 68 -> 68 MB.

@@ -8,7 +8,8 @@ many ranks each n-gram lies from its place in the profile, ``ranks`` for one tha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections import defaultdict
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
 import numpy as np
@@ -19,6 +20,7 @@ from pyspark.sql import functions as F
 RANKS = 400
 UNKNOWN = "und"
 PIECE = 1 << 20
+JOINED = 1 << 16
 BREAK = 1
 
 
@@ -32,20 +34,55 @@ def ngrams(text: str) -> tuple[np.ndarray, np.ndarray]:
     """The distinct n-grams of a text as numbers, 21 bits a letter, and their counts.
 
     Anything between two words, and each end of the text, is one BREAK.  Very long texts are counted
-    a million characters at a time.
+    a million characters at a time.  Only n-grams of three are counted in the text: each begins with one of
+    the pairs, and each pair with one of the letters.
     """
-    parts, before = [], np.array([BREAK])
+    parts, codes = [], np.array([BREAK])
     for at in range(0, len(text), PIECE):
-        codes = letters()[np.frombuffer(text[at:at + PIECE].encode("utf-32-le"), dtype=np.uint32)]
-        codes = np.concatenate((before, codes, [BREAK] if at + PIECE >= len(text) else before[:0]))
-        codes = codes[np.concatenate(([True], (codes[1:] != BREAK) | (codes[:-1] != BREAK)))]
-        first = len(before)  # n-grams that end before it belong to the last piece
-        pairs = (codes[:-1] << 21) | codes[1:]
-        triples = ((pairs[:-1] << 21) | codes[2:])[codes[1:-1] != BREAK]
-        singles = codes[first:][codes[first:] != BREAK]
-        parts.append(np.unique(np.concatenate([singles, pairs[first - 1:], triples]), return_counts=True))
-        before = codes[-2:]
-    return merged(parts)
+        more = letters().take(np.frombuffer(text[at:at + PIECE].encode("utf-32-le"), dtype=np.uint32))
+        last = at + PIECE >= len(text)
+        codes = np.concatenate((codes[-2:], more, [BREAK] if last else codes[:0]))
+        word = codes != BREAK
+        word[1:] |= word[:-1]
+        word[0] = True
+        codes = codes[word]
+        if last:
+            codes = np.concatenate((codes, [BREAK]))  # the last pair begins an n-gram too, one that is left out below
+        triples = (((codes[:-2] << 21) | codes[1:-1]) << 21) | codes[2:]
+        triples.sort()
+        first = firsts(triples)
+        parts.append((triples[first], np.concatenate((first[1:], [len(triples)])) - first))
+    triples, counts = merged(parts)
+    pairs, pair_counts = beginnings(triples, counts)
+    singles, single_counts = beginnings(pairs, pair_counts)
+    letter, word = singles != BREAK, (triples >> 21) & ((1 << 21) - 1) != BREAK
+    return (np.concatenate((singles[letter], pairs, triples[word])),
+            np.concatenate((single_counts[letter], pair_counts, counts[word])))
+
+
+def firsts(ordered: np.ndarray) -> np.ndarray:
+    """Where each distinct value of a sorted array begins."""
+    return np.flatnonzero(np.concatenate((ordered[:1] == ordered[:1], ordered[1:] != ordered[:-1])))
+
+
+def beginnings(grams: np.ndarray, counts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Sorted n-grams without their last letters, and how often each of these occurs."""
+    shorter = grams >> 21
+    first = firsts(shorter)
+    return shorter[first], np.add.reduceat(counts, first)
+
+
+def joined(texts: Iterable[str]) -> Iterator[str]:
+    """Texts put together line by line, which have the same n-grams as the single texts."""
+    some, length = [], 0
+    for text in texts:
+        some.append(text)
+        length += len(text)
+        if length >= JOINED:
+            yield "\n".join(some)
+            some, length = [], 0
+    if some:
+        yield "\n".join(some)
 
 
 def merged(parts: list[tuple[np.ndarray, np.ndarray]]) -> tuple[np.ndarray, np.ndarray]:
@@ -64,13 +101,16 @@ def language_profiles(labelled: DataFrame, ranks: int = RANKS) -> list[tuple[str
     """
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        totals: dict[str, list] = {}
+        totals: dict[str, list] = defaultdict(list)
         for batch in batches:
+            texts = defaultdict(list)
             for lang, text in zip(batch.column(0).to_pylist(), batch.column(1)):
-                parts = totals.setdefault(lang, [])
-                parts.append(ngrams(text.as_py()))
-                if len(parts) == 256:
-                    totals[lang] = [merged(parts)]
+                texts[lang].append(text)
+            for lang, own in texts.items():
+                for text in joined(t.as_py() for t in own):
+                    totals[lang].append(ngrams(text))
+                    if len(totals[lang]) == 16:
+                        totals[lang] = [merged(totals[lang])]
         for lang, parts in totals.items():
             grams, counts = merged(parts)
             yield pa.RecordBatch.from_arrays([pa.array([lang] * len(grams), pa.string()), pa.array(grams), pa.array(counts)],
@@ -98,12 +138,12 @@ def language_guess(profiles: list[tuple[str, list[int]]], ranks: int = RANKS):
 
     def guess(text: str | None) -> tuple[str, float]:
         found, counts = ngrams(text or "")
-        if not np.any(found < 1 << 21) or not profiles:
+        if not len(found) or not profiles:
             return UNKNOWN, 0.0
         own = found[np.argsort(-counts, kind="stable")[:ranks]]
         at = np.searchsorted(grams, own)
         at = np.where(grams[np.minimum(at, len(grams) - 1)] == own, at, len(grams))
-        place = places[:, at]
+        place = places.take(at, axis=1)
         apart = np.where(place < 0, ranks, np.abs(place - np.arange(len(own)))).sum(axis=1)
         best = int(apart.argmin())
         return profiles[best][0], 1 - float(apart[best]) / (ranks * len(own))

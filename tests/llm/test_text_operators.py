@@ -1,5 +1,6 @@
 import random
 import re
+from collections import Counter
 
 from lakeforge.llm import decontamination, language_id, lm_scoring
 from lakeforge.llm.decontamination import contamination, decontaminated, passages_in
@@ -45,6 +46,28 @@ def test_long_texts_are_counted_as_a_whole(monkeypatch):
             assert found[0].tolist() == grams.tolist() and found[1].tolist() == counts.tolist()
 
 
+def test_ngrams_against_slices_of_the_text():
+    rng = random.Random(11)
+    for text in ["", " ", "a", "Éa  b", "中文!漢字 \x01x", *("".join(rng.choices("abÉ .中", k=60)) for _ in range(50))]:
+        line = " " + "".join(c.lower() if c.isalpha() else " " for c in text) + " "
+        line = re.sub(" +", " ", line)
+        slices = [line[i:i + n] for n in (1, 2, 3) for i in range(len(line) - n + 1)]
+        expected = Counter(g for g in slices if g != " " and not (len(g) == 3 and g[1] == " "))
+        grams, counts = language_id.ngrams(text)
+        number = {g: sum((1 if c == " " else ord(c)) << 21 * k for k, c in enumerate(reversed(g))) for g in expected}
+        assert list(zip(grams.tolist(), counts.tolist())) == sorted((number[g], n) for g, n in expected.items())
+
+
+def test_joined_texts_have_the_ngrams_of_the_single_ones(monkeypatch):
+    texts = ["one two", "", "two", " ... ", "a", "b", "three\n", "one" * 20, "two"]
+    monkeypatch.setattr(language_id, "JOINED", 8)
+    together = list(language_id.joined(texts))
+    assert len(together) == 4 and "\n".join(together) == "\n".join(texts)
+    single, whole = (language_id.merged([language_id.ngrams(t) for t in some]) for some in (texts, together))
+    assert single[0].tolist() == whole[0].tolist() and single[1].tolist() == whole[1].tolist()
+    assert list(language_id.joined([])) == []
+
+
 def test_guess_against_profiles_by_hand(spark):
     """Out-of-place distances worked out with plain lists."""
     def ranked(texts, ranks=400):
